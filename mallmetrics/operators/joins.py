@@ -1,0 +1,27 @@
+"""Join helpers: broadcast only behind a checked size bound."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Lookup tables (centers, tenants, periods, contact types, ranked lists) stay
+# far below this; anything larger is left to the planner (sort-merge / AQE).
+DEFAULT_BROADCAST_ROWS = 200_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> tuple[DataFrame, bool]:
+    """Hint a broadcast of `df` only when it has at most `max_rows` rows.
+
+    The check is a bounded `limit(max_rows + 1).count()`, so it never scans
+    more than the bound.  Returns the (possibly hinted) frame and whether it
+    was hinted.
+    """
+    n = df.limit(max_rows + 1).count()
+    if n <= max_rows:
+        return F.broadcast(df), True
+    return df, False
+
+
+def small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    return broadcast_if_small(df, max_rows)[0]
