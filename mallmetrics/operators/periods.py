@@ -91,11 +91,14 @@ def compare_periods(rows: DataFrame, periods: DataFrame, day: str,
                     prefilter: Column | None = None) -> DataFrame:
     """Scorecard of `measure` (an aggregate Column) by grouping and period.
 
+    With `groupings` empty, `rows` must already carry `grouping` and
+    `group_value` columns.
+
     Output: grouping, group_value, period_type, gross_/dates_/year_{cy,ly,ly2},
     perc_cy_ly, perc_cy_ly2.
     """
     joined = attach_periods(rows, periods, day, prefilter)
-    exploded = explode_groupings(joined, groupings)
+    exploded = explode_groupings(joined, groupings) if groupings else joined
     agg = (exploded.groupBy("grouping", "group_value", "period_type", "date_order", "period_year")
            .agg(measure.alias("gross"), F.min(day).alias("first_day"), F.max(day).alias("last_day")))
     return pivot_orders(agg, ["grouping", "group_value"])
