@@ -34,63 +34,74 @@ def month_spine(spark: SparkSession) -> DataFrame:
     return spark.range(1, 13).select(F.col("id").cast("int").alias("month_num"))
 
 
-# US federal holidays as rules: (name, month, fixed day) or (name, month,
-# weekday 1=Mon..7=Sun, nth occurrence; -1 = last).  Juneteenth from 2021.
-US_FIXED_HOLIDAYS = [
-    ("New Year's Day", 1, 1),
-    ("Independence Day", 7, 4),
-    ("Veterans Day", 11, 11),
-    ("Christmas Day", 12, 25),
+# US federal holidays as rules, in calendar order.  ("fixed", month, day, first
+# year) is a fixed date, also observed on the Friday before / Monday after
+# when it falls on a weekend; ("nth", month, weekday, n) is the n-th weekday
+# of the month (weekday 1 = Monday .. 7 = Sunday; n = -1 is the last one).
+US_HOLIDAY_RULES = [
+    ("New Year's Day", "fixed", 1, 1, None),
+    ("Martin Luther King Jr. Day", "nth", 1, 1, 3),
+    ("Washington's Birthday", "nth", 2, 1, 3),
+    ("Memorial Day", "nth", 5, 1, -1),
+    ("Juneteenth National Independence Day", "fixed", 6, 19, 2021),
+    ("Independence Day", "fixed", 7, 4, None),
+    ("Labor Day", "nth", 9, 1, 1),
+    ("Columbus Day", "nth", 10, 1, 2),
+    ("Veterans Day", "fixed", 11, 11, None),
+    ("Thanksgiving", "nth", 11, 4, 4),
+    ("Christmas Day", "fixed", 12, 25, None),
 ]
-US_WEEKDAY_HOLIDAYS = [
-    ("Martin Luther King Jr. Day", 1, 1, 3),
-    ("Washington's Birthday", 2, 1, 3),
-    ("Memorial Day", 5, 1, -1),
-    ("Labor Day", 9, 1, 1),
-    ("Columbus Day", 10, 1, 2),
-    ("Thanksgiving", 11, 4, 4),
-]
-JUNETEENTH = ("Juneteenth National Independence Day", 6, 19, 2021)
 
 
-def _nth_weekday(year: Column, month: int, weekday: int, nth: int) -> Column:
-    """Date of the nth `weekday` (1=Mon) of a month; nth=-1 for the last one."""
-    if nth > 0:
-        first = F.make_date(year, F.lit(month), F.lit(1))
-        # dayofweek: 1=Sun..7=Sat -> ISO 1=Mon..7=Sun
-        iso = (F.dayofweek(first) + 5) % 7 + 1
-        offset = (F.lit(weekday) - iso + 7) % 7 + (nth - 1) * 7
-        return F.date_add(first, offset.cast("int"))
-    last = F.last_day(F.make_date(year, F.lit(month), F.lit(1)))
-    iso = (F.dayofweek(last) + 5) % 7 + 1
-    return F.date_sub(last, ((iso - F.lit(weekday) + 7) % 7).cast("int"))
+def _iso_weekday(d: Column) -> Column:
+    """1 = Monday .. 7 = Sunday."""
+    return (F.dayofweek(d) + 5) % 7 + 1
+
+
+def _fixed(d: Column, month: int, day: int, since: int | None) -> Column:
+    hit = (F.month(d) == month) & (F.dayofmonth(d) == day)
+    return hit & (F.year(d) >= since) if since else hit
+
+
+def holiday_feature_names() -> list[str]:
+    """Names of the holiday indicators, in feature order (no Spark needed)."""
+    out = []
+    for name, kind, *_ in US_HOLIDAY_RULES:
+        out += [name, f"{name} (Observed)"] if kind == "fixed" else [name]
+    return out
+
 
+def holiday_features(d: Column) -> list[tuple[str, Column]]:
+    """(holiday name, boolean Column) for every US holiday and observed day.
 
-def _observed(d: Column) -> Column:
-    """Saturday holidays are observed on Friday, Sunday holidays on Monday."""
-    dow = F.dayofweek(d)
-    return F.when(dow == 7, F.date_sub(d, 1)).when(dow == 1, F.date_add(d, 1))
+    Pure column predicates on the date, so indicator features need no join.
+    """
+    out = []
+    for name, kind, month, a, b in US_HOLIDAY_RULES:
+        if kind == "fixed":
+            out.append((name, _fixed(d, month, a, b)))
+            observed = (((_iso_weekday(d) == 5) & _fixed(F.date_add(d, 1), month, a, b))
+                        | ((_iso_weekday(d) == 1) & _fixed(F.date_sub(d, 1), month, a, b)))
+            out.append((f"{name} (Observed)", observed))
+        else:
+            weekday, nth = a, b
+            same = (F.month(d) == month) & (_iso_weekday(d) == weekday)
+            if nth > 0:
+                hit = same & (F.ceil(F.dayofmonth(d) / 7) == nth)
+            else:
+                hit = same & (F.dayofmonth(d) + 7 > F.dayofmonth(F.last_day(d)))
+            out.append((name, hit))
+    return out
 
 
 def us_holidays(spark: SparkSession, first_year: int, last_year: int) -> DataFrame:
-    """US holiday calendar: (holiday, ds, lower_window, upper_window)."""
-    years = spark.range(first_year, last_year + 1).select(F.col("id").cast("int").alias("y"))
-    y = F.col("y")
-    rows = []
-    for name, month, day in US_FIXED_HOLIDAYS:
-        d = F.make_date(y, F.lit(month), F.lit(day))
-        rows.append(F.struct(F.lit(name).alias("holiday"), d.alias("ds")))
-        rows.append(F.struct(F.lit(f"{name} (Observed)").alias("holiday"), _observed(d).alias("ds")))
-    for name, month, weekday, nth in US_WEEKDAY_HOLIDAYS:
-        rows.append(F.struct(F.lit(name).alias("holiday"), _nth_weekday(y, month, weekday, nth).alias("ds")))
-    jname, jmonth, jday, jfrom = JUNETEENTH
-    jd = F.when(y >= jfrom, F.make_date(y, F.lit(jmonth), F.lit(jday)))
-    rows.append(F.struct(F.lit(jname).alias("holiday"), jd.alias("ds")))
-    rows.append(F.struct(F.lit(f"{jname} (Observed)").alias("holiday"), _observed(jd).alias("ds")))
-    return (years.select(F.inline(F.array(*rows)))
-            .where(F.col("ds").isNotNull())
-            .withColumn("lower_window", F.lit(0))
-            .withColumn("upper_window", F.lit(0)))
+    """US holiday calendar (holiday, ds, lower_window, upper_window) for the years given."""
+    days = day_spine(spark, dt.date(first_year, 1, 1), dt.date(last_year, 12, 31), "ds")
+    feats = holiday_features(F.col("ds"))
+    tagged = days.select("ds", F.filter(F.array(*[F.when(c, F.lit(n)) for n, c in feats]),
+                                        lambda x: x.isNotNull()).alias("_h"))
+    return (tagged.select(F.explode("_h").alias("holiday"), "ds")
+            .withColumns({"lower_window": F.lit(0), "upper_window": F.lit(0)}))
 
 
 def shock_calendar(spark: SparkSession, start: dt.date | str = "2020-03-01",

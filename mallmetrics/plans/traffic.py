@@ -114,8 +114,12 @@ def _portfolio_daily(spark, tables, as_of):
 def traffic_month_year_actuals(spark: SparkSession, tables: str, as_of: dt.date = AS_OF,
                                years: list[int] = GOAL_YEARS) -> DataFrame:
     """Month-by-year portfolio traffic (null where the month has no rows)."""
-    daily = traffic_daily_clean(spark, tables, as_of).select("date", "traffic")
-    t = month_year_table(daily, "date", "traffic", years)
+    return month_year_from_daily(traffic_daily_clean(spark, tables, as_of), years)
+
+
+def month_year_from_daily(daily: DataFrame, years: list[int] = GOAL_YEARS) -> DataFrame:
+    """Month-by-year table from cleaned center-days (date, traffic)."""
+    t = month_year_table(daily.select("date", "traffic"), "date", "traffic", years)
     return t.select("month_num", "month_name", *[F.col(f"y{y}").cast("long").alias(f"y{y}") for y in years],
                     "business_goal")
 

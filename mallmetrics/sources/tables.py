@@ -28,3 +28,21 @@ def read_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
     if not os.path.exists(path) and os.path.exists(csv_path):
         return spark.read.schema(schema).option("header", True).csv(csv_path)
     return spark.read.schema(schema).parquet(path)
+
+
+def stream_table(spark: SparkSession, tables: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Read source table `name` as a stream of appended files (declared schema).
+
+    A table stored as a folder of part files is watched as that folder; a
+    table stored as a single file is watched through its folder with a file
+    name filter, so new copies dropped under the same name pattern arrive as
+    new micro-batches.
+    """
+    schema = TABLES[name]
+    path = table_path(tables, name)
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if os.path.isdir(path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path) or ".")
