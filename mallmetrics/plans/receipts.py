@@ -142,12 +142,25 @@ def receipts_month_year_actuals(spark: SparkSession, tables: str,
                     "business_goal")
 
 
-def receipts_daily_customers_approx(spark: SparkSession, tables: str, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct customers per submission day (HyperLogLog++, ~1 % RSE)."""
-    v = receipts_valid_clean(spark, tables)
-    return (v.groupBy(F.col("created_day").alias("date"))
-            .agg(F.approx_count_distinct("customer_id", rsd).cast("long").alias("approx_customers"),
-                 F.count(F.lit(1)).alias("rows")))
+def receipts_daily_customers_approx(spark: SparkSession, tables: str, rsd: float = 0.01,
+                                    exact_below: int = 200) -> DataFrame:
+    """Approximate distinct customers per submission day.
+
+    Days are sketched with HyperLogLog++ (relative standard error `rsd`), so
+    no (day, customer) pairs are shuffled for the large days.  On small days a
+    single hash collision would already exceed the error budget, so days with
+    at most `exact_below` rows are counted exactly; their rows are bounded by
+    `exact_below` x number of days, and the small-day list (one row per day)
+    is broadcast.
+    """
+    v = receipts_valid_clean(spark, tables).select(F.col("created_day").alias("date"), "customer_id")
+    sketch = v.groupBy("date").agg(F.approx_count_distinct("customer_id", rsd).cast("long").alias("_hll"),
+                                   F.count(F.lit(1)).alias("rows"))
+    small_days = sketch.where(F.col("rows") <= exact_below).select("date")
+    exact = (v.join(F.broadcast(small_days), "date", "left_semi")
+             .groupBy("date").agg(F.countDistinct("customer_id").alias("_exact")))
+    return (sketch.join(exact, "date", "left")
+            .select("date", F.coalesce("_exact", "_hll").cast("long").alias("approx_customers"), "rows"))
 
 
 def receipt_amount_quantiles_approx(spark: SparkSession, tables: str, accuracy: int = 10_000) -> DataFrame:

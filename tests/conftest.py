@@ -24,7 +24,7 @@ def table_dir(scale: str) -> str:
 def spark():
     ckpt = tempfile.mkdtemp(prefix="mallmetrics-test-")
     session = build_session("mallmetrics-tests", master="local[4]", shuffle_partitions=4,
-                            extra={"spark.checkpoint.dir": ckpt,
+                            extra={"spark.checkpoint.dir": ckpt, "spark.driver.memory": "8g",
                                    "spark.sql.autoBroadcastJoinThreshold": "10MB"})
     yield session
     session.stop()
