@@ -34,6 +34,17 @@ def utc_ts(value: dt.date | str) -> Column:
     return F.lit(dt.datetime(value.year, value.month, value.day, tzinfo=dt.timezone.utc))
 
 
+def ts_in_days(c: str | Column, first: dt.date | None, last: dt.date | None) -> Column:
+    """Timestamp whose UTC date lies in [first, last] (either end optional),
+    written as a range on the raw column so Parquet can skip row groups."""
+    cond = F.lit(True)
+    if first is not None:
+        cond = cond & (col(c) >= utc_ts(first))
+    if last is not None:
+        cond = cond & (col(c) < utc_ts(last + dt.timedelta(days=1)))
+    return cond
+
+
 def date_lit(value: dt.date | str) -> Column:
     if isinstance(value, str):
         value = dt.date.fromisoformat(value)

@@ -35,20 +35,23 @@ def select_periods(periods: DataFrame, types: list[str] | None = None) -> DataFr
 
 
 def period_envelope(periods: DataFrame):
-    """(first start, last end) of a period table: a one-row aggregate."""
+    """(first start, last end) of a period table: a one-row aggregate.
+
+    Callers turn it into a range on the raw fact timestamp (`ts_in_days`), so
+    the restriction reaches the Parquet scan as a pushed filter."""
     row = periods.agg(F.min("start_date").alias("lo"), F.max("end_date").alias("hi")).first()
     return row["lo"], row["hi"]
 
 
 def attach_periods(rows: DataFrame, periods: DataFrame, day: str | Column,
-                   prefilter: Column | None = None) -> DataFrame:
+                   prefilter: Column | None = None, envelope: tuple | None = None) -> DataFrame:
     """Inner range join: one output row per (row, period) with start <= day <= end.
 
     `prefilter`, when given, is an equivalent condition on the raw columns
     (e.g. on a timestamp) so the envelope reaches the scan as a pushed filter.
     """
     day_col = F.col(day) if isinstance(day, str) else day
-    lo, hi = period_envelope(periods)
+    lo, hi = envelope or period_envelope(periods)
     if lo is None:
         return rows.join(periods.limit(0), F.lit(False), "inner")
     rows = rows.where(prefilter if prefilter is not None else day_col.between(F.lit(lo), F.lit(hi)))
@@ -88,7 +91,7 @@ def explode_groupings(df: DataFrame, groupings: list[tuple[str, Column]]) -> Dat
 
 def compare_periods(rows: DataFrame, periods: DataFrame, day: str,
                     groupings: list[tuple[str, Column]], measure: Column,
-                    prefilter: Column | None = None) -> DataFrame:
+                    prefilter: Column | None = None, envelope: tuple | None = None) -> DataFrame:
     """Scorecard of `measure` (an aggregate Column) by grouping and period.
 
     With `groupings` empty, `rows` must already carry `grouping` and
@@ -97,7 +100,7 @@ def compare_periods(rows: DataFrame, periods: DataFrame, day: str,
     Output: grouping, group_value, period_type, gross_/dates_/year_{cy,ly,ly2},
     perc_cy_ly, perc_cy_ly2.
     """
-    joined = attach_periods(rows, periods, day, prefilter)
+    joined = attach_periods(rows, periods, day, prefilter, envelope)
     exploded = explode_groupings(joined, groupings) if groupings else joined
     agg = (exploded.groupBy("grouping", "group_value", "period_type", "date_order", "period_year")
            .agg(measure.alias("gross"), F.min(day).alias("first_day"), F.max(day).alias("last_day")))

@@ -8,9 +8,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mallmetrics.functions.columns import concat_null_as_empty, right_closed_bucket, utc_date, utc_ts
+from mallmetrics.functions.columns import concat_null_as_empty, right_closed_bucket, ts_in_days, utc_date, utc_ts
 from mallmetrics.operators.joins import small
-from mallmetrics.operators.periods import attach_periods, pivot_orders, select_periods
+from mallmetrics.operators.periods import attach_periods, period_envelope, pivot_orders, select_periods
 from mallmetrics.operators.reshape import add_total_row, month_year_table
 from mallmetrics.plans.members import ACTIVE_STATUSES, membership_lines
 from mallmetrics.sources import read_table
@@ -91,16 +91,19 @@ def first_activity_month_matrix(spark: SparkSession, tables: str, years: list[in
     return add_total_row(t, [f"y{y}" for y in years])
 
 
-def activity_events(spark: SparkSession, tables: str) -> DataFrame:
-    """Distinct (customer, day) activity events for the active-member count."""
+def activity_events(spark: SparkSession, tables: str, days: tuple | None = None) -> DataFrame:
+    """Distinct (customer, day) activity events for the active-member count;
+    `days` = (first, last) restricts event dates at the scan."""
+    days = days or (None, None)
     details = read_table(spark, tables, "transaction_details").select("transaction_id")
     tx = (read_table(spark, tables, "transactions")
           .where(F.col("status").isin(list(ACTIVE_STATUSES)) & F.col("customer_id").isNotNull()
-                 & F.col("transaction_date").isNotNull())
+                 & F.col("transaction_date").isNotNull() & ts_in_days("transaction_date", *days))
           .join(details, "transaction_id", "left_semi")
           .select("customer_id", utc_date("transaction_date").alias("day")))
     types = read_table(spark, tables, "contact_types").where(F.col("indicates_activity") == 1)
-    contacts = (read_table(spark, tables, "contacts").where(F.col("customer_id").isNotNull())
+    contacts = (read_table(spark, tables, "contacts")
+                .where(F.col("customer_id").isNotNull() & ts_in_days("contact_date", *days))
                 .join(small(types.select("contact_type_id")), "contact_type_id", "left_semi")
                 .select("customer_id", utc_date("contact_date").alias("day")))
     return tx.unionByName(contacts).distinct()
@@ -110,7 +113,8 @@ def active_members_scorecard(spark: SparkSession, tables: str) -> DataFrame:
     """Distinct active customers in windows reaching 18 months back from each period start."""
     periods = (select_periods(read_table(spark, tables, "date_periods"), ACTIVE_PERIODS)
                .withColumn("start_date", F.add_months("start_date", -ACTIVE_WINDOW_MONTHS)))
-    joined = attach_periods(activity_events(spark, tables), periods, "day")
+    env = period_envelope(periods)
+    joined = attach_periods(activity_events(spark, tables, env), periods, "day", envelope=env)
     agg = (joined.groupBy("period_type", "date_order", "period_year")
            .agg(F.countDistinct("customer_id").alias("gross"),
                 F.min("day").alias("first_day"), F.max("day").alias("last_day"))

@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mallmetrics.functions.calendar import day_spine
-from mallmetrics.functions.columns import utc_date, utc_ts
+from mallmetrics.functions.columns import ts_in_days, utc_date, utc_ts
 from mallmetrics.operators.joins import small
-from mallmetrics.operators.periods import compare_periods, select_periods
+from mallmetrics.operators.periods import compare_periods, period_envelope, select_periods
 from mallmetrics.operators.reshape import month_year_table
 from mallmetrics.sources import read_table, write_table
 
@@ -63,21 +63,23 @@ def save_wifi_daily(df: DataFrame, path: str) -> str:
     return write_table(df, path)
 
 
-def csr_daily(spark: SparkSession, tables: str) -> DataFrame:
+def csr_daily(spark: SparkSession, tables: str, days: tuple | None = None) -> DataFrame:
     """Human-handled contacts (a staff login is set) per UTC contact day."""
-    c = (read_table(spark, tables, "contacts").where(F.col("created_by").isNotNull())
+    c = (read_table(spark, tables, "contacts")
+         .where(F.col("created_by").isNotNull() & ts_in_days("contact_date", *(days or (None, None))))
          .select("contact_id", "contact_date").dropDuplicates(["contact_id"]))
     return c.groupBy(utc_date("contact_date").alias("date")).agg(F.count(F.lit(1)).alias("n"))
 
 
 def csr_wifi_scorecard(spark: SparkSession, tables: str) -> DataFrame:
     """CSR contacts and wifi opt-ins, CY / LY / LY2 for the five period types."""
+    periods = select_periods(read_table(spark, tables, "date_periods"))
+    env = period_envelope(periods)
     wifi = wifi_daily_optins(spark, tables).select("date", F.col("uniq_log").alias("n"))
-    rows = (csr_daily(spark, tables).withColumn("grouping", F.lit("CSR"))
+    rows = (csr_daily(spark, tables, env).withColumn("grouping", F.lit("CSR"))
             .unionByName(wifi.withColumn("grouping", F.lit("wifi")))
             .withColumn("group_value", F.col("grouping")))
-    periods = select_periods(read_table(spark, tables, "date_periods"))
-    return compare_periods(rows, periods, "date", [], F.sum("n").cast("long"))
+    return compare_periods(rows, periods, "date", [], F.sum("n").cast("long"), envelope=env)
 
 
 def wifi_month_year_actuals(spark: SparkSession, tables: str, years: list[int] = GOAL_YEARS) -> DataFrame:

@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mallmetrics.functions.calendar import day_spine
-from mallmetrics.functions.columns import utc_date, utc_ts
+from mallmetrics.functions.columns import ts_in_days, utc_date, utc_ts
 from mallmetrics.operators.joins import small
-from mallmetrics.operators.periods import compare_periods, select_periods
+from mallmetrics.operators.periods import compare_periods, period_envelope, select_periods
 from mallmetrics.operators.reshape import month_year_table
 from mallmetrics.plans.receipts import valid_receipt
 from mallmetrics.sources import read_table, write_table
@@ -55,10 +55,14 @@ def closed_centers(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, "centers").where(F.col("is_closed")).select("center_id")
 
 
-def new_member_lines(spark: SparkSession, tables: str) -> DataFrame:
-    """Dated membership lines outside closed centers (null / unknown center stays)."""
+def new_member_lines(spark: SparkSession, tables: str, days: tuple | None = None) -> DataFrame:
+    """Dated membership lines outside closed centers (null / unknown center stays).
+
+    `days` = (first, last) restricts transaction dates at the scan."""
     lines = membership_lines(spark, tables).where(
         F.col("transaction_date").isNotNull() & (F.col("transaction_date") >= utc_ts(EARLIEST_VALID_DATE)))
+    if days:
+        lines = lines.where(ts_in_days("transaction_date", *days))
     return (lines.join(small(closed_centers(spark, tables)), "center_id", "left_anti")
             .withColumns({"date": utc_date("transaction_date"), "web_cent": web_cent()}))
 
@@ -102,20 +106,22 @@ def new_member_month_year_actuals(spark: SparkSession, tables: str,
 def loyalty_health_scorecard(spark: SparkSession, tables: str) -> DataFrame:
     """New members by channel and new customers by membership status, CY / LY / LY2."""
     periods = select_periods(read_table(spark, tables, "date_periods"))
+    env = period_envelope(periods)
     members = compare_periods(
-        new_member_lines(spark, tables), periods, "date",
+        new_member_lines(spark, tables, env), periods, "date",
         [("All", F.lit("Portfolio")), ("WebCent", F.col("web_cent"))],
-        F.count(F.lit(1))).withColumn("type_name", F.lit("NewMembers"))
+        F.count(F.lit(1)), envelope=env).withColumn("type_name", F.lit("NewMembers"))
     member_customers = membership_lines(spark, tables).select("customer_id").distinct() \
         .withColumn("_tc", F.lit(True))
     customers = (read_table(spark, tables, "customers")
                  .where(F.col("created_by").isNotNull() & (F.col("created_by") != BULK_IMPORT_LOGIN))
+                 .where(ts_in_days("created_on", *env))
                  .join(member_customers, "customer_id", "left")
                  .select("customer_id", utc_date("created_on").alias("date"),
                          F.when(F.col("_tc"), "TC").otherwise("Insider").alias("tc_or_insid")))
     new_customers = compare_periods(
         customers, periods, "date", [("All", F.lit("Portfolio")), ("TCorInsid", F.col("tc_or_insid"))],
-        F.countDistinct("customer_id")).withColumn("type_name", F.lit("NewCustomers"))
+        F.countDistinct("customer_id"), envelope=env).withColumn("type_name", F.lit("NewCustomers"))
     cols = ["type_name", "grouping", "group_value", "period_type", "gross_cy", "gross_ly", "gross_ly2",
             "dates_cy", "dates_ly", "dates_ly2", "year_cy", "year_ly", "year_ly2", "perc_cy_ly", "perc_cy_ly2"]
     return members.select(*cols).unionByName(new_customers.select(*cols))

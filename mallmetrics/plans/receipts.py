@@ -13,8 +13,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mallmetrics.functions.columns import minute_boundaries, sum_or_zero, utc_date
-from mallmetrics.operators.periods import attach_periods, pivot_orders, select_periods
+from mallmetrics.functions.columns import minute_boundaries, sum_or_zero, ts_in_days, utc_date
+from mallmetrics.operators.periods import attach_periods, period_envelope, pivot_orders, select_periods
 from mallmetrics.operators.reshape import month_year_table
 from mallmetrics.sources import read_table, write_table
 
@@ -36,9 +36,13 @@ def valid_receipt(amount_cap: int = AMOUNT_CAP) -> Column:
             & (F.col("receipt_amount") < amount_cap))
 
 
-def receipts_valid_clean(spark: SparkSession, tables: str) -> DataFrame:
-    """Valid receipts with submission delay (minute boundaries), 24-hour and same-month flags."""
+def receipts_valid_clean(spark: SparkSession, tables: str, purchase_days: tuple | None = None) -> DataFrame:
+    """Valid receipts with submission delay (minute boundaries), 24-hour and same-month flags.
+
+    `purchase_days` = (first, last) restricts purchases at the scan."""
     r = read_table(spark, tables, "receipts").where(valid_receipt())
+    if purchase_days:
+        r = r.where(ts_in_days("purchase_date", *purchase_days))
     minutes = minute_boundaries("purchase_date", "created_on")
     return r.select(
         "receipt_id", "customer_id", "center_id", "tenant_code", "purchase_date", "created_on",
@@ -76,9 +80,10 @@ def funnel_by_day(valid_same_month: DataFrame) -> DataFrame:
 def receipts_scorecard(spark: SparkSession, tables: str) -> DataFrame:
     """Value, members, count and average of receipts for CY / LY / LY2 under the
     '24h', 'all' and 'same' submission filters, in one pass."""
-    v = receipts_valid_clean(spark, tables)
     periods = select_periods(read_table(spark, tables, "date_periods"))
-    joined = attach_periods(v, periods, "purchase_day")
+    env = period_envelope(periods)
+    v = receipts_valid_clean(spark, tables, env)
+    joined = attach_periods(v, periods, "purchase_day", envelope=env)
     locked = F.col("period_type").isin(list(LOCKED_PERIODS))
     same = F.col("created_day").between(F.col("start_date"), F.col("end_date"))
     filters = F.filter(F.array(F.when(F.col("within_24h"), F.lit("24h")),

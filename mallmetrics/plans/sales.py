@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from mallmetrics.functions.calendar import report_date
 from mallmetrics.functions.columns import date_from_key, sum_or_zero, trim_strings
 from mallmetrics.operators.joins import small
-from mallmetrics.operators.periods import compare_periods, select_periods
+from mallmetrics.operators.periods import compare_periods, period_envelope, select_periods
 from mallmetrics.operators.reshape import month_year_table
 from mallmetrics.plans.traffic import AS_OF, TRAFFIC_DAILY_CLEAN_SQL, traffic_daily_clean
 from mallmetrics.sources import read_table, write_csv, write_table
@@ -49,11 +49,16 @@ def categorize(df: DataFrame) -> DataFrame:
                         .otherwise(F.col("commercial_cat"))))
 
 
-def lease_sales_enriched(spark: SparkSession, tables: str) -> DataFrame:
+def lease_sales_enriched(spark: SparkSession, tables: str, months: tuple | None = None) -> DataFrame:
     """Monthly lease sales star-joined to centers and tenants, trimmed, categorised,
-    with sales per square foot."""
+    with sales per square foot.  `months` = (first, last) date restricts the
+    fact's integer date key at the scan."""
     fact = (read_table(spark, tables, "lease_sales")
             .where((F.col("date_key") > FIRST_DATE_KEY) & (F.col("bldg_id") != EXCLUDED_BUILDING)))
+    if months:
+        first, last = months
+        fact = fact.where(F.col("date_key").between(first.year * 10000 + first.month * 100,
+                                                    last.year * 10000 + last.month * 100 + 99))
     centers = read_table(spark, tables, "centers").select("center_id", "bldg_group_name")
     tenants = read_table(spark, tables, "tenants").select(
         "tenant_key", "tenant_name", "chain_name", "brand_tier", "category_desc", "subcategory_desc")
@@ -93,12 +98,13 @@ def retailer_sales_scorecard(spark: SparkSession, tables: str, as_of: dt.date =
     """Retailer sales of locked month / locked year-to-date, CY / LY / LY2, by
     portfolio, commercial category and sub-category."""
     month_cap = _report_month(as_of)
-    e = (lease_sales_enriched(spark, tables).where(F.col("month") <= F.lit(month_cap))
-         .withColumn("day", F.last_day("month")))
     periods = select_periods(read_table(spark, tables, "date_periods"), ["Lck-MTD", "Lck-YTD"])
+    env = period_envelope(periods)
+    e = (lease_sales_enriched(spark, tables, env).where(F.col("month") <= F.lit(month_cap))
+         .withColumn("day", F.last_day("month")))
     groupings = [("All", F.lit("Portfolio")), ("CommercialCat", F.col("commercial_cat")),
                  ("CommercialSubCat", F.col("commercial_subcat"))]
-    return compare_periods(e, periods, "day", groupings, sum_or_zero("sales_1m").cast(MONEY_SUM))
+    return compare_periods(e, periods, "day", groupings, sum_or_zero("sales_1m").cast(MONEY_SUM), envelope=env)
 
 
 def ranking_sales_clean(spark: SparkSession, tables: str) -> DataFrame:

@@ -17,10 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mallmetrics.functions.calendar import report_date
-from mallmetrics.functions.columns import (col, month_name, sum_or_zero,
+from mallmetrics.functions.columns import (col, month_name, sum_or_zero, ts_in_days,
                                            utc_date, utc_ts)
 from mallmetrics.operators.joins import small
-from mallmetrics.operators.periods import compare_periods, attach_periods, pivot_orders, select_periods
+from mallmetrics.operators.periods import (attach_periods, compare_periods, period_envelope, pivot_orders,
+                                           select_periods)
 from mallmetrics.operators.reshape import add_total_row, month_year_table, thousands_text
 from mallmetrics.sources import read_table, write_csv, write_table
 
@@ -32,8 +33,11 @@ GOAL_YEARS = [2017, 2018, 2019, 2020, 2021, 2022]
 CENTER_ATTRS = ["bldg_group_name", "center_group", "region", "relative_size"]
 
 
-def clean_traffic_with_flags(spark: SparkSession, tables: str, as_of: dt.date = AS_OF) -> DataFrame:
-    """Cleaned center-days plus the center's is_closed flag (used by scorecards)."""
+def clean_traffic_with_flags(spark: SparkSession, tables: str, as_of: dt.date = AS_OF,
+                             days: tuple | None = None) -> DataFrame:
+    """Cleaned center-days plus the center's is_closed flag (used by scorecards).
+
+    `days` = (first, last) restricts the readings at the scan to those days."""
     counts = read_table(spark, tables, "traffic_counts")
     centers = (read_table(spark, tables, "centers")
                .where((F.col("is_active") == 1) & F.col("bldg_group_name").isNotNull())
@@ -43,6 +47,7 @@ def clean_traffic_with_flags(spark: SparkSession, tables: str, as_of: dt.date =
                 .where((F.col("count_date") >= utc_ts(HISTORY_START))
                        & (F.col("count_date") < utc_ts(as_of - dt.timedelta(days=1))))
                 .where(people | F.col("modified_on").isNotNull())
+                .where(ts_in_days("count_date", *(days or (None, None))))
                 .select("count_id", "center_id", utc_date("count_date").alias("date"),
                         F.when(people, F.expr(f"traffic_count div {PEOPLE_PER_VEHICLE}"))
                         .otherwise(F.col("traffic_count")).cast("long").alias("reading")))
@@ -71,22 +76,24 @@ def save_traffic_daily(df: DataFrame, path: str) -> str:
 
 def traffic_days_in_periods(spark: SparkSession, tables: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Every (center-day, reporting period) pair with start <= date <= end."""
-    daily = traffic_daily_clean(spark, tables, as_of).select("center_id", "date", "traffic")
     periods = select_periods(read_table(spark, tables, "date_periods"))
-    return attach_periods(daily, periods, "date").select(
+    env = period_envelope(periods)
+    daily = clean_traffic_with_flags(spark, tables, as_of, env).select("center_id", "date", "traffic")
+    return attach_periods(daily, periods, "date", envelope=env).select(
         "center_id", "date", "traffic", "period_type", "date_order", "period_year")
 
 
 def traffic_scorecard(spark: SparkSession, tables: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Traffic of CY / LY / LY2 for the five period types, for the portfolio,
     each region and each center size (closed centers excluded)."""
-    daily = (clean_traffic_with_flags(spark, tables, as_of)
-             .where(~F.coalesce(F.col("is_closed"), F.lit(False))))
     periods = select_periods(read_table(spark, tables, "date_periods"))
+    env = period_envelope(periods)
+    daily = (clean_traffic_with_flags(spark, tables, as_of, env)
+             .where(~F.coalesce(F.col("is_closed"), F.lit(False))))
     groupings = [("All", F.lit("Portfolio")), ("Region", F.col("region")),
                  ("RelativeSize", F.col("relative_size"))]
-    out = compare_periods(daily, periods, "date", groupings, sum_or_zero("traffic").cast("long"))
-    return out
+    return compare_periods(daily, periods, "date", groupings, sum_or_zero("traffic").cast("long"),
+                           envelope=env)
 
 
 def write_scorecard_csv(df: DataFrame, path: str) -> str:
@@ -95,9 +102,10 @@ def write_scorecard_csv(df: DataFrame, path: str) -> str:
 
 def traffic_center_drilldown(spark: SparkSession, tables: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Per-center traffic of year-to-date and the current week vs the two prior years."""
-    daily = traffic_daily_clean(spark, tables, as_of)
     periods = select_periods(read_table(spark, tables, "date_periods"), ["YTD", "Wk"])
-    joined = attach_periods(daily, periods, "date")
+    env = period_envelope(periods)
+    daily = clean_traffic_with_flags(spark, tables, as_of, env)
+    joined = attach_periods(daily, periods, "date", envelope=env)
     agg = (joined.groupBy("center_id", "bldg_group_name", "period_type", "date_order", "period_year")
            .agg(sum_or_zero("traffic").cast("long").alias("gross"),
                 F.min("date").alias("first_day"), F.max("date").alias("last_day")))
