@@ -21,7 +21,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mallmetrics.functions.columns import date_range_label, pct_change
-from mallmetrics.operators.joins import broadcast_if_small
 
 ORDERS = ("CY", "LY", "LY2")
 PERIOD_COLS = ["period_type", "date_order", "period_year", "start_date", "end_date"]
@@ -35,12 +34,17 @@ def select_periods(periods: DataFrame, types: list[str] | None = None) -> DataFr
 
 
 def period_envelope(periods: DataFrame):
-    """(first start, last end) of a period table: a one-row aggregate.
+    """(first start, last end, row count) of a period table: one one-row aggregate.
 
-    Callers turn it into a range on the raw fact timestamp (`ts_in_days`), so
-    the restriction reaches the Parquet scan as a pushed filter."""
-    row = periods.agg(F.min("start_date").alias("lo"), F.max("end_date").alias("hi")).first()
-    return row["lo"], row["hi"]
+    Callers turn the dates into a range on the raw fact timestamp
+    (`ts_in_days`), so the restriction reaches the Parquet scan as a pushed
+    filter; the count proves the table small enough to broadcast."""
+    row = periods.agg(F.min("start_date").alias("lo"), F.max("end_date").alias("hi"),
+                      F.count(F.lit(1)).alias("n")).first()
+    return row["lo"], row["hi"], row["n"]
+
+
+BROADCAST_PERIOD_ROWS = 10_000
 
 
 def attach_periods(rows: DataFrame, periods: DataFrame, day: str | Column,
@@ -51,13 +55,13 @@ def attach_periods(rows: DataFrame, periods: DataFrame, day: str | Column,
     (e.g. on a timestamp) so the envelope reaches the scan as a pushed filter.
     """
     day_col = F.col(day) if isinstance(day, str) else day
-    lo, hi = envelope or period_envelope(periods)
+    lo, hi, n = envelope or period_envelope(periods)
     if lo is None:
         return rows.join(periods.limit(0), F.lit(False), "inner")
     rows = rows.where(prefilter if prefilter is not None else day_col.between(F.lit(lo), F.lit(hi)))
-    p, is_small = broadcast_if_small(periods)
-    if is_small:
-        return rows.join(p, (day_col >= F.col("start_date")) & (day_col <= F.col("end_date")), "inner")
+    if n <= BROADCAST_PERIOD_ROWS:
+        return rows.join(F.broadcast(periods),
+                         (day_col >= F.col("start_date")) & (day_col <= F.col("end_date")), "inner")
     days = periods.withColumn("_pday", F.explode(F.sequence("start_date", "end_date")))
     return rows.withColumn("_pday", day_col).join(days, "_pday", "inner").drop("_pday")
 

@@ -94,7 +94,7 @@ def first_activity_month_matrix(spark: SparkSession, tables: str, years: list[in
 def activity_events(spark: SparkSession, tables: str, days: tuple | None = None) -> DataFrame:
     """Distinct (customer, day) activity events for the active-member count;
     `days` = (first, last) restricts event dates at the scan."""
-    days = days or (None, None)
+    days = (days or (None, None))[:2]
     details = read_table(spark, tables, "transaction_details").select("transaction_id")
     tx = (read_table(spark, tables, "transactions")
           .where(F.col("status").isin(list(ACTIVE_STATUSES)) & F.col("customer_id").isNotNull()

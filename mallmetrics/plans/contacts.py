@@ -66,7 +66,7 @@ def save_wifi_daily(df: DataFrame, path: str) -> str:
 def csr_daily(spark: SparkSession, tables: str, days: tuple | None = None) -> DataFrame:
     """Human-handled contacts (a staff login is set) per UTC contact day."""
     c = (read_table(spark, tables, "contacts")
-         .where(F.col("created_by").isNotNull() & ts_in_days("contact_date", *(days or (None, None))))
+         .where(F.col("created_by").isNotNull() & ts_in_days("contact_date", *(days or (None, None))[:2]))
          .select("contact_id", "contact_date").dropDuplicates(["contact_id"]))
     return c.groupBy(utc_date("contact_date").alias("date")).agg(F.count(F.lit(1)).alias("n"))
 

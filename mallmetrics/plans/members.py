@@ -62,7 +62,7 @@ def new_member_lines(spark: SparkSession, tables: str, days: tuple | None = None
     lines = membership_lines(spark, tables).where(
         F.col("transaction_date").isNotNull() & (F.col("transaction_date") >= utc_ts(EARLIEST_VALID_DATE)))
     if days:
-        lines = lines.where(ts_in_days("transaction_date", *days))
+        lines = lines.where(ts_in_days("transaction_date", *days[:2]))
     return (lines.join(small(closed_centers(spark, tables)), "center_id", "left_anti")
             .withColumns({"date": utc_date("transaction_date"), "web_cent": web_cent()}))
 
@@ -115,7 +115,7 @@ def loyalty_health_scorecard(spark: SparkSession, tables: str) -> DataFrame:
         .withColumn("_tc", F.lit(True))
     customers = (read_table(spark, tables, "customers")
                  .where(F.col("created_by").isNotNull() & (F.col("created_by") != BULK_IMPORT_LOGIN))
-                 .where(ts_in_days("created_on", *env))
+                 .where(ts_in_days("created_on", *env[:2]))
                  .join(member_customers, "customer_id", "left")
                  .select("customer_id", utc_date("created_on").alias("date"),
                          F.when(F.col("_tc"), "TC").otherwise("Insider").alias("tc_or_insid")))

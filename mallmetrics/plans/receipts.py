@@ -42,7 +42,7 @@ def receipts_valid_clean(spark: SparkSession, tables: str, purchase_days: tuple
     `purchase_days` = (first, last) restricts purchases at the scan."""
     r = read_table(spark, tables, "receipts").where(valid_receipt())
     if purchase_days:
-        r = r.where(ts_in_days("purchase_date", *purchase_days))
+        r = r.where(ts_in_days("purchase_date", *purchase_days[:2]))
     minutes = minute_boundaries("purchase_date", "created_on")
     return r.select(
         "receipt_id", "customer_id", "center_id", "tenant_code", "purchase_date", "created_on",

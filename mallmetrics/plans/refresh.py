@@ -102,11 +102,14 @@ def kpi_refresh(spark: SparkSession, tables: str, out_dir: str, as_of: dt.date =
     emit("web_sessions_daily", lambda: web.web_sessions_daily_load(spark, tables))
     emit("receipts_daily_funnel", lambda: receipts.receipts_daily_funnel(spark, tables))
 
-    # scorecards, one CSV each plus the bundle
-    cards = scorecards(spark, tables, as_of)
-    for name, df in cards.items():
-        emit(f"scorecard_{name}", lambda df=df: df, fmt="csv")
-    emit("scorecard_bundle", lambda: scorecard_bundle(cards).orderBy("lookup"), fmt="csv")
+    # scorecards: each computed once into a Parquet stage; the CSV reports and
+    # the bundle are made from the staged copies
+    staged = {}
+    for name, df in scorecards(spark, tables, as_of).items():
+        path = emit(f"stage/scorecard_{name}", lambda df=df: df)
+        staged[name] = spark.read.parquet(path)
+        emit(f"scorecard_{name}", lambda name=name: staged[name], fmt="csv")
+    emit("scorecard_bundle", lambda: scorecard_bundle(staged).orderBy("lookup"), fmt="csv")
     emit("traffic_center_drilldown", lambda: traffic.traffic_center_drilldown(spark, tables, as_of), fmt="csv")
 
     # rankings and tenant lists

@@ -56,7 +56,7 @@ def lease_sales_enriched(spark: SparkSession, tables: str, months: tuple | None
     fact = (read_table(spark, tables, "lease_sales")
             .where((F.col("date_key") > FIRST_DATE_KEY) & (F.col("bldg_id") != EXCLUDED_BUILDING)))
     if months:
-        first, last = months
+        first, last = months[:2]
         fact = fact.where(F.col("date_key").between(first.year * 10000 + first.month * 100,
                                                     last.year * 10000 + last.month * 100 + 99))
     centers = read_table(spark, tables, "centers").select("center_id", "bldg_group_name")

@@ -47,7 +47,7 @@ def clean_traffic_with_flags(spark: SparkSession, tables: str, as_of: dt.date =
                 .where((F.col("count_date") >= utc_ts(HISTORY_START))
                        & (F.col("count_date") < utc_ts(as_of - dt.timedelta(days=1))))
                 .where(people | F.col("modified_on").isNotNull())
-                .where(ts_in_days("count_date", *(days or (None, None))))
+                .where(ts_in_days("count_date", *(days or (None, None))[:2]))
                 .select("count_id", "center_id", utc_date("count_date").alias("date"),
                         F.when(people, F.expr(f"traffic_count div {PEOPLE_PER_VEHICLE}"))
                         .otherwise(F.col("traffic_count")).cast("long").alias("reading")))
