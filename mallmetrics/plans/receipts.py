@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from mallmetrics.functions.columns import minute_boundaries, sum_or_zero, ts_in_days, utc_date
 from mallmetrics.operators.periods import attach_periods, period_envelope, pivot_orders, select_periods
-from mallmetrics.operators.reshape import month_year_table
+from mallmetrics.operators.reshape import add_total_row, month_year_table
 from mallmetrics.sources import read_table, write_table
 
 AMOUNT_CAP = 100_000
@@ -26,6 +26,10 @@ LOCKED_PERIODS = ("Lck-MTD", "Lck-YTD")
 MEASURES = ("value", "members", "count", "average")
 HIST_BINS = 30
 HIST_MAX_COUNT = 99
+# Years shown by the seasonal-trend report: the first-receipt month matrix and
+# the customers-per-year table (complete years only).
+SEASONAL_MATRIX_YEARS = [2017, 2018, 2019, 2020, 2021]
+SEASONAL_YEARS = [2016, 2017, 2018, 2019, 2020, 2021]
 
 
 def valid_receipt(amount_cap: int = AMOUNT_CAP) -> Column:
@@ -105,9 +109,13 @@ def receipts_scorecard(spark: SparkSession, tables: str) -> DataFrame:
     return pivot_orders(stacked, ["type_name"])
 
 
-def receipts_first_per_customer_year(spark: SparkSession, tables: str) -> DataFrame:
-    """First purchase day and number of valid receipts per (customer, year)."""
-    v = receipts_valid_clean(spark, tables)
+def receipts_first_per_customer_year(spark: SparkSession, tables: str,
+                                     purchase_days: tuple | None = None) -> DataFrame:
+    """First purchase day and number of valid receipts per (customer, year).
+
+    `purchase_days` = (first, last) restricts purchases at the scan; pass
+    whole years so per-year counts stay complete."""
+    v = receipts_valid_clean(spark, tables, purchase_days)
     return (v.groupBy("customer_id", F.year("purchase_day").alias("year"))
             .agg(F.min("purchase_day").alias("first_day"),
                  F.count(F.lit(1)).alias("receipt_count")))
@@ -138,6 +146,35 @@ def receipts_per_customer_histogram(spark: SparkSession, tables: str) -> DataFra
                     F.coalesce("customer_years", F.lit(0)).cast("long").alias("customer_years")))
 
 
+def _whole_years(years: list[int]) -> tuple[dt.date, dt.date]:
+    return dt.date(min(years), 1, 1), dt.date(max(years), 12, 31)
+
+
+def receipts_first_month_matrix(spark: SparkSession, tables: str,
+                                years: list[int] = SEASONAL_MATRIX_YEARS) -> DataFrame:
+    """Seasonal trend table: customers counted in the month of their first valid
+    receipt of the year, one column per year, twelve month rows and a total row.
+
+    Each customer-year counts once, so the total row is the number of
+    customers who logged at least one receipt that year."""
+    first = receipts_first_per_customer_year(spark, tables, _whole_years(years)).select(
+        F.col("first_day").alias("date"), F.lit(1).alias("one"))
+    t = month_year_table(first, "date", "one", years, null_poisons=False, goal_column=False)
+    t = t.select("month_num", "month_name", *[F.col(f"y{y}").cast("long").alias(f"y{y}") for y in years])
+    return add_total_row(t, [f"y{y}" for y in years])
+
+
+def receipt_customers_per_year(spark: SparkSession, tables: str,
+                               years: list[int] = SEASONAL_YEARS) -> DataFrame:
+    """Unique customers with at least one valid receipt per purchase year.
+
+    The distinct count is pre-aggregated per (year, customer) before the
+    shuffle, so a hot customer costs one row per task."""
+    v = receipts_valid_clean(spark, tables, _whole_years(years))
+    return (v.groupBy(F.year("purchase_day").alias("year"))
+            .agg(F.countDistinct("customer_id").alias("customers")))
+
+
 def receipts_month_year_actuals(spark: SparkSession, tables: str,
                                 years: list[int] = GOAL_YEARS) -> DataFrame:
     """Month-by-year sum of daily unique receipt customers."""
@@ -221,6 +258,29 @@ SELECT b.bin, 1 + b.bin * 98 / 30 AS bin_low, 1 + (b.bin + 1) * 98 / 30 AS bin_h
 FROM b LEFT JOIN c USING (bin)
 """
 
+RECEIPTS_FIRST_MONTH_MATRIX_SQL = _VALID + """,
+f AS (SELECT customer_id, year(purchase_day) AS year, MIN(purchase_day) AS first_day
+      FROM v WHERE purchase_day BETWEEN DATE '2017-01-01' AND DATE '2021-12-31' GROUP BY ALL),
+a AS (SELECT CAST(month(first_day) AS INTEGER) AS month_num,
+             NULLIF(COUNT(*) FILTER (WHERE year = 2017), 0) AS y2017,
+             NULLIF(COUNT(*) FILTER (WHERE year = 2018), 0) AS y2018,
+             NULLIF(COUNT(*) FILTER (WHERE year = 2019), 0) AS y2019,
+             NULLIF(COUNT(*) FILTER (WHERE year = 2020), 0) AS y2020,
+             NULLIF(COUNT(*) FILTER (WHERE year = 2021), 0) AS y2021
+      FROM f GROUP BY 1),
+m AS (SELECT CAST(range AS INTEGER) AS month_num FROM range(1, 13)),
+t AS (SELECT m.month_num, strftime(make_date(2000, m.month_num, 1), '%b') AS month_name,
+             a.y2017, a.y2018, a.y2019, a.y2020, a.y2021
+      FROM m LEFT JOIN a USING (month_num))
+SELECT * FROM t
+UNION ALL SELECT 13, 'Total', SUM(y2017), SUM(y2018), SUM(y2019), SUM(y2020), SUM(y2021) FROM t
+"""
+
+RECEIPT_CUSTOMERS_PER_YEAR_SQL = _VALID + """
+SELECT CAST(year(purchase_day) AS INTEGER) AS year, COUNT(DISTINCT customer_id) AS customers
+FROM v WHERE year(purchase_day) BETWEEN 2016 AND 2021 GROUP BY 1
+"""
+
 RECEIPTS_SCORECARD_SQL = _VALID + """,
 j AS (
   SELECT v.*, p.period_type, p.date_order, p.period_year,
