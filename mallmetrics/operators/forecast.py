@@ -250,7 +250,7 @@ def _solver(cps_by_key: dict):
     laplace = slice(lo + 2, hi)
     p = n_features()
 
-    def solve(key, pdf: pd.DataFrame) -> pd.DataFrame:
+    def solve(key, pdf):
         sid, model = key
         gram = np.sum(np.vstack(pdf["gram"].to_numpy()), axis=0).reshape(p, p)
         xty = np.sum(np.vstack(pdf["xty"].to_numpy()), axis=0)
@@ -345,7 +345,7 @@ def fit_logistic(t: np.ndarray, y: np.ndarray, cap: np.ndarray, X: np.ndarray, c
 def _logistic_fitter(cps_by_key: dict):
     cps = np.array(changepoints())
 
-    def fit(key, pdf: pd.DataFrame) -> pd.DataFrame:
+    def fit(key, pdf):
         sid, model = key
         pdf = pdf.sort_values("t")
         X = np.vstack(pdf["x"].to_numpy())

@@ -53,6 +53,11 @@ MEMBER_WEB_SCENARIOS = [
     Scenario("M2W", "M2W", "logistic", MEMBERS_START, CUTOFF, 365, shock=True, cap=110.0, floor=20.0),
     Scenario("M4W", "M3W", "logistic", MEMBERS_START, PRE_SHOCK, 1095, shock=False, cap=130.0, floor=20.0),
 ]
+# Quick look at where traffic is heading: one linear model over the whole
+# history, no holiday calendar and no shock regressor, one year ahead.
+EXPLORATORY_TRAFFIC_SCENARIOS = [
+    Scenario("M0", "Exploratory", "linear", None, None, 365, shock=False, holidays=False),
+]
 
 
 def _specs(series_id: str, scenarios: list[Scenario]) -> list[tuple[str, Scenario]]:
@@ -75,6 +80,13 @@ def traffic_forecast_scenarios(spark: SparkSession, tables: str) -> DataFrame:
     return run_forecast(S.traffic_series(spark, tables), _specs("traffic", TRAFFIC_SCENARIOS))
 
 
+def traffic_exploratory_forecast(spark: SparkSession, tables: str) -> DataFrame:
+    """Baseline traffic forecast: linear trend with yearly and weekly seasonality
+    over all cleaned history (no holidays, no shock), scored over the history
+    and 365 days past its last day, with components."""
+    return run_forecast(S.traffic_series(spark, tables), _specs("traffic", EXPLORATORY_TRAFFIC_SCENARIOS))
+
+
 def wifi_forecast_scenarios(spark: SparkSession, tables: str) -> DataFrame:
     """Four scenarios over daily distinct wifi customers (zeros missing)."""
     return run_forecast(S.wifi_series(spark, tables), _specs("wifi", WIFI_SCENARIOS))

@@ -119,3 +119,17 @@ def test_local_regression_per_series(spark):
     a = out[out.series == "a"]
     assert len(a) == 50 and np.allclose(a.trend, a.y)   # a straight line is reproduced exactly
     assert len(out[out.series == "b"]) == 40
+
+
+def test_exploratory_traffic_forecast_has_no_calendar_terms_and_one_year_ahead(spark):
+    from mallmetrics.plans.forecasts import traffic_exploratory_forecast
+    from tests.conftest import table_dir
+
+    f = traffic_exploratory_forecast(spark, table_dir("sf0.001")).toPandas()
+    assert set(f.model) == {"M0"}
+    assert np.allclose(f.holidays, 0.0)
+    assert np.allclose(f.trend + f.holidays + f.weekly + f.yearly, f.yhat)
+    hist, fut = f[~f.is_future], f[f.is_future]
+    assert len(fut) == 365
+    assert fut.ds.min() == hist.ds.max() + dt.timedelta(days=1)
+    assert fut.ds.max() == hist.ds.max() + dt.timedelta(days=365)
