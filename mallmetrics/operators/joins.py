@@ -5,38 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Lookup tables (centers, tenants, periods, contact types, ranked lists) stay
-# far below these bounds; anything larger is left to the planner (sort-merge
-# join, adaptive re-planning).
+# Lookup tables (centers, tenants, contact types, closed-center lists) stay far
+# below this bound; anything larger is left to the planner (sort-merge join,
+# adaptive re-planning with runtime sizes).
 DEFAULT_BROADCAST_ROWS = 200_000
-DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
 
 
-def estimated_bytes(df: DataFrame) -> int | None:
-    """The optimizer's size estimate of `df` (no job runs).
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> tuple[DataFrame, bool]:
+    """Hint a broadcast of `df` only when it is proven to hold at most `max_rows` rows.
 
-    For scans with filters and projections the estimate never falls below the
-    real size (it starts from the file sizes and is only scaled by row width),
-    so it is a safe upper bound for lookup tables read from files.
+    The proof is a bounded `limit(max_rows + 1).count()`, which never reads
+    more than the bound however large `df` turns out to be.  Returns the
+    (possibly hinted) frame and whether it was hinted.
     """
-    try:
-        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    except Exception:
-        return None
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
-                       max_bytes: int = DEFAULT_BROADCAST_BYTES) -> tuple[DataFrame, bool]:
-    """Hint a broadcast of `df` only when its size is proven small.
-
-    First the optimizer's estimate is checked against `max_bytes` (free);
-    when it is unknown or larger, a bounded `limit(max_rows + 1).count()`
-    decides, which never scans more than the bound.  Returns the (possibly
-    hinted) frame and whether it was hinted.
-    """
-    est = estimated_bytes(df)
-    if est is not None and est <= max_bytes:
-        return F.broadcast(df), True
     n = df.limit(max_rows + 1).count()
     if n <= max_rows:
         return F.broadcast(df), True

@@ -36,7 +36,7 @@ def month_year_table(daily: DataFrame, date_col: str, value_col: str, years: lis
     spine = month_spine(daily.sparkSession)
     if keys:
         kv = key_values if key_values is not None else daily.select(*keys).distinct()
-        spine = kv.crossJoin(spine)
+        spine = kv.select(*keys, F.explode(F.sequence(F.lit(1), F.lit(12))).alias("month_num"))
     out = spine.join(agg, [*keys, "month_num"], "left")
     cols = [*keys, F.col("month_num").cast("int").alias("month_num"),
             month_name("month_num").alias("month_name"), *[f"y{y}" for y in years]]

@@ -138,9 +138,9 @@ def forecast_future_frame(spark: SparkSession, tables: str, horizons: tuple[int,
             .unionByName(S.wifi_series(spark, tables).where(F.col("ds") < F.lit(CUTOFF)))
             .unionByName(S.web_series(spark, tables).where(F.col("ds") < F.lit(CUTOFF)))
             .select("series_id", "ds"))
-    h = spark.createDataFrame([(x,) for x in horizons], "horizon int")
-    past = hist.crossJoin(F.broadcast(h)).select("series_id", "horizon", "ds", F.lit(False).alias("is_future"))
-    last = hist.groupBy("series_id").agg(F.max("ds").alias("last")).crossJoin(F.broadcast(h))
+    each_horizon = F.explode(F.array(*[F.lit(int(x)) for x in horizons])).alias("horizon")
+    past = hist.select("series_id", each_horizon, "ds", F.lit(False).alias("is_future"))
+    last = hist.groupBy("series_id").agg(F.max("ds").alias("last")).select("series_id", "last", each_horizon)
     ahead = last.select("series_id", "horizon", F.explode(F.sequence(
         F.date_add("last", 1), F.date_add("last", F.col("horizon")))).alias("ds"), F.lit(True).alias("is_future"))
     return past.unionByName(ahead).withColumnRenamed("series_id", "series")

@@ -71,8 +71,8 @@ def new_members_daily_by_channel(spark: SparkSession, tables: str) -> DataFrame:
     """Daily new memberships per channel, zero-filled over the 2017-2022 calendar."""
     counts = (new_member_lines(spark, tables).groupBy("date", "web_cent")
               .agg(F.count(F.lit(1)).alias("new_mem_count")))
-    channels = spark.createDataFrame([(c,) for c in CHANNELS], "web_cent string")
-    spine = day_spine(spark, SPINE_START, SPINE_END).crossJoin(channels)
+    spine = day_spine(spark, SPINE_START, SPINE_END).select(
+        "date", F.explode(F.array(*[F.lit(c) for c in CHANNELS])).alias("web_cent"))
     return (counts.join(spine, ["date", "web_cent"], "full_outer")
             .select("date", "web_cent", F.coalesce("new_mem_count", F.lit(0)).cast("long").alias("new_mem_count")))
 

@@ -131,7 +131,7 @@ def top_with_history(clean: DataFrame, name: str, by: str | None, top_n: int,
     each year's aggregate side by side.
 
     One aggregation per (year, name[, by]) is reused three times: for the
-    portfolio totals (a one-row aggregate, broadcast), for the ranking
+    portfolio totals (scalar subqueries over it), for the ranking
     (`orderBy().limit()` keeps only `top_n` rows per task before the final
     merge) and for the history (the ranked list, at most `top_n` rows, is
     broadcast to the aggregate).  Names match null-safely; a name ranked twice
@@ -143,11 +143,12 @@ def top_with_history(clean: DataFrame, name: str, by: str | None, top_n: int,
            .agg(sum_or_zero("sales_1m").cast(MONEY_SUM).alias("gross_1m"),
                 sum_or_zero("sales_12m").cast(MONEY_SUM).alias("gross_12m"),
                 F.countDistinct("lease_key").alias("uniq_leases")))
-    totals = agg.agg(F.sum("gross_1m").cast("double").alias("_t1"), F.sum("gross_12m").cast("double").alias("_t12"))
-    agg = agg.crossJoin(F.broadcast(totals)).select(
+    total_1m = agg.agg(F.sum("gross_1m").cast("double")).scalar()
+    total_12m = agg.agg(F.sum("gross_12m").cast("double")).scalar()
+    agg = agg.select(
         *keys, "gross_1m", "gross_12m", "uniq_leases",
-        (F.col("gross_1m").cast("double") / F.nullif(F.col("_t1"), F.lit(0.0))).alias("perc_1m"),
-        (F.col("gross_12m").cast("double") / F.nullif(F.col("_t12"), F.lit(0.0))).alias("perc_12m"))
+        (F.col("gross_1m").cast("double") / F.nullif(total_1m, F.lit(0.0))).alias("perc_1m"),
+        (F.col("gross_12m").cast("double") / F.nullif(total_12m, F.lit(0.0))).alias("perc_12m"))
     candidates = agg.where(F.col("year") == current)
     if rank_filter is not None:
         candidates = candidates.where(rank_filter)

@@ -117,3 +117,13 @@ def test_month_year_table_twelve_rows_null_poisoning_and_total(spark):
 def test_date_range_label(spark):
     df = spark.createDataFrame([(dt.date(2022, 1, 1), dt.date(2022, 1, 23))], "a date, b date")
     assert df.select(date_range_label("a", "b").alias("l")).first().l == "[2022-01-01 - 2022-01-23]"
+
+
+def test_broadcast_hint_only_below_the_row_bound(spark):
+    from mallmetrics.operators.joins import broadcast_if_small
+
+    _, hinted = broadcast_if_small(spark.range(50), max_rows=50)
+    assert hinted
+    big, hinted = broadcast_if_small(spark.range(51), max_rows=50)
+    assert not hinted
+    assert big.count() == 51
