@@ -14,6 +14,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,9 +68,15 @@ def write_scorecard_bundle(df: DataFrame, path: str) -> str:
 
 
 def _done(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(os.path.join(path, "_SUCCESS"))
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    """Whether a complete earlier write left its success marker at `path`
+    (resolved by Spark, so any file system URI works)."""
+    try:
+        spark.read.text(os.path.join(path, "_SUCCESS"))
+        return True
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err):
+            return False
+        raise
 
 
 def kpi_refresh(spark: SparkSession, tables: str, out_dir: str, as_of: dt.date = traffic.AS_OF,

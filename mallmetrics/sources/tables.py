@@ -9,25 +9,30 @@ the same way when no Parquet copy exists.
 
 from __future__ import annotations
 
-import os
+import posixpath
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from mallmetrics.schemas import TABLES
 
 
 def table_path(tables: str, name: str) -> str:
-    return os.path.join(tables, f"{name}.parquet")
+    return posixpath.join(tables, f"{name}.parquet")
 
 
 def read_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
-    """Read source table `name` from folder `tables` with its declared schema."""
+    """Read source table `name` from folder `tables` with its declared schema.
+
+    Works for any file system URI Spark can read (local, HDFS, object stores):
+    the existence check is Spark's own path resolution."""
     schema = TABLES[name]
-    path = table_path(tables, name)
-    csv_path = os.path.join(tables, f"{name}.csv")
-    if not os.path.exists(path) and os.path.exists(csv_path):
-        return spark.read.schema(schema).option("header", True).csv(csv_path)
-    return spark.read.schema(schema).parquet(path)
+    try:
+        return spark.read.schema(schema).parquet(table_path(tables, name))
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+    return spark.read.schema(schema).option("header", True).csv(posixpath.join(tables, f"{name}.csv"))
 
 
 def stream_table(spark: SparkSession, tables: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -36,13 +41,16 @@ def stream_table(spark: SparkSession, tables: str, name: str, max_files_per_trig
     A table stored as a folder of part files is watched as that folder; a
     table stored as a single file is watched through its folder with a file
     name filter, so new copies dropped under the same name pattern arrive as
-    new micro-batches.
+    new micro-batches.  Which of the two it is comes from Spark's listing of
+    the table's files, so any file system URI works.
     """
     schema = TABLES[name]
     path = table_path(tables, name)
+    files = spark.read.schema(schema).parquet(path).inputFiles()
+    single_file = bool(files) and all(f.rstrip("/").endswith("/" + posixpath.basename(path)) for f in files)
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if os.path.isdir(path):
+    if not single_file:
         return reader.parquet(path)
-    return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path) or ".")
+    return reader.option("pathGlobFilter", posixpath.basename(path)).parquet(posixpath.dirname(path) or ".")

@@ -61,3 +61,19 @@ def test_approx_quantiles_rank_within_one_percent(spark):
             lo, hi = np.searchsorted(a, val, "left"), np.searchsorted(a, val, "right")
             target = p / 100 * n
             assert lo - 0.01 * n - 1 <= target <= hi + 0.01 * n + 1
+
+
+def test_refresh_resumes_after_a_stop(spark):
+    from mallmetrics.plans.refresh import kpi_refresh
+
+    out = tempfile.mkdtemp(prefix="refresh-")
+    tables = table_dir("sf0.001")
+    # a run that stopped after its first output
+    save_traffic_daily(traffic_daily_clean(spark, tables), os.path.join(out, "traffic_daily_clean"))
+    first = {r.output: r.status for r in kpi_refresh(spark, tables, out, resume=True).collect()}
+    assert first["traffic_daily_clean"] == "kept"
+    assert all(s == "written" for name, s in first.items() if name != "traffic_daily_clean")
+    again = {r.output: r.status for r in kpi_refresh(spark, tables, out, resume=True).collect()}
+    assert set(again) == set(first) and set(again.values()) == {"kept"}
+    bundle = spark.read.option("header", True).csv(os.path.join(out, "scorecard_bundle"))
+    assert bundle.count() > 0 and "lookup" in bundle.columns
