@@ -358,10 +358,29 @@ def _logistic_fitter(cps_by_key: dict):
     return fit
 
 
-def fit_scenarios(series: DataFrame, specs: DataFrame, spec_list: list[tuple[str, Scenario]]) -> DataFrame:
+# Design rows are wide (one array of ~80 features each); a task takes about
+# this many, so a small aggregated series is still spread over several cores
+# instead of the single partition adaptive execution would coalesce it into.
+DESIGN_ROWS_PER_TASK = 4_000
+
+
+def design_partitions(spark: SparkSession, est_rows: int) -> int:
+    """Task count for `est_rows` design rows: rows / DESIGN_ROWS_PER_TASK,
+    at least 1, at most the cluster's default parallelism."""
+    want = -(-max(int(est_rows), 1) // DESIGN_ROWS_PER_TASK)
+    return max(1, min(spark.sparkContext.defaultParallelism, want))
+
+
+def fit_scenarios(series: DataFrame, specs: DataFrame, spec_list: list[tuple[str, Scenario]],
+                  partitions: int | None = None) -> DataFrame:
     """Coefficients per (series, model): beta, sigma and, for logistic growth,
-    k, m, deltas, gammas, plus the scaling (t0, t1, y_scale)."""
-    rows = design(training_rows(series, specs))
+    k, m, deltas, gammas, plus the scaling (t0, t1, y_scale).
+
+    `partitions`, when given, is the task count of the design stage."""
+    train = training_rows(series, specs)
+    if partitions:
+        train = train.repartition(partitions)
+    rows = design(train)
     floor = F.coalesce(F.col("floor"), F.lit(0.0))
     rows = rows.withColumns({"ys": (F.col("y") - floor) / F.col("y_scale"),
                              "caps": (F.coalesce(F.col("cap"), F.lit(0.0)) - floor) / F.col("y_scale")})
@@ -397,11 +416,13 @@ def _dot(x: Column, beta: Column, lo: int, hi: int) -> Column:
                        F.lit(0.0), lambda acc, v: acc + v)
 
 
-def predict(dates: DataFrame, coef: DataFrame, specs: DataFrame) -> DataFrame:
+def predict(dates: DataFrame, coef: DataFrame, specs: DataFrame, partitions: int | None = None) -> DataFrame:
     """Forecast, 80 % interval and additive components for every date."""
     rows = (dates.join(F.broadcast(coef), KEY, "inner")
             .join(F.broadcast(specs.select(*KEY, "label", "growth", "freq", "shock", "holidays", "cap", "floor")),
                   KEY, "inner"))
+    if partitions:
+        rows = rows.repartition(partitions)
     rows = design(rows)
     sl = block_slices()
     x, beta = F.col("x"), F.col("beta")
@@ -437,8 +458,13 @@ def forecast(series: DataFrame, spec_list: list[tuple[str, Scenario]]) -> DataFr
     """
     spark = series.sparkSession
     specs = spec_frame(spark, spec_list)
-    coef = fit_scenarios(series, specs, spec_list)
-    scored = predict(future_dates(series, specs), coef, specs)
+    # rows per (series, model): the series' rows, plus the horizon when scoring
+    per_series = series.count() / max(1, len({sid for sid, _ in spec_list}))
+    horizon = max((s.horizon for _, s in spec_list), default=0)
+    fit_parts = design_partitions(spark, per_series * len(spec_list))
+    score_parts = design_partitions(spark, (per_series + horizon) * len(spec_list))
+    coef = fit_scenarios(series, specs, spec_list, fit_parts)
+    scored = predict(future_dates(series, specs), coef, specs, score_parts)
     actual = series.select("series_id", "ds", "y")
     return scored.join(actual, ["series_id", "ds"], "left").select(
         *KEY, "label", "ds", "is_future", "y", "yhat", "yhat_lower", "yhat_upper",

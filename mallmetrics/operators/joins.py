@@ -1,13 +1,20 @@
-"""Join helpers: broadcast only behind a checked size bound."""
+"""Join helpers and the broadcast policy.
+
+Joins to the fixed-size dimension tables (centers, tenants, contact types)
+carry no hint: Spark broadcasts a side whose size, estimated from its files,
+is below `spark.sql.autoBroadcastJoinThreshold`, and adaptive execution
+re-decides from the real size once the side has been computed.  Explicit
+`broadcast()` hints are used only where the row count is bounded by
+construction (one row per configured scenario, a top-N list, one row per
+calendar day) or proven at run time by `broadcast_if_small` or a count taken
+with another needed aggregate (the period tables).
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Lookup tables (centers, tenants, contact types, closed-center lists) stay far
-# below this bound; anything larger is left to the planner (sort-merge join,
-# adaptive re-planning with runtime sizes).
 DEFAULT_BROADCAST_ROWS = 200_000
 
 
@@ -22,7 +29,3 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     if n <= max_rows:
         return F.broadcast(df), True
     return df, False
-
-
-def small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    return broadcast_if_small(df, max_rows)[0]

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mallmetrics.functions.columns import concat_null_as_empty, right_closed_bucket, ts_in_days, utc_date, utc_ts
-from mallmetrics.operators.joins import small
 from mallmetrics.operators.periods import attach_periods, period_envelope, pivot_orders, select_periods
 from mallmetrics.operators.reshape import add_total_row, month_year_table
 from mallmetrics.plans.members import ACTIVE_STATUSES, membership_lines
@@ -31,7 +30,7 @@ def activity_log(spark: SparkSession, tables: str, start: dt.date = LOG_START) -
     contacts = (read_table(spark, tables, "contacts")
                 .where((F.col("promo_id") != 0) & (F.col("contact_date") >= utc_ts(start)))
                 .dropDuplicates(["contact_id"])
-                .join(small(types), "contact_type_id", "left")
+                .join(types, "contact_type_id", "left")
                 .select("customer_id", utc_date("contact_date").alias("day"), F.lit(SRC_CONTACT).alias("source"),
                         F.col("indicates_activity").alias("cust_act"),
                         concat_null_as_empty(F.col("type_name"), F.concat(F.lit("-"), F.col("description")))
@@ -104,7 +103,7 @@ def activity_events(spark: SparkSession, tables: str, days: tuple | None = None)
     types = read_table(spark, tables, "contact_types").where(F.col("indicates_activity") == 1)
     contacts = (read_table(spark, tables, "contacts")
                 .where(F.col("customer_id").isNotNull() & ts_in_days("contact_date", *days))
-                .join(small(types.select("contact_type_id")), "contact_type_id", "left_semi")
+                .join(types.select("contact_type_id"), "contact_type_id", "left_semi")
                 .select("customer_id", utc_date("contact_date").alias("day")))
     return tx.unionByName(contacts).distinct()
 

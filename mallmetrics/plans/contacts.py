@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from mallmetrics.functions.calendar import day_spine
 from mallmetrics.functions.columns import ts_in_days, utc_date, utc_ts
-from mallmetrics.operators.joins import small
 from mallmetrics.operators.periods import compare_periods, period_envelope, select_periods
 from mallmetrics.operators.reshape import month_year_table
 from mallmetrics.sources import read_table, write_table
@@ -33,8 +32,8 @@ def wifi_optin_rows(contacts: DataFrame, contact_types: DataFrame, closed_center
     return (contacts
             .where(F.col("promo_id").isin(list(WIFI_PROMOS))
                    & (F.col("contact_date") >= utc_ts(start)) & (F.col("contact_date") < utc_ts(as_of)))
-            .join(small(contact_types.select("contact_type_id")), "contact_type_id", "left_semi")
-            .join(small(closed_centers), "center_id", "left_anti"))
+            .join(contact_types.select("contact_type_id"), "contact_type_id", "left_semi")
+            .join(closed_centers, "center_id", "left_anti"))
 
 
 def daily_optins(rows: DataFrame) -> DataFrame:

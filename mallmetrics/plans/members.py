@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from mallmetrics.functions.calendar import day_spine
 from mallmetrics.functions.columns import ts_in_days, utc_date, utc_ts
-from mallmetrics.operators.joins import small
 from mallmetrics.operators.periods import compare_periods, period_envelope, select_periods
 from mallmetrics.operators.reshape import month_year_table
 from mallmetrics.plans.receipts import valid_receipt
@@ -63,7 +62,7 @@ def new_member_lines(spark: SparkSession, tables: str, days: tuple | None = None
         F.col("transaction_date").isNotNull() & (F.col("transaction_date") >= utc_ts(EARLIEST_VALID_DATE)))
     if days:
         lines = lines.where(ts_in_days("transaction_date", *days[:2]))
-    return (lines.join(small(closed_centers(spark, tables)), "center_id", "left_anti")
+    return (lines.join(closed_centers(spark, tables), "center_id", "left_anti")
             .withColumns({"date": utc_date("transaction_date"), "web_cent": web_cent()}))
 
 

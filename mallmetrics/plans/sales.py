@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from mallmetrics.functions.calendar import report_date
 from mallmetrics.functions.columns import date_from_key, sum_or_zero, trim_strings
-from mallmetrics.operators.joins import small
 from mallmetrics.operators.periods import compare_periods, period_envelope, select_periods
 from mallmetrics.operators.reshape import month_year_table
 from mallmetrics.plans.traffic import AS_OF, TRAFFIC_DAILY_CLEAN_SQL, traffic_daily_clean
@@ -62,7 +61,7 @@ def lease_sales_enriched(spark: SparkSession, tables: str, months: tuple | None
     centers = read_table(spark, tables, "centers").select("center_id", "bldg_group_name")
     tenants = read_table(spark, tables, "tenants").select(
         "tenant_key", "tenant_name", "chain_name", "brand_tier", "category_desc", "subcategory_desc")
-    joined = (fact.join(small(centers), "center_id", "left").join(small(tenants), "tenant_key", "left")
+    joined = (fact.join(centers, "center_id", "left").join(tenants, "tenant_key", "left")
               .select("lease_key", "date_key", "center_id", "bldg_group_name", "tenant_key", "tenant_name",
                       "chain_name", "brand_tier", "is_temp", "is_nonreporting", "last_lsf", "sales_1m",
                       "sales_12m", "category_desc", "subcategory_desc"))
@@ -116,9 +115,9 @@ def ranking_sales_clean(spark: SparkSession, tables: str) -> DataFrame:
     centers = read_table(spark, tables, "centers").select("center_id", "is_closed")
     tenants = read_table(spark, tables, "tenants").select(
         "tenant_key", "tenant_name", "chain_name", "brand_tier", "category_desc", "subcategory_desc")
-    joined = (fact.join(small(centers), "center_id", "left")
+    joined = (fact.join(centers, "center_id", "left")
               .where(~F.coalesce(F.col("is_closed"), F.lit(False)))
-              .join(small(tenants), "tenant_key", "left")
+              .join(tenants, "tenant_key", "left")
               .select("lease_key", (F.col("date_key") / 10000).cast("int").alias("year"), "tenant_name",
                       "chain_name", "brand_tier", "category_desc", "subcategory_desc", "sales_1m", "sales_12m"))
     return categorize(trim_strings(joined)).select(

@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from mallmetrics.functions.calendar import report_date
 from mallmetrics.functions.columns import (col, month_name, sum_or_zero, ts_in_days,
                                            utc_date, utc_ts)
-from mallmetrics.operators.joins import small
 from mallmetrics.operators.periods import (attach_periods, compare_periods, period_envelope, pivot_orders,
                                            select_periods)
 from mallmetrics.operators.reshape import add_total_row, month_year_table, thousands_text
@@ -55,12 +54,12 @@ def clean_traffic_with_flags(spark: SparkSession, tables: str, as_of: dt.date =
     # repeated readings and the daily sum (both are clustered on a superset of
     # these keys), so the full reading table is shuffled exactly once.  A hot
     # center is spread over its days.
-    daily = (readings.join(small(centers.select("center_id")), "center_id", "left_semi")
+    daily = (readings.join(centers.select("center_id"), "center_id", "left_semi")
              .repartition("center_id", "date")
              .dropDuplicates(["center_id", "date", "count_id"])
              .groupBy("center_id", "date")
              .agg(sum_or_zero("reading").cast("long").alias("traffic")))
-    return daily.join(small(centers), "center_id", "inner")
+    return daily.join(centers, "center_id", "inner")
 
 
 def traffic_daily_clean(spark: SparkSession, tables: str, as_of: dt.date = AS_OF) -> DataFrame:
