@@ -48,9 +48,32 @@ def build_session(app_name: str = "mallmetrics", master: str | None = None,
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("WARN")
+    if not shuffle_partitions:
+        size_shuffles_for_cluster(spark)
     return spark
 
 
+# Shuffle sizing when the caller sets no partition count: adaptive execution
+# starts every shuffle with SHUFFLE_TASKS_PER_CORE tasks per core of the
+# cluster and merges neighbours up to ADVISORY_PARTITION_BYTES, so a shuffle
+# of many terabytes is split finely enough to stay out of spill while a small
+# one collapses to a few tasks.
+SHUFFLE_TASKS_PER_CORE = 4
+ADVISORY_PARTITION_BYTES = "128m"
+
+
+def size_shuffles_for_cluster(spark: SparkSession) -> None:
+    """Set the adaptive initial shuffle partition count from the cluster's
+    cores, unless the session already names one."""
+    if spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None):
+        return
+    if spark.sparkContext.getConf().contains("spark.sql.shuffle.partitions"):
+        return
+    initial = max(200, SHUFFLE_TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.initialPartitionNum", str(initial))
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", ADVISORY_PARTITION_BYTES)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
