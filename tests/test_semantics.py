@@ -127,3 +127,62 @@ def test_broadcast_hint_only_below_the_row_bound(spark):
     big, hinted = broadcast_if_small(spark.range(51), max_rows=50)
     assert not hinted
     assert big.count() == 51
+
+
+def test_one_pass_scorecard_equals_per_period_loop(spark):
+    import random
+
+    from mallmetrics.operators.periods import compare_periods
+
+    # made-up overlapping periods and rows (nulls, repeated rows, days outside every period)
+    rnd = random.Random(7)
+    periods = [("Wk", "CY", dt.date(2022, 1, 16), dt.date(2022, 1, 22), "2022"),
+               ("Wk", "LY", dt.date(2021, 1, 17), dt.date(2021, 1, 23), "2021"),
+               ("MTD", "CY", dt.date(2022, 1, 1), dt.date(2022, 1, 24), "2022"),
+               ("MTD", "LY", dt.date(2021, 1, 1), dt.date(2021, 1, 24), "2021"),
+               ("MTD", "LY2", dt.date(2020, 1, 1), dt.date(2020, 1, 24), "2020"),
+               ("YTD", "CY", dt.date(2022, 1, 1), dt.date(2022, 1, 24), "2022")]
+    rows = []
+    for _ in range(400):
+        d = dt.date(rnd.choice([2020, 2021, 2022]), 1, rnd.randint(1, 31))
+        rows.append((d, rnd.choice(["east", "west", None]), rnd.choice([None, 0, 1, 5, 12])))
+    rows += rows[:20]
+    pdf = spark.createDataFrame(periods, "period_type string, date_order string, start_date date, "
+                                         "end_date date, period_year string")
+    df = spark.createDataFrame(rows, "d date, region string, v long")
+    got = compare_periods(df, pdf, "d", [("All", F.lit("all")), ("Region", F.col("region"))],
+                          F.coalesce(F.sum("v"), F.lit(0)))
+    got = {(r.grouping, r.group_value, r.period_type): r for r in got.collect()}
+
+    want = {}
+    for ptype, order, lo, hi, _ in periods:
+        for grouping, key in [("All", lambda r: "all"), ("Region", lambda r: r[1])]:
+            inside = [r for r in rows if lo <= r[0] <= hi]
+            for gv in {key(r) for r in inside}:
+                sel = [r for r in inside if key(r) == gv]
+                want.setdefault((grouping, gv, ptype), {})[order] = (
+                    sum(r[2] or 0 for r in sel), min(r[0] for r in sel), max(r[0] for r in sel))
+    assert set(got) == set(want)
+    for k, orders in want.items():
+        row = got[k]
+        for order in ("CY", "LY", "LY2"):
+            g = getattr(row, f"gross_{order.lower()}")
+            if order in orders:
+                total, first, last = orders[order]
+                assert g == total
+                assert getattr(row, f"dates_{order.lower()}") == f"[{first} - {last}]"
+            else:
+                assert g is None
+
+
+def test_densified_member_series_has_one_row_per_day_and_channel(spark):
+    from mallmetrics.plans.members import CHANNELS, SPINE_END, SPINE_START, new_members_daily_by_channel
+    from tests.conftest import table_dir
+
+    for scale in ["sf0.001", "odd"]:
+        d = new_members_daily_by_channel(spark, table_dir(scale)).where(F.col("web_cent").isin(list(CHANNELS)))
+        days = (SPINE_END - SPINE_START).days + 1
+        in_spine = d.where(F.col("date").between(F.lit(SPINE_START), F.lit(SPINE_END)))
+        assert in_spine.count() == days * len(CHANNELS)
+        assert in_spine.select("date", "web_cent").distinct().count() == days * len(CHANNELS)
+        assert d.where(F.col("new_mem_count") < 0).count() == 0
