@@ -13,12 +13,15 @@ from pyspark.sql import DataFrame
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
     """Write `df` as Parquet at `path`, replacing what an earlier run wrote there.
 
-    With `partition_by`, the data is clustered on the partition columns first
-    so each task writes few files.
+    With `partition_by`, rows are rebalanced on the partition columns first:
+    each task writes few files, and adaptive execution splits a partition
+    value that holds too much data (a busy month of receipts) over several
+    tasks of the advisory size, where a plain repartition would send all of
+    it to one task.
     """
     writer = df
     if partition_by:
-        writer = df.repartition(*partition_by)
+        writer = df.hint("rebalance", *partition_by)
     w = writer.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         w = w.partitionBy(*partition_by)
