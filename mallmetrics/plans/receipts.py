@@ -184,25 +184,31 @@ def receipts_month_year_actuals(spark: SparkSession, tables: str,
                     "business_goal")
 
 
-def receipts_daily_customers_approx(spark: SparkSession, tables: str, rsd: float = 0.01,
-                                    exact_below: int = 200) -> DataFrame:
-    """Approximate distinct customers per submission day.
-
-    Days are sketched with HyperLogLog++ (relative standard error `rsd`), so
-    no (day, customer) pairs are shuffled for the large days.  On small days a
-    single hash collision would already exceed the error budget, so days with
-    at most `exact_below` rows are counted exactly; their rows are bounded by
-    `exact_below` x number of days, and the small-day list (one row per day)
-    is broadcast.
+# HLL sketch size: 2^14 registers, relative standard error about 0.8 %.
+HLL_LG_CONFIG_K = 14
+
+
+def approx_distinct_by(rows: DataFrame, by: str, key: str, lg_config_k: int = HLL_LG_CONFIG_K) -> DataFrame:
+    """(`by`, approx_customers, rows): approximate distinct `key` per `by` value, one pass.
+
+    Each task folds its rows into an HLL sketch per group (DataSketches: a
+    group with few keys is held as an exact list or set, a large one as
+    2^lg_config_k registers); only sketches are shuffled and merged, so a hot
+    key costs nothing and no (group, key) pairs move.
     """
+    return rows.groupBy(by).agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg(key, lg_config_k)).cast("long").alias("approx_customers"),
+        F.count(F.lit(1)).alias("rows"))
+
+
+def receipts_daily_customers_approx(spark: SparkSession, tables: str,
+                                    lg_config_k: int = HLL_LG_CONFIG_K) -> DataFrame:
+    """Approximate distinct customers per submission day over all valid receipts.
+
+    Small days are counted exactly by the sketch's list / set modes, large days
+    within about 0.8 % (one standard error), in a single scan."""
     v = receipts_valid_clean(spark, tables).select(F.col("created_day").alias("date"), "customer_id")
-    sketch = v.groupBy("date").agg(F.approx_count_distinct("customer_id", rsd).cast("long").alias("_hll"),
-                                   F.count(F.lit(1)).alias("rows"))
-    small_days = sketch.where(F.col("rows") <= exact_below).select("date")
-    exact = (v.join(F.broadcast(small_days), "date", "left_semi")
-             .groupBy("date").agg(F.countDistinct("customer_id").alias("_exact")))
-    return (sketch.join(exact, "date", "left")
-            .select("date", F.coalesce("_exact", "_hll").cast("long").alias("approx_customers"), "rows"))
+    return approx_distinct_by(v, "date", "customer_id", lg_config_k)
 
 
 def receipt_amount_quantiles_approx(spark: SparkSession, tables: str, accuracy: int = 10_000) -> DataFrame:

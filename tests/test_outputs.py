@@ -77,3 +77,19 @@ def test_refresh_resumes_after_a_stop(spark):
     assert set(again) == set(first) and set(again.values()) == {"kept"}
     bundle = spark.read.option("header", True).csv(os.path.join(out, "scorecard_bundle"))
     assert bundle.count() > 0 and "lookup" in bundle.columns
+
+
+def test_approx_distinct_large_group_within_five_percent(spark):
+    from mallmetrics.plans.receipts import approx_distinct_by
+
+    # made-up day: 300,000 distinct keys, every tenth key repeated, one hot key holding a third of rows
+    base = spark.range(300_000).select(F.lit(1).alias("day"), F.col("id").alias("k"))
+    repeats = base.where(F.col("k") % 10 == 0)
+    hot = spark.range(150_000).select(F.lit(1).alias("day"), F.lit(7).cast("long").alias("k"))
+    small = spark.createDataFrame([(2, 1), (2, 1), (2, 5), (3, None)], "day int, k long")
+    rows = base.unionByName(repeats).unionByName(hot).unionByName(small)
+    got = {r.day: (r.approx_customers, r.rows) for r in approx_distinct_by(rows, "day", "k").collect()}
+    assert abs(got[1][0] - 300_000) <= 0.05 * 300_000
+    assert got[1][1] == 300_000 + 30_000 + 150_000
+    assert got[2] == (2, 3)
+    assert got[3] == (0, 1)
