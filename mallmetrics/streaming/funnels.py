@@ -2,72 +2,104 @@
 
 Rows arrive in any order and may arrive late (receipts submitted weeks after
 purchase, contacts entered days late); no row is dropped for lateness, so no
-watermark bounds the state.  Each micro-batch folds its rows into per-batch
-partial aggregates at the (day, customer) grain and writes them into a state
-table partitioned by batch id:
-
-* a batch that is replayed after a failure overwrites exactly its own
-  partition (dynamic partition overwrite), so nothing is counted twice;
-* the streaming checkpoint commits the source offsets only after the batch
-  is written, so nothing is lost on restart;
-* the current series is a plain aggregate over the state table: counts and
-  dollars are summed, distinct customers are counted over the (day,
-  customer) pairs.
-
-Repeated contacts are removed by a streaming de-duplication on contact_id
-(its state lives in the state store and is checkpointed with the offsets).
+watermark is set.  Every metric is a streaming aggregation by day in complete
+mode:
+
+* Spark's state store keeps one running row per day (bounded by the
+  calendar) and, for distinct customers, the (day, customer) pairs seen so
+  far (RocksDB on local disk, checkpointed with the offsets);
+* each micro-batch emits the whole daily table (one row per day: a few
+  thousand rows for years of data) and the sink replaces one small folder
+  with it, so storage stays one row per day however many batches run;
+* a batch replayed after a failure re-emits the same table, so nothing is
+  counted twice; offsets are committed only after the write, so nothing is
+  lost on restart.
+
+Row counts and distinct customers are two queries over the same source (a
+query holds one aggregation); the current series joins their daily tables by
+day.  Repeated contacts count once (streaming de-duplication on contact_id).
 """
 
 from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from mallmetrics.functions.columns import sum_or_zero, utc_date
+from mallmetrics.functions.columns import utc_date
 from mallmetrics.plans.contacts import wifi_optin_rows
 from mallmetrics.plans.receipts import valid_receipt
 from mallmetrics.session import shared_dir
 from mallmetrics.sources import read_table
 from mallmetrics.sources.tables import stream_table
 
-STATE_TABLE = "partials"
+RECEIPT_COUNTS, RECEIPT_CUSTOMERS = "receipt_counts", "receipt_customers"
+WIFI_LOGS, WIFI_CUSTOMERS = "wifi_logs", "wifi_customers"
 
 
-def _batch_writer(state_dir: str, keys: list[str], aggs: list):
-    path = os.path.join(state_dir, STATE_TABLE)
-
+def daily_sink(path: str):
+    """foreachBatch writer: replace the daily table at `path` with the batch's
+    complete result (one row per day, so a single small task writes it)."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        partial = batch.groupBy(*keys).agg(*aggs).withColumn("batch_id", F.lit(batch_id))
-        (partial.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(path))
+        batch.coalesce(1).write.mode("overwrite").parquet(path)
     return write
 
 
+def _start(daily: DataFrame, state_dir: str, checkpoint: str, name: str, trigger_once: bool) -> StreamingQuery:
+    w = (daily.writeStream.outputMode("complete").queryName(f"{name}-{os.path.basename(state_dir)}")
+         .foreachBatch(daily_sink(os.path.join(state_dir, name)))
+         .option("checkpointLocation", os.path.join(checkpoint, name)))
+    if trigger_once:
+        w = w.trigger(availableNow=True)
+    return w.start()
+
+
+def read_daily(spark: SparkSession, state_dir: str, name: str, schema: str) -> DataFrame:
+    """A daily table written by `daily_sink` (empty before the first batch)."""
+    try:
+        return spark.read.schema(schema).parquet(os.path.join(state_dir, name))
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+    return spark.createDataFrame([], schema)
+
+
+def _distinct_customers_by_day(rows: DataFrame, alias: str) -> DataFrame:
+    return (rows.where(F.col("customer_id").isNotNull()).dropDuplicates(["date", "customer_id"])
+            .groupBy("date").agg(F.count(F.lit(1)).alias(alias)))
+
+
 def start_receipts_funnel(spark: SparkSession, tables: str, state_dir: str, checkpoint: str,
-                          trigger_once: bool = False) -> StreamingQuery:
-    """Start the stream that folds arriving receipts into funnel partials."""
+                          trigger_once: bool = False) -> list[StreamingQuery]:
+    """Start the two streams (counts and dollars; distinct customers) of the receipts funnel."""
     r = stream_table(spark, tables, "receipts", max_files_per_trigger=1).where(valid_receipt())
     r = r.select(utc_date("created_on").alias("date"), utc_date("purchase_date").alias("purchase_day"),
                  "customer_id", "receipt_amount")
     r = r.where(F.trunc("purchase_day", "month") == F.trunc("date", "month"))
-    writer = _batch_writer(state_dir, ["date", "customer_id"],
-                           [F.count(F.lit(1)).alias("n"), F.sum("receipt_amount").alias("dollars")])
-    w = r.writeStream.foreachBatch(writer).option("checkpointLocation", checkpoint)
-    if trigger_once:
-        w = w.trigger(availableNow=True)
-    return w.start()
+    counts = r.groupBy("date").agg(F.count(F.lit(1)).alias("total_logged"),
+                                   F.sum("receipt_amount").alias("total_dollars"))
+    return [_start(counts, state_dir, checkpoint, RECEIPT_COUNTS, trigger_once),
+            _start(_distinct_customers_by_day(r, "uniq_cust"), state_dir, checkpoint, RECEIPT_CUSTOMERS,
+                   trigger_once)]
 
 
 def receipts_funnel_state(spark: SparkSession, state_dir: str) -> DataFrame:
-    """The current daily funnel from the partial-aggregate state."""
-    p = spark.read.parquet(os.path.join(state_dir, STATE_TABLE))
-    return (p.groupBy("date")
-            .agg(F.sum("n").cast("long").alias("total_logged"),
-                 F.countDistinct("customer_id").alias("uniq_cust"),
-                 sum_or_zero("dollars").cast("decimal(29,4)").alias("total_dollars")))
+    """The current daily funnel from the two daily tables."""
+    counts = read_daily(spark, state_dir, RECEIPT_COUNTS,
+                        "date date, total_logged bigint, total_dollars decimal(29,4)")
+    customers = read_daily(spark, state_dir, RECEIPT_CUSTOMERS, "date date, uniq_cust bigint")
+    return (counts.join(customers, "date", "full_outer")
+            .select("date", F.coalesce("total_logged", F.lit(0)).cast("long").alias("total_logged"),
+                    F.coalesce("uniq_cust", F.lit(0)).cast("long").alias("uniq_cust"),
+                    F.coalesce("total_dollars", F.lit(0)).cast("decimal(29,4)").alias("total_dollars")))
+
+
+def _await(queries: list[StreamingQuery]) -> None:
+    for q in queries:
+        q.awaitTermination()
 
 
 def receipts_stream_daily_funnel(spark: SparkSession, tables: str, state_dir: str | None = None,
@@ -80,31 +112,30 @@ def receipts_stream_daily_funnel(spark: SparkSession, tables: str, state_dir: st
     """
     state_dir = state_dir or shared_dir(spark, "receipts-funnel-state")
     checkpoint = checkpoint or shared_dir(spark, "receipts-funnel-checkpoint")
-    q = start_receipts_funnel(spark, tables, state_dir, checkpoint, trigger_once=True)
-    q.awaitTermination()
+    _await(start_receipts_funnel(spark, tables, state_dir, checkpoint, trigger_once=True))
     return receipts_funnel_state(spark, state_dir)
 
 
 def start_wifi_optins(spark: SparkSession, tables: str, state_dir: str, checkpoint: str,
-                      trigger_once: bool = False) -> StreamingQuery:
-    """Start the stream that folds arriving contacts into wifi opt-in partials."""
+                      trigger_once: bool = False) -> list[StreamingQuery]:
+    """Start the two streams (opt-ins; distinct customers) of the daily wifi series."""
     contacts = stream_table(spark, tables, "contacts", max_files_per_trigger=1)
     closed = read_table(spark, tables, "centers").where(F.col("is_closed")).select("center_id")
     rows = (wifi_optin_rows(contacts, read_table(spark, tables, "contact_types"), closed)
-            .dropDuplicates(["contact_id"])
-            .select(utc_date("contact_date").alias("date"), "customer_id"))
-    writer = _batch_writer(state_dir, ["date", "customer_id"], [F.count(F.lit(1)).alias("n")])
-    w = rows.writeStream.foreachBatch(writer).option("checkpointLocation", checkpoint)
-    if trigger_once:
-        w = w.trigger(availableNow=True)
-    return w.start()
+            .select("contact_id", utc_date("contact_date").alias("date"), "customer_id"))
+    logs = rows.dropDuplicates(["contact_id"]).groupBy("date").agg(F.count(F.lit(1)).alias("uniq_log"))
+    return [_start(logs, state_dir, checkpoint, WIFI_LOGS, trigger_once),
+            _start(_distinct_customers_by_day(rows, "distc_cust"), state_dir, checkpoint, WIFI_CUSTOMERS,
+                   trigger_once)]
 
 
 def wifi_optins_state(spark: SparkSession, state_dir: str) -> DataFrame:
-    """Current daily opt-ins and distinct non-null customers from the state."""
-    p = spark.read.parquet(os.path.join(state_dir, STATE_TABLE))
-    return p.groupBy("date").agg(F.sum("n").cast("long").alias("uniq_log"),
-                                 F.countDistinct("customer_id").alias("distc_cust"))
+    """Current daily opt-ins and distinct non-null customers from the two daily tables."""
+    logs = read_daily(spark, state_dir, WIFI_LOGS, "date date, uniq_log bigint")
+    customers = read_daily(spark, state_dir, WIFI_CUSTOMERS, "date date, distc_cust bigint")
+    return (logs.join(customers, "date", "full_outer")
+            .select("date", F.coalesce("uniq_log", F.lit(0)).cast("long").alias("uniq_log"),
+                    F.coalesce("distc_cust", F.lit(0)).cast("long").alias("distc_cust")))
 
 
 def contacts_stream_wifi_optins(spark: SparkSession, tables: str, state_dir: str | None = None,
@@ -112,8 +143,7 @@ def contacts_stream_wifi_optins(spark: SparkSession, tables: str, state_dir: str
     """Consume the contacts stream to its current end and return daily wifi opt-ins."""
     state_dir = state_dir or shared_dir(spark, "wifi-optins-state")
     checkpoint = checkpoint or shared_dir(spark, "wifi-optins-checkpoint")
-    q = start_wifi_optins(spark, tables, state_dir, checkpoint, trigger_once=True)
-    q.awaitTermination()
+    _await(start_wifi_optins(spark, tables, state_dir, checkpoint, trigger_once=True))
     return wifi_optins_state(spark, state_dir)
 
 

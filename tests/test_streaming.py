@@ -7,7 +7,6 @@ import os
 import tempfile
 
 import pyarrow.parquet as pq
-from pyspark.sql import functions as F
 
 from mallmetrics.plans.contacts import wifi_daily_optins
 from mallmetrics.plans.receipts import receipts_daily_funnel
@@ -45,15 +44,26 @@ def test_receipts_stream_restart_resumes(spark):
     assert_same(got, receipts_daily_funnel(spark, src).toPandas())
 
 
-def test_replayed_batch_overwrites_its_own_partial(spark):
+def test_replayed_batch_rewrites_the_same_table(spark):
+    import datetime as dt
+
+    state = tempfile.mkdtemp(prefix="state-")
+    day1, day2 = dt.date(2021, 1, 1), dt.date(2021, 1, 2)
+    write_logs = funnels.daily_sink(os.path.join(state, funnels.WIFI_LOGS))
+    write_customers = funnels.daily_sink(os.path.join(state, funnels.WIFI_CUSTOMERS))
+    logs = spark.createDataFrame([(day1, 3), (day2, 1)], "date date, uniq_log long")
+    write_logs(logs, 0)
+    write_logs(logs, 0)   # the same batch again, as after a failure before its commit
+    write_customers(spark.createDataFrame([(day1, 1)], "date date, distc_cust long"), 0)
+    # a later batch carries the whole table again, with new values
+    write_logs(spark.createDataFrame([(day1, 5), (day2, 1)], "date date, uniq_log long"), 1)
+    got = sorted((r.date, r.uniq_log, r.distc_cust) for r in funnels.wifi_optins_state(spark, state).collect())
+    assert got == [(day1, 5, 1), (day2, 1, 0)]
+
+
+def test_state_before_any_batch_is_empty(spark):
     state = tempfile.mkdtemp(prefix="state-")
-    batch = spark.createDataFrame([("2021-01-01", 1), ("2021-01-01", 1), ("2021-01-01", None)],
-                                  "date string, customer_id long")
-    write = funnels._batch_writer(state, ["date", "customer_id"], [F.count(F.lit(1)).alias("n")])
-    write(batch, 0)
-    write(batch, 0)   # the same batch again, as after a failure before commit
-    got = funnels.wifi_optins_state(spark, state).collect()
-    assert [(r.uniq_log, r.distc_cust) for r in got] == [(3, 1)]
+    assert funnels.receipts_funnel_state(spark, state).count() == 0
 
 
 def test_wifi_stream_equals_batch_days_with_rows(spark):
