@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from mallmetrics.operators.forecast import (KEY, Scenario, block_slices, design, forecast, spec_frame,
                                             training_rows)
 from mallmetrics.plans import series as S
-from mallmetrics.session import checkpoint_root
+from mallmetrics.session import checkpointed
 
 CUTOFF = dt.date(2022, 1, 1)       # full-history models train before this date
 PRE_SHOCK = dt.date(2020, 1, 1)    # pre-shock models train before this date
@@ -64,15 +64,10 @@ def _specs(series_id: str, scenarios: list[Scenario]) -> list[tuple[str, Scenari
     return [(series_id, s) for s in scenarios]
 
 
-def _stable(df: DataFrame) -> DataFrame:
-    """Cut the lineage of a small aggregated series (read several times by the
-    fit and the scoring) by checkpointing it to the shared checkpoint folder."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def run_forecast(series: DataFrame, specs: list[tuple[str, Scenario]]) -> DataFrame:
-    return forecast(_stable(series), specs)
+    """Fit and score `specs`; the small aggregated series, read several times by
+    the fit and the scoring, is computed once and checkpointed."""
+    return forecast(checkpointed(series), specs)
 
 
 def traffic_forecast_scenarios(spark: SparkSession, tables: str) -> DataFrame:
@@ -178,7 +173,7 @@ def forecast_holdout_overlay(spark: SparkSession, tables: str) -> DataFrame:
     forecast by date, marked 'train' before the scenario's cut-off, else 'holdout'."""
     series = S.traffic_series(spark, tables).unionByName(S.web_series(spark, tables))
     specs = _specs("traffic", TRAFFIC_SCENARIOS) + _specs("web", WEB_SCENARIOS)
-    series = _stable(series)
+    series = checkpointed(series)
     f = forecast(series, specs).select(*KEY, "label", "ds", "yhat", "yhat_lower", "yhat_upper")
     models = spec_frame(spark, specs).select(*KEY, "label", "train_end")
     actual = series.join(F.broadcast(models.select(*KEY)), "series_id").select(

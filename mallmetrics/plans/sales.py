@@ -17,6 +17,7 @@ from mallmetrics.functions.columns import date_from_key, sum_or_zero, trim_strin
 from mallmetrics.operators.periods import compare_periods, period_envelope, select_periods
 from mallmetrics.operators.reshape import month_year_table
 from mallmetrics.plans.traffic import AS_OF, TRAFFIC_DAILY_CLEAN_SQL, traffic_daily_clean
+from mallmetrics.session import checkpointed
 from mallmetrics.sources import read_table, write_csv, write_table
 
 FIRST_DATE_KEY = 20151231
@@ -129,8 +130,9 @@ def top_with_history(clean: DataFrame, name: str, by: str | None, top_n: int,
     """Top `top_n` names of the first year in `years` by 12-month sales, with
     each year's aggregate side by side.
 
-    One aggregation per (year, name[, by]) is reused three times: for the
-    portfolio totals (scalar subqueries over it), for the ranking
+    One aggregation per (year, name[, by]) is computed once (checkpointed: it
+    is small, one row per name and year) and reused three times: for the
+    portfolio totals (one scalar subquery over it), for the ranking
     (`orderBy().limit()` keeps only `top_n` rows per task before the final
     merge) and for the history (the ranked list, at most `top_n` rows, is
     broadcast to the aggregate).  Names match null-safely; a name ranked twice
@@ -138,16 +140,16 @@ def top_with_history(clean: DataFrame, name: str, by: str | None, top_n: int,
     """
     current = years[0]
     keys = ["year", name] + ([by] if by else [])
-    agg = (clean.groupBy(*keys)
-           .agg(sum_or_zero("sales_1m").cast(MONEY_SUM).alias("gross_1m"),
-                sum_or_zero("sales_12m").cast(MONEY_SUM).alias("gross_12m"),
-                F.countDistinct("lease_key").alias("uniq_leases")))
-    total_1m = agg.agg(F.sum("gross_1m").cast("double")).scalar()
-    total_12m = agg.agg(F.sum("gross_12m").cast("double")).scalar()
+    agg = checkpointed(clean.groupBy(*keys)
+                       .agg(sum_or_zero("sales_1m").cast(MONEY_SUM).alias("gross_1m"),
+                            sum_or_zero("sales_12m").cast(MONEY_SUM).alias("gross_12m"),
+                            F.countDistinct("lease_key").alias("uniq_leases")))
+    totals = agg.agg(F.struct(F.sum("gross_1m").cast("double").alias("t1"),
+                              F.sum("gross_12m").cast("double").alias("t12"))).scalar()
     agg = agg.select(
         *keys, "gross_1m", "gross_12m", "uniq_leases",
-        (F.col("gross_1m").cast("double") / F.nullif(total_1m, F.lit(0.0))).alias("perc_1m"),
-        (F.col("gross_12m").cast("double") / F.nullif(total_12m, F.lit(0.0))).alias("perc_12m"))
+        (F.col("gross_1m").cast("double") / F.nullif(totals["t1"], F.lit(0.0))).alias("perc_1m"),
+        (F.col("gross_12m").cast("double") / F.nullif(totals["t12"], F.lit(0.0))).alias("perc_12m"))
     candidates = agg.where(F.col("year") == current)
     if rank_filter is not None:
         candidates = candidates.where(rank_filter)

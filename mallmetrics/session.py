@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job of the library is written for: UTC wall clock for
 # date extraction, ANSI arithmetic, adaptive execution with skew splitting.
@@ -91,6 +91,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     return local
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """`df` computed once and saved under the shared checkpoint folder.
+
+    For small intermediate results that a plan reads several times: later
+    reads come from the saved copy (no rescans of the source), and the saved
+    copy survives the loss of the executors that computed it."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def shared_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the shared checkpoint root for one run."""
     return os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
