@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mallmetrics.functions.calendar import month_spine
-from mallmetrics.functions.columns import month_name, sum_null_poisoned
+from mallmetrics.functions.columns import month_name
 
 
 def month_year_table(daily: DataFrame, date_col: str, value_col: str, years: list[int],

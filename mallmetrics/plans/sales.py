@@ -12,7 +12,6 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from mallmetrics.functions.calendar import report_date
 from mallmetrics.functions.columns import date_from_key, sum_or_zero, trim_strings
 from mallmetrics.operators.periods import compare_periods, period_envelope, select_periods
 from mallmetrics.operators.reshape import month_year_table

@@ -17,8 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mallmetrics.functions.calendar import report_date
-from mallmetrics.functions.columns import (col, month_name, sum_or_zero, ts_in_days,
-                                           utc_date, utc_ts)
+from mallmetrics.functions.columns import sum_or_zero, ts_in_days, utc_date, utc_ts
 from mallmetrics.operators.periods import (attach_periods, compare_periods, period_envelope, pivot_orders,
                                            select_periods)
 from mallmetrics.operators.reshape import add_total_row, month_year_table, thousands_text
