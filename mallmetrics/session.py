@@ -59,6 +59,7 @@ def build_session(app_name: str = "mallmetrics", master: str | None = None,
 # of many terabytes is split finely enough to stay out of spill while a small
 # one collapses to a few tasks.
 SHUFFLE_TASKS_PER_CORE = 4
+SPARK_DEFAULT_SHUFFLE_PARTITIONS = "200"
 ADVISORY_PARTITION_BYTES = "128m"
 
 
@@ -67,7 +68,8 @@ def size_shuffles_for_cluster(spark: SparkSession) -> None:
     cores, unless the session already names one."""
     if spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None):
         return
-    if spark.sparkContext.getConf().contains("spark.sql.shuffle.partitions"):
+    if (spark.sparkContext.getConf().contains("spark.sql.shuffle.partitions")
+            or spark.conf.get("spark.sql.shuffle.partitions") != SPARK_DEFAULT_SHUFFLE_PARTITIONS):
         return
     initial = max(200, SHUFFLE_TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
     spark.conf.set("spark.sql.adaptive.coalescePartitions.initialPartitionNum", str(initial))
