@@ -80,13 +80,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
     Read from the session (`spark.checkpoint.dir` or the context's checkpoint
-    directory).  Only when nothing is configured, as in local runs and tests,
-    a fresh folder is created and registered.
+    directory).  Only a local-mode session (tests, a laptop) without one gets
+    a fresh folder of its own; on a cluster a machine-local folder would not
+    be readable by other executors, so the setting is required there.
     """
     sc = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
+    if not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder on shared storage (HDFS, object store): "
+                         "checkpointed stages, streaming state and refresh outputs are written there")
     local = tempfile.mkdtemp(prefix="mallmetrics-ckpt-")
     sc.setCheckpointDir(local)
     spark.conf.set("spark.checkpoint.dir", local)
