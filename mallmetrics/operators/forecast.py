@@ -27,7 +27,9 @@ Execution on Spark:
    `applyInPandas`; a group is one aggregated daily series, bounded by the
    calendar span, not by fact volume;
 4. coefficients (one small row per key) are broadcast and the forecast, its
-   interval and components are evaluated in the JVM with array functions.
+   interval and components are evaluated in the JVM with array functions; the
+   80 % interval combines the residual noise with the variance of future trend
+   changes (closed form, see `trend_variance`).
 
 The scenario table and the coefficient table have exactly one row per
 configured (series, scenario) pair, a bound known before the job runs, so
@@ -416,6 +418,27 @@ def _dot(x: Column, beta: Column, lo: int, hi: int) -> Column:
                        F.lit(0.0), lambda acc, v: acc + v)
 
 
+def trend_variance() -> Column:
+    """Variance of the future trend (scaled units) from changepoints yet to come.
+
+    Beyond the training span (scaled time t > 1) new changepoints arrive as a
+    Poisson process at the historical rate (N_CHANGEPOINTS per unit of scaled
+    time), each changing the slope by a Laplace amount with scale lambda, the
+    mean absolute fitted change (Taylor & Letham 2018, section 3.1.4).  A
+    change at s moves the trend at t by delta * (t - s), so the compound
+    Poisson variance at horizon h = t - 1 is (2/3) * N_CHANGEPOINTS *
+    lambda^2 * h^3, in closed form instead of by simulation.  Applies to
+    linear growth; flat growth has no changepoints, and logistic growth keeps
+    the noise-only interval.
+    """
+    lo, _ = block_slices()["trend"]
+    lam = F.aggregate(F.slice(F.col("beta"), lo + 3, N_CHANGEPOINTS), F.lit(0.0),
+                      lambda acc, v: acc + F.abs(v)) / N_CHANGEPOINTS
+    h = F.greatest(F.col("t") - F.lit(1.0), F.lit(0.0))
+    var = F.lit(2.0 / 3.0 * N_CHANGEPOINTS) * lam * lam * h * h * h
+    return F.when(F.col("growth") == "linear", var).otherwise(F.lit(0.0))
+
+
 def predict(dates: DataFrame, coef: DataFrame, specs: DataFrame, partitions: int | None = None) -> DataFrame:
     """Forecast, 80 % interval and additive components for every date."""
     rows = (dates.join(F.broadcast(coef), KEY, "inner")
@@ -442,9 +465,10 @@ def predict(dates: DataFrame, coef: DataFrame, specs: DataFrame, partitions: int
         "weekly": _dot(x, beta, *sl["weekly"]) * scale,
         "holidays": (_dot(x, beta, *sl["holidays"]) + _dot(x, beta, *sl["shock"])) * scale,
     }
-    out = rows.select(*KEY, "label", "ds", "is_future", "sigma", "y_scale", *[c.alias(n) for n, c in comps.items()])
+    out = rows.select(*KEY, "label", "ds", "is_future", "sigma", "y_scale", trend_variance().alias("trend_var"),
+                      *[c.alias(n) for n, c in comps.items()])
     yhat = F.col("trend") + F.col("yearly") + F.col("weekly") + F.col("holidays")
-    half = F.lit(INTERVAL_Z) * F.col("sigma") * F.col("y_scale")
+    half = F.lit(INTERVAL_Z) * F.sqrt(F.col("sigma") ** 2 + F.col("trend_var")) * F.col("y_scale")
     return out.select(*KEY, "label", "ds", "is_future", yhat.alias("yhat"), (yhat - half).alias("yhat_lower"),
                       (yhat + half).alias("yhat_upper"), "trend", "holidays", "weekly", "yearly")
 

@@ -133,3 +133,37 @@ def test_exploratory_traffic_forecast_has_no_calendar_terms_and_one_year_ahead(s
     assert len(fut) == 365
     assert fut.ds.min() == hist.ds.max() + dt.timedelta(days=1)
     assert fut.ds.max() == hist.ds.max() + dt.timedelta(days=365)
+
+
+def test_trend_variance_closed_form_matches_simulation():
+    # brute force: simulate future changepoints (Poisson count, uniform times, Laplace slope changes)
+    rng = np.random.default_rng(3)
+    rate, lam, h = FO.N_CHANGEPOINTS, 0.02, 0.4
+    n = rng.poisson(rate * h, size=200_000)
+    shift = np.zeros(n.size)
+    for k in np.unique(n):
+        idx = np.where(n == k)[0]
+        if k == 0:
+            continue
+        s = rng.uniform(0.0, h, size=(idx.size, k))
+        d = rng.laplace(0.0, lam, size=(idx.size, k))
+        shift[idx] = (d * (h - s)).sum(axis=1)
+    closed = 2.0 / 3.0 * rate * lam ** 2 * h ** 3
+    assert abs(shift.var() - closed) <= 0.03 * closed
+
+
+def test_future_interval_widens_for_linear_growth_only(spark):
+    def truth(i, d):
+        return 200 + (0.3 * i if i < 400 else 120 - 0.2 * (i - 400)) + 10 * math.sin(2 * math.pi * i / 7)
+
+    s = _series(spark, "bend", dt.date(2018, 1, 1), 800, truth)
+    specs = [("bend", FO.Scenario("L", "L", "linear", None, None, 200, shock=False, holidays=False)),
+             ("bend", FO.Scenario("F", "F", "flat", None, None, 200, shock=False, holidays=False))]
+    f = FO.forecast(s, specs).toPandas().sort_values("ds")
+    f["width"] = f.yhat_upper - f.yhat_lower
+    lin, flat = f[f.model == "L"], f[f.model == "F"]
+    hist_w = lin[~lin.is_future].width
+    assert np.allclose(hist_w, hist_w.iloc[0])
+    fut_w = lin[lin.is_future].width.to_numpy()
+    assert np.all(np.diff(fut_w) >= -1e-9) and fut_w[-1] > hist_w.iloc[0] * 1.01
+    assert np.allclose(flat.width, flat.width.iloc[0])
