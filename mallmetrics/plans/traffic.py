@@ -49,13 +49,13 @@ def clean_traffic_with_flags(spark: SparkSession, tables: str, as_of: dt.date =
                 .select("count_id", "center_id", utc_date("count_date").alias("date"),
                         F.when(people, F.expr(f"traffic_count div {PEOPLE_PER_VEHICLE}"))
                         .otherwise(F.col("traffic_count")).cast("long").alias("reading")))
-    # One hash exchange on (center_id, date) serves both the de-duplication of
-    # repeated readings and the daily sum (both are clustered on a superset of
-    # these keys), so the full reading table is shuffled exactly once.  A hot
-    # center is spread over its days.
+    # The full reading table is shuffled once, for the de-duplication, on a key
+    # that includes the reading id, so rows spread evenly even when one center
+    # or one center-day holds a large share of all readings.  The daily sum is
+    # then partially aggregated in the same tasks, so its own shuffle carries
+    # at most one row per (task, center, day).
     daily = (readings.join(centers.select("center_id"), "center_id", "left_semi")
-             .repartition("center_id", "date")
-             .dropDuplicates(["center_id", "date", "count_id"])
+             .dropDuplicates(["count_id", "center_id", "date"])
              .groupBy("center_id", "date")
              .agg(sum_or_zero("reading").cast("long").alias("traffic")))
     return daily.join(centers, "center_id", "inner")
