@@ -40,6 +40,7 @@ from __future__ import annotations
 
 import dataclasses
 import datetime as dt
+import functools
 import math
 
 import numpy as np
@@ -162,11 +163,13 @@ def prior_precision(cps: float) -> np.ndarray:
     return prec
 
 
-def design(rows: DataFrame) -> DataFrame:
-    """Add `t` (time scaled to the training span) and the masked feature array `x`.
+@functools.cache
+def _design_columns() -> tuple[Column, Column]:
+    """(t, x) expressions of `design`.
 
-    `rows` carries ds, t0, t1 and the spec columns growth, freq, shock, holidays.
-    """
+    They depend only on fixed column names, so they are built once per
+    process: each of the several hundred Column constructions is a call into
+    the JVM, which otherwise dominates the driver-side cost of a forecast."""
     ds = F.col("ds")
     span = F.greatest(F.datediff("t1", "t0"), F.lit(1)).cast("double")
     t = F.datediff(ds, F.col("t0")).cast("double") / span
@@ -181,7 +184,16 @@ def design(rows: DataFrame) -> DataFrame:
     feats += [F.when(F.col("freq") == "D", c).otherwise(0.0) for c in blocks["weekly"]]
     feats += [F.when(F.col("holidays"), c).otherwise(0.0) for c in blocks["holidays"]]
     feats += [F.when(F.col("shock"), c).otherwise(0.0) for c in blocks["shock"]]
-    return rows.withColumns({"t": t, "x": F.array(*[f.cast("double") for f in feats])})
+    return t, F.array(*[f.cast("double") for f in feats])
+
+
+def design(rows: DataFrame) -> DataFrame:
+    """Add `t` (time scaled to the training span) and the masked feature array `x`.
+
+    `rows` carries ds, t0, t1 and the spec columns growth, freq, shock, holidays.
+    """
+    t, x = _design_columns()
+    return rows.withColumns({"t": t, "x": x})
 
 
 # ---------------------------------------------------------- training set ---
@@ -439,14 +451,10 @@ def trend_variance() -> Column:
     return F.when(F.col("growth") == "linear", var).otherwise(F.lit(0.0))
 
 
-def predict(dates: DataFrame, coef: DataFrame, specs: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Forecast, 80 % interval and additive components for every date."""
-    rows = (dates.join(F.broadcast(coef), KEY, "inner")
-            .join(F.broadcast(specs.select(*KEY, "label", "growth", "freq", "shock", "holidays", "cap", "floor")),
-                  KEY, "inner"))
-    if partitions:
-        rows = rows.repartition(partitions)
-    rows = design(rows)
+@functools.cache
+def _component_columns() -> tuple[Column, ...]:
+    """Scoring expressions of `predict` (trend variance, then trend, yearly,
+    weekly and holiday components), built once per process like the design."""
     sl = block_slices()
     x, beta = F.col("x"), F.col("beta")
     floor = F.coalesce(F.col("floor"), F.lit(0.0))
@@ -459,14 +467,22 @@ def predict(dates: DataFrame, coef: DataFrame, specs: DataFrame, partitions: int
     logistic_trend_col = cap_s / (1.0 + F.exp(-rate * (F.col("t") - offset)))
     trend = F.when(F.col("growth") == "logistic", logistic_trend_col).otherwise(_dot(x, beta, *sl["trend"]))
     scale = F.col("y_scale")
-    comps = {
-        "trend": trend * scale + floor,
-        "yearly": _dot(x, beta, *sl["yearly"]) * scale,
-        "weekly": _dot(x, beta, *sl["weekly"]) * scale,
-        "holidays": (_dot(x, beta, *sl["holidays"]) + _dot(x, beta, *sl["shock"])) * scale,
-    }
-    out = rows.select(*KEY, "label", "ds", "is_future", "sigma", "y_scale", trend_variance().alias("trend_var"),
-                      *[c.alias(n) for n, c in comps.items()])
+    return (trend_variance().alias("trend_var"),
+            (trend * scale + floor).alias("trend"),
+            (_dot(x, beta, *sl["yearly"]) * scale).alias("yearly"),
+            (_dot(x, beta, *sl["weekly"]) * scale).alias("weekly"),
+            ((_dot(x, beta, *sl["holidays"]) + _dot(x, beta, *sl["shock"])) * scale).alias("holidays"))
+
+
+def predict(dates: DataFrame, coef: DataFrame, specs: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Forecast, 80 % interval and additive components for every date."""
+    rows = (dates.join(F.broadcast(coef), KEY, "inner")
+            .join(F.broadcast(specs.select(*KEY, "label", "growth", "freq", "shock", "holidays", "cap", "floor")),
+                  KEY, "inner"))
+    if partitions:
+        rows = rows.repartition(partitions)
+    rows = design(rows)
+    out = rows.select(*KEY, "label", "ds", "is_future", "sigma", "y_scale", *_component_columns())
     yhat = F.col("trend") + F.col("yearly") + F.col("weekly") + F.col("holidays")
     half = F.lit(INTERVAL_Z) * F.sqrt(F.col("sigma") ** 2 + F.col("trend_var")) * F.col("y_scale")
     return out.select(*KEY, "label", "ds", "is_future", yhat.alias("yhat"), (yhat - half).alias("yhat_lower"),
