@@ -167,3 +167,81 @@ def test_future_interval_widens_for_linear_growth_only(spark):
     fut_w = lin[lin.is_future].width.to_numpy()
     assert np.all(np.diff(fut_w) >= -1e-9) and fut_w[-1] > hist_w.iloc[0] * 1.01
     assert np.allclose(flat.width, flat.width.iloc[0])
+
+
+def _month_after(d, n=1):
+    y, m = divmod(d.month - 1 + n, 12)
+    return dt.date(d.year + y, m + 1, 1)
+
+
+def test_kpi_scenarios_have_their_models_horizons_and_components(spark):
+    from mallmetrics.plans import forecasts as FC
+    from tests.conftest import table_dir
+
+    cases = [(FC.traffic_forecast_scenarios, FC.TRAFFIC_SCENARIOS),
+             (FC.revenue_forecast_scenarios, FC.REVENUE_SCENARIOS),
+             (FC.web_sessions_forecast_scenarios, FC.WEB_SCENARIOS),
+             (FC.new_member_forecast_scenarios, FC.MEMBER_CENTER_SCENARIOS + FC.MEMBER_WEB_SCENARIOS)]
+    for job, scenarios in cases:
+        f = job(spark, table_dir("sf0.001")).toPandas()
+        assert set(zip(f.model, f.label)) == {(s.model, s.label) for s in scenarios}
+        assert np.allclose(f.trend + f.holidays + f.weekly + f.yearly, f.yhat)
+        assert (f.yhat_lower <= f.yhat).all() and (f.yhat <= f.yhat_upper).all()
+        for (sid, model), g in f.groupby(["series_id", "model"]):
+            s = next(x for x in scenarios if x.model == model)
+            hist, fut = g[~g.is_future], g[g.is_future].sort_values("ds")
+            assert len(fut) == s.horizon
+            last = hist.ds.max()
+            assert last < s.train_end and (s.train_start is None or hist.ds.min() >= s.train_start)
+            first = _month_after(last) if s.freq == "MS" else last + dt.timedelta(days=1)
+            assert fut.ds.iloc[0] == first
+
+
+def test_goal_table_equals_brute_force_monthly_sums(spark):
+    import pandas as pd
+
+    from mallmetrics.plans.goals import goal_table
+    from mallmetrics.plans.traffic import traffic_month_year_actuals
+    from tests.conftest import table_dir
+
+    # made-up daily forecasts for two labels: negatives, one null day in March, days outside 2022
+    rows = []
+    for i, d in enumerate(pd.date_range("2021-12-20", "2022-12-31").date):
+        rows.append(("A", d, float((i % 11) - 3)))
+        rows.append(("B", d, None if d == dt.date(2022, 3, 5) else float(i % 5)))
+    fc = spark.createDataFrame(rows, "label string, ds date, yhat double")
+    actuals = traffic_month_year_actuals(spark, table_dir("sf0.001"))
+    cols = {"A": "fc_a", "B": "fc_b"}
+    for clamp in (False, True):
+        got = goal_table(actuals, fc, cols, clamp_negative=clamp).toPandas().set_index("month_num")
+        ref = actuals.toPandas().set_index("month_num")
+        assert list(got.columns) == [c for c in ref.columns if c != "business_goal"] + ["fc_a", "fc_b",
+                                                                                        "business_goal"]
+        for m in range(1, 13):
+            for label, col in cols.items():
+                vals = [v for lab, d, v in rows if lab == label and d.year == 2022 and d.month == m]
+                if clamp:
+                    vals = [None if v is None else max(v, 0.0) for v in vals]
+                want = None if any(v is None for v in vals) else sum(vals)
+                g = got.loc[m, col]
+                assert (want is None and pd.isna(g)) or abs(g - want) < 1e-9
+            assert got.loc[m, "y2021"] == ref.loc[m, "y2021"] or (pd.isna(got.loc[m, "y2021"])
+                                                                  and pd.isna(ref.loc[m, "y2021"]))
+        assert got.business_goal.isna().all()
+
+
+def test_holdout_overlay_splits_at_each_scenario_cutoff(spark):
+    from mallmetrics.plans import forecasts as FC
+    from mallmetrics.plans import series as S
+    from tests.conftest import table_dir
+
+    tables = table_dir("sf0.001")
+    f = FC.forecast_holdout_overlay(spark, tables).toPandas()
+    cut = {(sid, s.model): s.train_end for sid, sc in [("traffic", FC.TRAFFIC_SCENARIOS), ("web", FC.WEB_SCENARIOS)]
+           for s in sc}
+    assert set(zip(f.series_id, f.model)) == set(cut)
+    for (sid, model), g in f.groupby(["series_id", "model"]):
+        assert ((g.ds < cut[(sid, model)]) == (g.split == "train")).all()
+    actual = S.traffic_series(spark, tables).toPandas().set_index("ds").y
+    t = f[(f.series_id == "traffic") & f.actual.notna()]
+    assert np.allclose(t.actual.to_numpy(), actual.loc[t.ds].to_numpy())
