@@ -245,3 +245,43 @@ def test_holdout_overlay_splits_at_each_scenario_cutoff(spark):
     actual = S.traffic_series(spark, tables).toPandas().set_index("ds").y
     t = f[(f.series_id == "traffic") & f.actual.notna()]
     assert np.allclose(t.actual.to_numpy(), actual.loc[t.ds].to_numpy())
+
+
+def test_feature_frame_equals_brute_force_design(spark):
+    import pandas as pd
+
+    from mallmetrics.functions.calendar import holiday_feature_names
+    from mallmetrics.plans import forecasts as FC
+    from tests.conftest import table_dir
+
+    f = FC.forecast_feature_frame(spark, table_dir("sf0.001")).where("series_id = 'traffic'").toPandas()
+    spec = {s.model: s for s in FC.TRAFFIC_SCENARIOS}
+    names = holiday_feature_names()
+    # a few holidays and observed days written out by hand
+    known = {dt.date(2019, 7, 4): "Independence Day", dt.date(2019, 11, 28): "Thanksgiving",
+             dt.date(2020, 1, 20): "Martin Luther King Jr. Day", dt.date(2019, 5, 27): "Memorial Day",
+             dt.date(2021, 7, 5): "Independence Day (Observed)", dt.date(2021, 12, 24): "Christmas Day (Observed)",
+             dt.date(2021, 6, 18): "Juneteenth National Independence Day (Observed)"}
+    shock_lo, shock_hi = FO.SHOCK_START, FO.SHOCK_END
+    for model, g in f.groupby("model"):
+        s = spec[model]
+        t0, t1 = g.ds.min(), g.ds.max()
+        for r in g.itertuples():
+            t = (r.ds - t0).days / max((t1 - t0).days, 1)
+            assert abs(r.t - t) < 1e-12
+            trend = [1.0] + ([t] + [max(t - c, 0.0) for c in FO.changepoints()] if s.growth == "linear"
+                             else [0.0] * (1 + FO.N_CHANGEPOINTS))
+            assert np.allclose(r.trend_x, trend)
+            days = (r.ds - dt.date(1970, 1, 1)).days
+            yearly = [fn(2 * math.pi * k * days / 365.25) for k in range(1, 11) for fn in (math.sin, math.cos)]
+            weekly = [fn(2 * math.pi * k * days / 7.0) for k in range(1, 4) for fn in (math.sin, math.cos)]
+            assert np.allclose(r.yearly_x, yearly, atol=1e-9) and np.allclose(r.weekly_x, weekly, atol=1e-9)
+            on = [1.0 if shock_lo <= r.ds <= shock_hi else 0.0,
+                  1.0 if shock_lo <= r.ds - dt.timedelta(days=1) <= shock_hi else 0.0]
+            assert list(r.shock_x) == (on if s.shock else [0.0, 0.0])
+            if r.ds in known:
+                assert r.holidays_x[names.index(known[r.ds])] == 1.0
+        hol = np.vstack(g.holidays_x.to_numpy())
+        per_year = hol.sum(axis=0) / max(1, len({d.year for d in g.ds}))
+        assert hol.max() == 1.0 and per_year.max() <= 1.0 + 1e-9   # each holiday at most once a year
+        assert (hol.sum(axis=1) > 0).mean() < 0.05                    # most days are no holiday
