@@ -142,6 +142,7 @@ def kpi_refresh(spark: SparkSession, tables: str, out_dir: str, as_of: dt.date =
                                         keys=keys, clamp_negative=clamp)
 
     daily_traffic = lambda: traffic.month_year_from_daily(spark.read.parquet(tdc))
+    emit("traffic_month_year_actuals", daily_traffic, fmt="csv")
     emit("traffic_goal_table", goal(daily_traffic, ["traffic"],
                                     {"High": "fc2022_high", "Low": "fc2022_low", "Mid": "fc2022_mid"}), fmt="csv")
     emit("revenue_goal_table", goal(lambda: sales.revenue_month_year_actuals(spark, tables), ["revenue"],

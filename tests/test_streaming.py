@@ -75,3 +75,18 @@ def test_wifi_stream_equals_batch_days_with_rows(spark):
     got = funnels.contacts_stream_wifi_optins(spark, dst)
     ref = wifi_daily_optins(spark, src).where("uniq_log > 0").toPandas()
     assert_same(got, ref)
+
+
+def test_wifi_stream_restart_resumes(spark):
+    src = table_dir("odd")
+    dst = tempfile.mkdtemp(prefix="stream-tables-")
+    _copy_small_tables(src, dst, ["contact_types", "centers"])
+    pieces = _split_table(src, "contacts", 3, dst)
+    state, ckpt = tempfile.mkdtemp(prefix="state-"), tempfile.mkdtemp(prefix="ckpt-")
+    for i, (folder, piece) in enumerate(pieces[:2]):
+        pq.write_table(piece, os.path.join(folder, f"part-{i}.parquet"))
+    funnels.contacts_stream_wifi_optins(spark, dst, state, ckpt)          # first run, stops at its end
+    folder, piece = pieces[2]
+    pq.write_table(piece, os.path.join(folder, "part-2.parquet"))         # rows arrive later
+    got = funnels.contacts_stream_wifi_optins(spark, dst, state, ckpt)    # restart on the same checkpoint
+    assert_same(got, wifi_daily_optins(spark, src).where("uniq_log > 0").toPandas())
