@@ -46,13 +46,19 @@ def _closed(spark, tables):
     return read_table(spark, tables, "centers").where(F.col("is_closed")).select("center_id")
 
 
-def wifi_daily_optins(spark: SparkSession, tables: str, as_of: dt.date = AS_OF) -> DataFrame:
-    """Daily wifi opt-ins and distinct customers, zero-filled over 2017-01-01 .. 2022-01-26."""
-    rows = wifi_optin_rows(read_table(spark, tables, "contacts"),
-                           read_table(spark, tables, "contact_types"), _closed(spark, tables),
+def wifi_daily_optins(spark: SparkSession, tables: str, as_of: dt.date = AS_OF,
+                      days: tuple | None = None) -> DataFrame:
+    """Daily wifi opt-ins and distinct customers, zero-filled over 2017-01-01 .. 2022-01-26.
+
+    `days` = (first, last) keeps only that part of the series: the contact
+    scan and the zero-filled calendar are both restricted to it."""
+    first, last = (days or (None, None))[:2]
+    contacts = read_table(spark, tables, "contacts").where(ts_in_days("contact_date", first, last))
+    rows = wifi_optin_rows(contacts, read_table(spark, tables, "contact_types"), _closed(spark, tables),
                            as_of=as_of).dropDuplicates(["contact_id"])
     daily = daily_optins(rows)
-    spine = day_spine(spark, WIFI_START, SPINE_END)
+    lo, hi = max(WIFI_START, first or WIFI_START), min(SPINE_END, last or SPINE_END)
+    spine = day_spine(spark, lo, hi) if lo <= hi else spark.createDataFrame([], "date date")
     return (daily.join(spine, "date", "full_outer")
             .select("date", F.coalesce("uniq_log", F.lit(0)).cast("long").alias("uniq_log"),
                     F.coalesce("distc_cust", F.lit(0)).cast("long").alias("distc_cust")))
@@ -74,7 +80,7 @@ def csr_wifi_scorecard(spark: SparkSession, tables: str) -> DataFrame:
     """CSR contacts and wifi opt-ins, CY / LY / LY2 for the five period types."""
     periods = select_periods(read_table(spark, tables, "date_periods"))
     env = period_envelope(periods)
-    wifi = wifi_daily_optins(spark, tables).select("date", F.col("uniq_log").alias("n"))
+    wifi = wifi_daily_optins(spark, tables, days=env).select("date", F.col("uniq_log").alias("n"))
     rows = (csr_daily(spark, tables, env).withColumn("grouping", F.lit("CSR"))
             .unionByName(wifi.withColumn("grouping", F.lit("wifi")))
             .withColumn("group_value", F.col("grouping")))
