@@ -285,3 +285,22 @@ def test_feature_frame_equals_brute_force_design(spark):
         per_year = hol.sum(axis=0) / max(1, len({d.year for d in g.ds}))
         assert hol.max() == 1.0 and per_year.max() <= 1.0 + 1e-9   # each holiday at most once a year
         assert (hol.sum(axis=1) > 0).mean() < 0.05                    # most days are no holiday
+
+
+def test_traffic_forecast_beats_seasonal_naive_on_held_out_half_year(spark):
+    from mallmetrics.plans import series as S
+    from tests.conftest import table_dir
+
+    series = S.traffic_series(spark, table_dir("sf0.01"))
+    cut = dt.date(2019, 7, 1)
+    spec = [("traffic", FO.Scenario("H", "H", "linear", None, cut, 184, shock=False, holidays=True))]
+    f = FO.forecast(series, spec).toPandas()
+    actual = series.toPandas().set_index("ds").y
+    fut = f[f.is_future & f.ds.isin(actual.index)]
+    y, yhat = actual.loc[fut.ds].to_numpy(), fut.yhat.to_numpy()
+    naive = np.array([actual.get(d - dt.timedelta(days=364), np.nan) for d in fut.ds])   # same weekday last year
+    ok = ~np.isnan(naive) & (y > 0)
+    assert ok.sum() > 150
+    mape = np.mean(np.abs(yhat[ok] - y[ok]) / y[ok])
+    naive_mape = np.mean(np.abs(naive[ok] - y[ok]) / y[ok])
+    assert mape < naive_mape
