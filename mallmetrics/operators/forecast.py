@@ -29,7 +29,8 @@ Execution on Spark:
 4. coefficients (one small row per key) are broadcast and the forecast, its
    interval and components are evaluated in the JVM with array functions; the
    80 % interval combines the residual noise with the variance of future trend
-   changes (closed form, see `trend_variance`).
+   changes (closed form for linear growth, first order for logistic growth;
+   see `trend_variance`).
 
 The scenario table and the coefficient table have exactly one row per
 configured (series, scenario) pair, a bound known before the job runs, so
@@ -430,25 +431,37 @@ def _dot(x: Column, beta: Column, lo: int, hi: int) -> Column:
                        F.lit(0.0), lambda acc, v: acc + v)
 
 
-def trend_variance() -> Column:
+def trend_variance(logistic_trend: Column, logistic_cap: Column) -> Column:
     """Variance of the future trend (scaled units) from changepoints yet to come.
 
     Beyond the training span (scaled time t > 1) new changepoints arrive as a
     Poisson process at the historical rate (N_CHANGEPOINTS per unit of scaled
-    time), each changing the slope by a Laplace amount with scale lambda, the
-    mean absolute fitted change (Taylor & Letham 2018, section 3.1.4).  A
-    change at s moves the trend at t by delta * (t - s), so the compound
-    Poisson variance at horizon h = t - 1 is (2/3) * N_CHANGEPOINTS *
-    lambda^2 * h^3, in closed form instead of by simulation.  Applies to
-    linear growth; flat growth has no changepoints, and logistic growth keeps
-    the noise-only interval.
+    time), each changing the rate by a Laplace amount with scale lambda, the
+    mean absolute fitted change (Taylor & Letham 2018, section 3.1.4).
+
+    * linear growth: a change at s moves the trend at t by delta * (t - s), so
+      the compound Poisson variance at horizon h = t - 1 is
+      (2/3) * N_CHANGEPOINTS * lambda^2 * h^3 (closed form, no simulation);
+    * logistic growth g = C / (1 + exp(-z)): with the offset kept continuous,
+      a change adds delta * (t - s) to z, which moves g by g (1 - g / C) times
+      that to first order, so the linear variance is scaled by
+      (g (1 - g / C))^2;
+    * flat growth has no changepoints.
     """
     lo, _ = block_slices()["trend"]
-    lam = F.aggregate(F.slice(F.col("beta"), lo + 3, N_CHANGEPOINTS), F.lit(0.0),
-                      lambda acc, v: acc + F.abs(v)) / N_CHANGEPOINTS
+
+    def mean_abs(arr: Column, n: Column) -> Column:
+        return F.aggregate(arr, F.lit(0.0), lambda acc, v: acc + F.abs(v)) / n
+
+    lam_linear = mean_abs(F.slice(F.col("beta"), lo + 3, N_CHANGEPOINTS), F.lit(float(N_CHANGEPOINTS)))
+    lam_logistic = mean_abs(F.col("deltas"), F.greatest(F.size("deltas"), F.lit(1)).cast("double"))
     h = F.greatest(F.col("t") - F.lit(1.0), F.lit(0.0))
-    var = F.lit(2.0 / 3.0 * N_CHANGEPOINTS) * lam * lam * h * h * h
-    return F.when(F.col("growth") == "linear", var).otherwise(F.lit(0.0))
+    base = F.lit(2.0 / 3.0 * N_CHANGEPOINTS) * h * h * h
+    slope = logistic_trend * (F.lit(1.0) - logistic_trend / F.nullif(logistic_cap, F.lit(0.0)))
+    return (F.when(F.col("growth") == "linear", base * lam_linear * lam_linear)
+            .when(F.col("growth") == "logistic",
+                  F.coalesce(base * lam_logistic * lam_logistic * slope * slope, F.lit(0.0)))
+            .otherwise(F.lit(0.0)))
 
 
 @functools.cache
@@ -467,7 +480,7 @@ def _component_columns() -> tuple[Column, ...]:
     logistic_trend_col = cap_s / (1.0 + F.exp(-rate * (F.col("t") - offset)))
     trend = F.when(F.col("growth") == "logistic", logistic_trend_col).otherwise(_dot(x, beta, *sl["trend"]))
     scale = F.col("y_scale")
-    return (trend_variance().alias("trend_var"),
+    return (trend_variance(logistic_trend_col, cap_s).alias("trend_var"),
             (trend * scale + floor).alias("trend"),
             (_dot(x, beta, *sl["yearly"]) * scale).alias("yearly"),
             (_dot(x, beta, *sl["weekly"]) * scale).alias("weekly"),

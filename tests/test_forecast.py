@@ -304,3 +304,34 @@ def test_traffic_forecast_beats_seasonal_naive_on_held_out_half_year(spark):
     mape = np.mean(np.abs(yhat[ok] - y[ok]) / y[ok])
     naive_mape = np.mean(np.abs(naive[ok] - y[ok]) / y[ok])
     assert mape < naive_mape
+
+
+def test_logistic_trend_variance_first_order_matches_simulation():
+    # brute force: exact logistic curve under simulated future rate changes, small changes
+    rng = np.random.default_rng(5)
+    rate, lam, h, cap, z0 = FO.N_CHANGEPOINTS, 0.01, 0.3, 1.0, 0.4
+    n = rng.poisson(rate * h, size=200_000)
+    dz = np.zeros(n.size)
+    for k in np.unique(n):
+        if k == 0:
+            continue
+        idx = np.where(n == k)[0]
+        s = rng.uniform(0.0, h, size=(idx.size, k))
+        dz[idx] = (rng.laplace(0.0, lam, size=(idx.size, k)) * (h - s)).sum(axis=1)
+    g = cap / (1.0 + np.exp(-(z0 + dz)))
+    g0 = cap / (1.0 + math.exp(-z0))
+    first_order = (g0 * (1 - g0 / cap)) ** 2 * 2.0 / 3.0 * rate * lam ** 2 * h ** 3
+    assert abs(g.var() - first_order) <= 0.05 * first_order
+
+
+def test_logistic_future_interval_widens_beyond_history(spark):
+    def truth(i, d):
+        return 20 + 80 / (1 + math.exp(-(i - 300) / 120.0)) + 3 * math.sin(i)
+    s = _series(spark, "sat", dt.date(2018, 1, 1), 500, truth)
+    spec = [("sat", FO.Scenario("S", "S", "logistic", None, None, 300, shock=False, holidays=False,
+                                cap=130.0, floor=20.0))]
+    f = FO.forecast(s, spec).toPandas().sort_values("ds")
+    width = (f.yhat_upper - f.yhat_lower).to_numpy()
+    hist_w = width[~f.is_future.to_numpy()]
+    assert np.allclose(hist_w, hist_w[0])
+    assert width[-1] > hist_w[0] * 1.01 and np.isfinite(width).all()
