@@ -132,6 +132,12 @@ def kpi_refresh(spark: SparkSession, tables: str, out_dir: str, as_of: dt.date =
     emit("same_year_conversion", lambda: members.same_year_conversion(spark, tables), fmt="csv")
     emit("receipt_retention_flags", lambda: members.receipt_retention_flags(spark, tables), fmt="csv")
 
+    # receipts seasonal trends (report tables next to the receipts goal table)
+    emit("receipts_first_month_matrix", lambda: receipts.receipts_first_month_matrix(spark, tables), fmt="csv")
+    emit("receipt_customers_per_year", lambda: receipts.receipt_customers_per_year(spark, tables), fmt="csv")
+    emit("receipt_customers_month_share", lambda: receipts.receipt_customers_month_share(spark, tables),
+         fmt="csv")
+
     # forecasts: the whole scenario grid in one job, read back for the goal tables
     grid_path = emit("kpi_scenario_grid", lambda: forecasts.kpi_scenario_grid(spark, tables),
                      partition_by=["series_id"])
