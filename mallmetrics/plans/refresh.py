@@ -13,13 +13,14 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mallmetrics.plans import activity, contacts, forecasts, goals, members, receipts, sales, traffic, web
-from mallmetrics.session import shared_dir
+from mallmetrics.session import checkpoint_root, shared_dir
 from mallmetrics.sources import write_csv, write_table
 
 BUNDLE_COLUMNS = ["source", "lookup", "type_name", "grouping", "group_value", "period_type", "gross_cy",
@@ -46,15 +47,18 @@ def scorecard_bundle(cards: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
+SCORECARDS = {
+    "traffic": lambda spark, tables, as_of: traffic.traffic_scorecard(spark, tables, as_of),
+    "retail": lambda spark, tables, as_of: sales.retailer_sales_scorecard(spark, tables, as_of),
+    "receipts": lambda spark, tables, as_of: receipts.receipts_scorecard(spark, tables),
+    "loyalty": lambda spark, tables, as_of: members.loyalty_health_scorecard(spark, tables),
+    "csr_wifi": lambda spark, tables, as_of: contacts.csr_wifi_scorecard(spark, tables),
+    "active": lambda spark, tables, as_of: activity.active_members_scorecard(spark, tables),
+}
+
+
 def scorecards(spark: SparkSession, tables: str, as_of: dt.date = traffic.AS_OF) -> dict[str, DataFrame]:
-    return {
-        "traffic": traffic.traffic_scorecard(spark, tables, as_of),
-        "retail": sales.retailer_sales_scorecard(spark, tables, as_of),
-        "receipts": receipts.receipts_scorecard(spark, tables),
-        "loyalty": members.loyalty_health_scorecard(spark, tables),
-        "csr_wifi": contacts.csr_wifi_scorecard(spark, tables),
-        "active": activity.active_members_scorecard(spark, tables),
-    }
+    return {name: build(spark, tables, as_of) for name, build in SCORECARDS.items()}
 
 
 def scorecard_bundle_export(spark: SparkSession, tables: str, as_of: dt.date = traffic.AS_OF) -> DataFrame:
@@ -79,96 +83,110 @@ def _done(spark: SparkSession, path: str) -> bool:
         raise
 
 
+# Independent outputs are submitted from this many threads at once, so the
+# cluster keeps working while the driver plans the next job (Spark schedules
+# concurrent jobs of one application side by side).
+REFRESH_PARALLEL_JOBS = 4
+
+
 def kpi_refresh(spark: SparkSession, tables: str, out_dir: str, as_of: dt.date = traffic.AS_OF,
-                resume: bool = False) -> DataFrame:
+                resume: bool = False, parallel_jobs: int = REFRESH_PARALLEL_JOBS) -> DataFrame:
     """Rebuild and write every output for `as_of`; returns a manifest
-    (output, path, format, status)."""
-    manifest = []
+    (output, path, format, status) in a fixed order.
 
-    def emit(name: str, build, fmt: str = "parquet", partition_by: list[str] | None = None) -> str:
-        path = os.path.join(out_dir, name)
+    Two phases: first the cleaned stages, staged scorecards, rankings,
+    cohort and seasonal reports and the scenario grid (all independent);
+    then the outputs made from staged copies (scorecard CSVs, the bundle,
+    goal tables).  Within a phase outputs are written concurrently."""
+    checkpoint_root(spark)   # settle the shared folder before any thread uses it
+
+    def path_of(name: str) -> str:
+        return os.path.join(out_dir, name)
+
+    def emit(name: str, build, fmt: str = "parquet", partition_by: list[str] | None = None) -> tuple:
+        path = path_of(name)
         if resume and _done(spark, path):
-            manifest.append((name, path, fmt, "kept"))
-            return path
+            return name, path, fmt, "kept"
         df = build()
         if fmt == "csv":
             write_csv(df, path)
         else:
             write_table(df, path, partition_by)
-        manifest.append((name, path, fmt, "written"))
-        return path
-
-    # cleaned stage tables
-    tdc = emit("traffic_daily_clean", lambda: traffic.traffic_daily_clean(spark, tables, as_of)
-               .withColumn("year", F.year("date")), partition_by=["year"])
-    emit("receipts_valid", lambda: receipts.receipts_valid_clean(spark, tables)
-         .withColumn("created_month", F.trunc("created_day", "month")), partition_by=["created_month"])
-    emit("lease_sales_enriched", lambda: sales.lease_sales_enriched(spark, tables), partition_by=["month"])
-    emit("wifi_daily_optins", lambda: contacts.wifi_daily_optins(spark, tables, as_of))
-    emit("new_members_daily_by_channel", lambda: members.new_members_daily_by_channel(spark, tables))
-    emit("web_sessions_daily", lambda: web.web_sessions_daily_load(spark, tables))
-    emit("receipts_daily_funnel", lambda: receipts.receipts_daily_funnel(spark, tables))
-
-    # scorecards: each computed once into a Parquet stage; the CSV reports and
-    # the bundle are made from the staged copies
-    staged = {}
-    for name, df in scorecards(spark, tables, as_of).items():
-        path = emit(f"stage/scorecard_{name}", lambda df=df: df)
-        staged[name] = spark.read.parquet(path)
-        emit(f"scorecard_{name}", lambda name=name: staged[name], fmt="csv")
-    emit("scorecard_bundle", lambda: scorecard_bundle(staged).orderBy("lookup"), fmt="csv")
-    emit("traffic_center_drilldown", lambda: traffic.traffic_center_drilldown(spark, tables, as_of), fmt="csv")
-
-    # rankings and tenant lists
-    emit("top25_tenants_by_category", lambda: sales.top25_tenants_by_category(spark, tables), fmt="csv")
-    emit("top100_tenants_by_tier", lambda: sales.top100_tenants_by_tier(spark, tables), fmt="csv")
-    emit("top25_chains", lambda: sales.top25_chains(spark, tables), fmt="csv")
-    emit("tenant_category_map", lambda: sales.tenant_category_map(spark, tables), fmt="csv")
-    emit("large_tenants", lambda: sales.large_tenants(spark, tables), fmt="csv")
-
-    # series and cohorts
-    emit("sales_per_vehicle_monthly", lambda: sales.sales_per_vehicle_monthly(spark, tables, as_of), fmt="csv")
-    emit("active_member_history", lambda: activity.active_member_history(spark, tables))
-    emit("same_year_conversion", lambda: members.same_year_conversion(spark, tables), fmt="csv")
-    emit("receipt_retention_flags", lambda: members.receipt_retention_flags(spark, tables), fmt="csv")
-
-    # receipts seasonal trends (report tables next to the receipts goal table)
-    emit("receipts_first_month_matrix", lambda: receipts.receipts_first_month_matrix(spark, tables), fmt="csv")
-    emit("receipt_customers_per_year", lambda: receipts.receipt_customers_per_year(spark, tables), fmt="csv")
-    emit("receipt_customers_month_share", lambda: receipts.receipt_customers_month_share(spark, tables),
-         fmt="csv")
-
-    # forecasts: the whole scenario grid in one job, read back for the goal tables
-    grid_path = emit("kpi_scenario_grid", lambda: forecasts.kpi_scenario_grid(spark, tables),
-                     partition_by=["series_id"])
-    grid = spark.read.parquet(grid_path)
+        return name, path, fmt, "written"
+
+    def run_phase(tasks: list[tuple]) -> list[tuple]:
+        with ThreadPoolExecutor(max_workers=max(1, parallel_jobs)) as pool:
+            futures = [pool.submit(emit, *task) for task in tasks]
+            return [f.result() for f in futures]
+
+    csv = "csv"
+    first = [
+        # cleaned stage tables
+        ("traffic_daily_clean", lambda: traffic.traffic_daily_clean(spark, tables, as_of)
+         .withColumn("year", F.year("date")), "parquet", ["year"]),
+        ("receipts_valid", lambda: receipts.receipts_valid_clean(spark, tables)
+         .withColumn("created_month", F.trunc("created_day", "month")), "parquet", ["created_month"]),
+        ("lease_sales_enriched", lambda: sales.lease_sales_enriched(spark, tables), "parquet", ["month"]),
+        ("wifi_daily_optins", lambda: contacts.wifi_daily_optins(spark, tables, as_of)),
+        ("new_members_daily_by_channel", lambda: members.new_members_daily_by_channel(spark, tables)),
+        ("web_sessions_daily", lambda: web.web_sessions_daily_load(spark, tables)),
+        ("receipts_daily_funnel", lambda: receipts.receipts_daily_funnel(spark, tables)),
+        # forecasts: the whole scenario grid in one job (read back for the goal tables)
+        ("kpi_scenario_grid", lambda: forecasts.kpi_scenario_grid(spark, tables), "parquet", ["series_id"]),
+        # scorecards, each computed once into a Parquet stage
+        *[(f"stage/scorecard_{name}", lambda build=build: build(spark, tables, as_of))
+          for name, build in SCORECARDS.items()],
+        ("traffic_center_drilldown", lambda: traffic.traffic_center_drilldown(spark, tables, as_of), csv),
+        # rankings and tenant lists
+        ("top25_tenants_by_category", lambda: sales.top25_tenants_by_category(spark, tables), csv),
+        ("top100_tenants_by_tier", lambda: sales.top100_tenants_by_tier(spark, tables), csv),
+        ("top25_chains", lambda: sales.top25_chains(spark, tables), csv),
+        ("tenant_category_map", lambda: sales.tenant_category_map(spark, tables), csv),
+        ("large_tenants", lambda: sales.large_tenants(spark, tables), csv),
+        # series and cohorts
+        ("sales_per_vehicle_monthly", lambda: sales.sales_per_vehicle_monthly(spark, tables, as_of), csv),
+        ("active_member_history", lambda: activity.active_member_history(spark, tables)),
+        ("same_year_conversion", lambda: members.same_year_conversion(spark, tables), csv),
+        ("receipt_retention_flags", lambda: members.receipt_retention_flags(spark, tables), csv),
+        # receipts seasonal trends (report tables next to the receipts goal table)
+        ("receipts_first_month_matrix", lambda: receipts.receipts_first_month_matrix(spark, tables), csv),
+        ("receipt_customers_per_year", lambda: receipts.receipt_customers_per_year(spark, tables), csv),
+        ("receipt_customers_month_share", lambda: receipts.receipt_customers_month_share(spark, tables), csv),
+        ("traffic_goal_display", lambda: traffic.traffic_goal_display(spark, tables, as_of), csv),
+    ]
+    manifest = run_phase(first)
+
+    staged = {name: spark.read.parquet(path_of(f"stage/scorecard_{name}")) for name in SCORECARDS}
+    grid = spark.read.parquet(path_of("kpi_scenario_grid"))
+    daily_traffic = lambda: traffic.month_year_from_daily(spark.read.parquet(path_of("traffic_daily_clean")))
 
     def goal(actuals, series_id, columns, keys=None, clamp=False):
         return lambda: goals.goal_table(actuals(), grid.where(F.col("series_id").isin(series_id)), columns,
                                         keys=keys, clamp_negative=clamp)
 
-    daily_traffic = lambda: traffic.month_year_from_daily(spark.read.parquet(tdc))
-    emit("traffic_month_year_actuals", daily_traffic, fmt="csv")
-    emit("traffic_goal_table", goal(daily_traffic, ["traffic"],
-                                    {"High": "fc2022_high", "Low": "fc2022_low", "Mid": "fc2022_mid"}), fmt="csv")
-    emit("revenue_goal_table", goal(lambda: sales.revenue_month_year_actuals(spark, tables), ["revenue"],
-                                    {"High": "fc2022_high", "Low": "fc2022_low", "Mid": "fc2022_mid"}), fmt="csv")
-    emit("wifi_goal_table", goal(lambda: contacts.wifi_month_year_actuals(spark, tables), ["wifi"],
-                                 {f"M{i}": f"fc2022_m{i}" for i in range(1, 5)}), fmt="csv")
-    emit("receipts_goal_table", goal(lambda: receipts.receipts_month_year_actuals(spark, tables), ["receipts"],
-                                     {f"M{i}": f"fc2022_m{i}" for i in range(1, 5)}), fmt="csv")
-    emit("web_sessions_goal_table", goal(lambda: web.web_sessions_month_year_actuals(spark, tables), ["web"],
-                                         {"Flat": "fc2022_flat", "High": "fc2022_high", "Mid": "fc2022_mid"}),
-         fmt="csv")
     member_fc = grid.where(F.col("series_id").startswith("members_")).withColumns({
         "web_cent": F.when(F.col("series_id") == "members_web", "Web").otherwise("Center"),
         "label": F.regexp_replace("label", "[CW]$", "")})
-    emit("new_member_goal_tables", lambda: goals.goal_table(
-        members.new_member_month_year_actuals(spark, tables), member_fc,
-        {"M1": "fc2022_m1", "M2": "fc2022_m2", "M3": "fc2022_m3"}, keys=["web_cent"], clamp_negative=True),
-        fmt="csv")
-    emit("traffic_goal_display", lambda: traffic.traffic_goal_display(spark, tables, as_of), fmt="csv")
-
+    high_low_mid = {"High": "fc2022_high", "Low": "fc2022_low", "Mid": "fc2022_mid"}
+    m1_m4 = {f"M{i}": f"fc2022_m{i}" for i in range(1, 5)}
+    second = [
+        *[(f"scorecard_{name}", lambda df=df: df, csv) for name, df in staged.items()],
+        ("scorecard_bundle", lambda: scorecard_bundle(staged).orderBy("lookup"), csv),
+        ("traffic_month_year_actuals", daily_traffic, csv),
+        ("traffic_goal_table", goal(daily_traffic, ["traffic"], high_low_mid), csv),
+        ("revenue_goal_table", goal(lambda: sales.revenue_month_year_actuals(spark, tables), ["revenue"],
+                                    high_low_mid), csv),
+        ("wifi_goal_table", goal(lambda: contacts.wifi_month_year_actuals(spark, tables), ["wifi"], m1_m4), csv),
+        ("receipts_goal_table", goal(lambda: receipts.receipts_month_year_actuals(spark, tables), ["receipts"],
+                                     m1_m4), csv),
+        ("web_sessions_goal_table", goal(lambda: web.web_sessions_month_year_actuals(spark, tables), ["web"],
+                                         {"Flat": "fc2022_flat", "High": "fc2022_high", "Mid": "fc2022_mid"}), csv),
+        ("new_member_goal_tables", lambda: goals.goal_table(
+            members.new_member_month_year_actuals(spark, tables), member_fc,
+            {"M1": "fc2022_m1", "M2": "fc2022_m2", "M3": "fc2022_m3"}, keys=["web_cent"], clamp_negative=True),
+         csv),
+    ]
+    manifest += run_phase(second)
     return spark.createDataFrame(manifest, "output string, path string, format string, status string")
 
 
