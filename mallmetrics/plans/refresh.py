@@ -58,7 +58,12 @@ SCORECARDS = {
 
 
 def scorecards(spark: SparkSession, tables: str, as_of: dt.date = traffic.AS_OF) -> dict[str, DataFrame]:
-    return {name: build(spark, tables, as_of) for name, build in SCORECARDS.items()}
+    """Every scorecard as a DataFrame.  Each build runs a small job (its period
+    envelope) and plans its query on the driver, so the six are built from
+    concurrent threads."""
+    with ThreadPoolExecutor(max_workers=len(SCORECARDS)) as pool:
+        futures = {name: pool.submit(build, spark, tables, as_of) for name, build in SCORECARDS.items()}
+        return {name: f.result() for name, f in futures.items()}
 
 
 def scorecard_bundle_export(spark: SparkSession, tables: str, as_of: dt.date = traffic.AS_OF) -> DataFrame:
