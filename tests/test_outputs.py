@@ -3,6 +3,7 @@ their stated error; the refresh entry can resume."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
@@ -93,3 +94,21 @@ def test_approx_distinct_large_group_within_five_percent(spark):
     assert got[1][1] == 300_000 + 30_000 + 150_000
     assert got[2] == (2, 3)
     assert got[3] == (0, 1)
+
+
+def test_table_falls_back_to_csv_export_with_declared_schema(spark):
+    from mallmetrics.sources import read_table
+
+    folder = tempfile.mkdtemp(prefix="csv-tables-")
+    # a made-up spreadsheet export: unpadded m/d/yyyy labels, a blank label, the total row, a null count
+    with open(os.path.join(folder, "web_sessions.csv"), "w") as fh:
+        fh.write("day_index,sessions\n1/2/2021,10\n12/31/2021,\n,5\nDay Index total,15\n")
+    df = read_table(spark, folder, "web_sessions")
+    assert [(f.name, f.dataType.simpleString()) for f in df.schema.fields] == [("day_index", "string"),
+                                                                                ("sessions", "bigint")]
+    rows = sorted((r.day_index or "", r.sessions) for r in df.collect())
+    assert rows == [("", 5), ("1/2/2021", 10), ("12/31/2021", None), ("Day Index total", 15)]
+    from mallmetrics.plans.web import web_sessions_daily_load
+
+    daily = sorted((r.date, r.sessions) for r in web_sessions_daily_load(spark, folder).collect())
+    assert daily == [(dt.date(2021, 1, 2), 10), (dt.date(2021, 12, 31), None)]
