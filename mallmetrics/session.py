@@ -63,6 +63,12 @@ SPARK_DEFAULT_SHUFFLE_PARTITIONS = "200"
 ADVISORY_PARTITION_BYTES = "128m"
 
 
+def initial_shuffle_partitions(cores: int) -> int:
+    """Adaptive starting task count of a shuffle on a cluster with `cores`
+    cores: SHUFFLE_TASKS_PER_CORE per core, never below Spark's default."""
+    return max(int(SPARK_DEFAULT_SHUFFLE_PARTITIONS), SHUFFLE_TASKS_PER_CORE * int(cores))
+
+
 def size_shuffles_for_cluster(spark: SparkSession) -> None:
     """Set the adaptive initial shuffle partition count from the cluster's
     cores, unless the session already names one."""
@@ -71,7 +77,7 @@ def size_shuffles_for_cluster(spark: SparkSession) -> None:
     if (spark.sparkContext.getConf().contains("spark.sql.shuffle.partitions")
             or spark.conf.get("spark.sql.shuffle.partitions") != SPARK_DEFAULT_SHUFFLE_PARTITIONS):
         return
-    initial = max(200, SHUFFLE_TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
+    initial = initial_shuffle_partitions(spark.sparkContext.defaultParallelism)
     spark.conf.set("spark.sql.adaptive.coalescePartitions.initialPartitionNum", str(initial))
     spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", ADVISORY_PARTITION_BYTES)
 

@@ -186,3 +186,13 @@ def test_densified_member_series_has_one_row_per_day_and_channel(spark):
         assert in_spine.count() == days * len(CHANNELS)
         assert in_spine.select("date", "web_cent").distinct().count() == days * len(CHANNELS)
         assert d.where(F.col("new_mem_count") < 0).count() == 0
+
+
+def test_shuffle_sizing_scales_with_cores_and_respects_settings(spark):
+    from mallmetrics.session import initial_shuffle_partitions, size_shuffles_for_cluster
+
+    assert initial_shuffle_partitions(8) == 200
+    assert initial_shuffle_partitions(8000) == 32000
+    before = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    size_shuffles_for_cluster(spark)   # the test session names its own shuffle partition count
+    assert spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None) == before
