@@ -91,8 +91,12 @@ def first_activity_month_matrix(spark: SparkSession, tables: str, years: list[in
 
 
 def activity_events(spark: SparkSession, tables: str, days: tuple | None = None) -> DataFrame:
-    """Distinct (customer, day) activity events for the active-member count;
-    `days` = (first, last) restricts event dates at the scan."""
+    """(customer, day) activity events for the active-member count;
+    `days` = (first, last) restricts event dates at the scan.
+
+    Repeats are not removed here: the count is of distinct customers per
+    period, whose partial aggregation drops them map-side, so a separate
+    de-duplication would only add a shuffle of every event."""
     days = (days or (None, None))[:2]
     details = read_table(spark, tables, "transaction_details").select("transaction_id")
     tx = (read_table(spark, tables, "transactions")
@@ -105,7 +109,7 @@ def activity_events(spark: SparkSession, tables: str, days: tuple | None = None)
                 .where(F.col("customer_id").isNotNull() & ts_in_days("contact_date", *days))
                 .join(types.select("contact_type_id"), "contact_type_id", "left_semi")
                 .select("customer_id", utc_date("contact_date").alias("day")))
-    return tx.unionByName(contacts).distinct()
+    return tx.unionByName(contacts)
 
 
 def active_members_scorecard(spark: SparkSession, tables: str) -> DataFrame:
