@@ -54,11 +54,14 @@ def text_slices(column: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[tupl
         first = last
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray, word_bytes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end of every word, and the number of words of each row; no word crosses rows."""
+def word_spans(data: np.ndarray, offsets: np.ndarray, word_bytes: np.ndarray,
+               cuts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of every word, and the number of words of each row; no word crosses rows or a place in `cuts`."""
     inside = word_bytes[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[offsets] = True
+    if cuts is not None:
+        edge[cuts] = True
     before, after = np.empty_like(inside), np.empty_like(inside)
     before[:1], before[1:] = False, inside[:-1]
     after[-1:], after[:-1] = False, inside[1:]
@@ -95,6 +98,14 @@ def gram_hashes(words: np.ndarray, size: int) -> np.ndarray:
     return mix(total + np.uint64(size))
 
 
+def sorted_distinct(keys: np.ndarray) -> np.ndarray:
+    """The distinct values of `keys` in order; sorts in place."""
+    keys.sort()
+    new = np.ones(len(keys), bool)
+    np.not_equal(keys[1:], keys[:-1], out=new[1:])
+    return keys[new]
+
+
 def distinct_shingles(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """The set of word shingles of every row, as sorted (row, hash) keys split in two arrays.
 
@@ -113,6 +124,5 @@ def distinct_shingles(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple
         found.append(mix(total + np.uint64(fewer)))
         owner.append(short)
     keys = np.concatenate(owner).astype(np.uint64) << np.uint64(HASH_BITS) | np.concatenate(found) >> np.uint64(64 - HASH_BITS)
-    keys.sort()
-    keys = keys[np.concatenate([[True], keys[1:] != keys[:-1]])] if len(keys) else keys
+    keys = sorted_distinct(keys)
     return (keys >> np.uint64(HASH_BITS)).astype(np.int64), keys & np.uint64((1 << HASH_BITS) - 1)

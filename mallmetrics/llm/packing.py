@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from mallmetrics.llm.hashing import SPACED_WORD, span_hashes, text_slices, word_spans
+from mallmetrics.llm.hashing import LOWER, SPACED_WORD, span_hashes, text_slices, word_spans
 from mallmetrics.llm.tables import corpus_table, kept_table
 
 SEQUENCE_TOKENS = 4096
@@ -30,37 +30,79 @@ REMEMBERED_WORDS = 1 << 19
 RANK_GROUPS = 64
 
 
+#: Punctuation that never joins the tokens of a letter before it.
+STOPS = np.isin(np.arange(256), np.frombuffer(b".,;:!?", np.uint8))
+LETTERS = (LOWER >= 97) & (LOWER <= 122)
+
+
 class WordTokens:
     """Token ids of texts, through a memory of the ids of every word.
 
-    For tokenizers that drop white space and never join across it, such as BPE with word ends."""
+    For lower-casing BPE tokenizers with word ends: they drop white space and
+    split before punctuation.  Plain words, which are most, go to the
+    tokenizer's model many at a time; all others through the whole tokenizer."""
 
     def __init__(self, tokenizer_json: str):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.plain = Tokenizer(self.tokenizer.model)
+        self.plain.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for t, i in vocabulary.items() if t.endswith("</w>")]] = True
+        # Byte-level models write each byte as one printable character.
+        shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
+        hidden = [b for b in range(256) if b not in shown]
+        self.characters = dict(zip(shown + hidden, shown + [256 + i for i in range(len(hidden))]))
         self.clear()
 
+    def encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all words in a row, and how many each has."""
+        plain = np.fromiter((w.isalpha() and (w.isascii() or max(w) <= "\xff") for w in words), bool, len(words))
+        simple = [words[i].lower().encode().decode("latin-1").translate(self.characters) for i in np.flatnonzero(plain)]
+        runs = [" ".join(simple[i:i + 500]) for i in range(0, len(simple), 500)]
+        parts = [np.array(e.ids, np.uint32) for e in self.plain.encode_batch_fast(runs, add_special_tokens=False)]
+        ids = np.concatenate(parts or [np.zeros(0, np.uint32)])
+        ends = np.flatnonzero(self.ends_word[ids]) + 1
+        others = [e.ids for e in self.tokenizer.encode_batch_fast([words[i] for i in np.flatnonzero(~plain)], add_special_tokens=False)]
+        lengths = np.zeros(len(words), np.int64)
+        lengths[plain] = np.diff(ends, prepend=0)
+        lengths[~plain] = [len(x) for x in others]
+        owner = np.repeat(plain, lengths)
+        out = np.empty(len(owner), np.uint32)
+        out[owner] = ids
+        out[~owner] = [t for x in others for t in x]
+        return out, lengths
+
     def clear(self) -> None:
         self.places: dict[int, int] = {}
         self.starts, self.ids, self.size = [np.zeros(1, np.int64)], [np.zeros(0, np.uint32)], 0
 
     def of_slice(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the rows of a slice, and the number of ids of each row."""
-        starts, ends, counts = word_spans(data, offsets, SPACED_WORD)
-        names, first, which = np.unique(span_hashes(data, starts, ends), return_index=True, return_inverse=True)
+        raw = data.tobytes()
+        if b"<|" not in raw:  # special tokens are written in lower case only
+            data = LOWER[data]
+            raw = data.tobytes()
+        starts, ends, counts = word_spans(data, offsets, SPACED_WORD, np.flatnonzero(LETTERS[data[:-1]] & STOPS[data[1:]]) + 1)
+        hashes = span_hashes(data, starts, ends)
+        order = np.argsort(hashes)
+        hashes = hashes[order]
+        new_name = np.ones(len(hashes), bool)
+        np.not_equal(hashes[1:], hashes[:-1], out=new_name[1:])
+        names, first, which = hashes[new_name], order[new_name], np.empty(len(order), np.int64)
+        which[order] = np.cumsum(new_name) - 1
         if len(self.places) > REMEMBERED_WORDS:
             self.clear()
         names = names.tolist()
         new = [i for i, name in enumerate(names) if name not in self.places]
         if new:
-            raw = data.tobytes()
-            words = [raw[starts[j]:ends[j]].decode("utf-8", "replace") for j in first[new]]
-            found = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-            lengths = np.fromiter(map(len, found), np.int64, len(found))
+            words = [raw[a:b].decode("utf-8", "replace") for a, b in zip(starts[first[new]].tolist(), ends[first[new]].tolist())]
+            found, lengths = self.encode(words)
             self.places.update(zip([names[i] for i in new], range(len(self.places), len(self.places) + len(new))))
             self.starts.append(self.size + np.cumsum(lengths))
-            self.ids.append(np.fromiter((t for ids in found for t in ids), np.uint32, int(lengths.sum())))
-            self.size += int(lengths.sum())
+            self.ids.append(found)
+            self.size += len(found)
             self.starts, self.ids = [np.concatenate(self.starts)], [np.concatenate(self.ids)]
         place = np.fromiter(map(self.places.__getitem__, names), np.int64, len(names))[which]
         begin = self.starts[0][place]

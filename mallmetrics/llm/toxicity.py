@@ -16,14 +16,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mallmetrics.llm.hashing import LETTER_WORD, LOWER, PRIME, text_slices
+from mallmetrics.llm.hashing import LETTER_WORD, LOWER, PRIME, sorted_distinct, text_slices
 from mallmetrics.llm.tables import corpus_table, kept_table
 
-GRAM_BYTES = (4, 5, 6)
+GRAM_BYTES = (4, 5)
 FEATURE_BITS = 18
+#: Small slices keep all arrays of a step in the processor's cache.
+SLICE_BYTES = 1 << 19
 COUNT_PARTS = 64
 #: The features with the clearest ratios, which the regression may use.
-CHOSEN_FEATURES = 3072
+CHOSEN_FEATURES = 1024
 #: At most so many labelled documents, dealt by a hash of doc_id, fit the regression's weights.
 SAMPLE_DOCS = 10_000
 TOXIC_FROM = 0.3
@@ -51,20 +53,20 @@ def gram_features(data: np.ndarray, offsets: np.ndarray, chosen: np.ndarray | No
         if chosen is not None:
             number = chosen[feature.astype(np.int64)]
             at = np.flatnonzero(inside & (number >= 0))
-            feature = number[at].astype(np.uint64)
+            feature = number[at]
         else:
             at = np.flatnonzero(inside)
             feature = feature[at]
-        keys.append((np.searchsorted(offsets, at, side="right") - 1).astype(np.uint64) << np.uint64(32) | feature)
-    keys = np.unique(np.concatenate(keys))
-    return (keys >> np.uint64(32)).astype(np.int64), (keys & np.uint64((1 << 32) - 1)).astype(np.int64)
+        keys.append((np.searchsorted(offsets, at, side="right") - 1).astype(np.uint32) << np.uint32(FEATURE_BITS) | feature.astype(np.uint32))
+    keys = sorted_distinct(np.concatenate(keys))
+    return (keys >> np.uint32(FEATURE_BITS)).astype(np.int64), (keys & np.uint32((1 << FEATURE_BITS) - 1)).astype(np.int64)
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros((2, 1 << FEATURE_BITS), np.int64)
     for batch in batches:
         toxic = batch.column("toxic").to_numpy(zero_copy_only=False).astype(np.int64)
-        for first, data, offsets in text_slices(batch.column("text")):
+        for first, data, offsets in text_slices(batch.column("text"), SLICE_BYTES):
             rows, features = gram_features(data, offsets)
             for label in (0, 1):
                 counts[label] += np.bincount(features[toxic[first + rows] == label], minlength=1 << FEATURE_BITS)
@@ -119,18 +121,18 @@ def fit_toxicity(labelled: DataFrame) -> ToxicityModel:
     size = {r["toxic"]: r["count"] for r in labelled.groupBy("toxic").count().collect()}
     if not size.get(0) or not size.get(1):
         share = (size.get(1, 0) + 0.1) / (sum(size.values()) + 1)
-        return ToxicityModel(np.full(1 << FEATURE_BITS, -1), np.zeros(1), float(np.log(share / (1 - share))))
+        return ToxicityModel(np.full(1 << FEATURE_BITS, -1, np.int16), np.zeros(1), float(np.log(share / (1 - share))))
     clean, toxic = (np.concatenate([np.frombuffer(r[c], np.int64) for r in parts]) for c in ("clean", "toxic"))
     ratio = np.log((toxic + 1) / (size[1] + 2)) - np.log((clean + 1) / (size[0] + 2))
     clear = np.abs(ratio) * np.sqrt(clean + toxic)
     best = np.argsort(-clear, kind="stable")[:CHOSEN_FEATURES]
     best = best[clear[best] > 0]
-    chosen = np.full(1 << FEATURE_BITS, -1)
+    chosen = np.full(1 << FEATURE_BITS, -1, np.int16)
     chosen[best] = np.arange(len(best))
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, data, offsets in text_slices(batch.column("text")):
+            for first, data, offsets in text_slices(batch.column("text"), SLICE_BYTES):
                 rows, found = gram_features(data, offsets, chosen)
                 bounds = np.searchsorted(rows, np.arange(len(offsets))).astype(np.int32)
                 found = [found[a:b].astype(np.int32).tobytes() for a, b in zip(bounds, bounds[1:])]
@@ -149,7 +151,7 @@ def toxicity_scores(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """One row for each row of `docs`: doc_id, text_key (a hash of the text), score from 0 to 1; null texts count as empty."""
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scores = [model.scores(data, offsets) for _, data, offsets in text_slices(batch.column("text"))]
+            scores = [model.scores(data, offsets) for _, data, offsets in text_slices(batch.column("text"), SLICE_BYTES)]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text_key"), pa.array(np.concatenate(scores or [np.zeros(0)]))],
                                              ["doc_id", "text_key", "score"])
     texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), F.coalesce("text", F.lit("")).alias("text"))
