@@ -102,13 +102,3 @@ def us_holidays(spark: SparkSession, first_year: int, last_year: int) -> DataFra
                                         lambda x: x.isNotNull()).alias("_h"))
     return (tagged.select(F.explode("_h").alias("holiday"), "ds")
             .withColumns({"lower_window": F.lit(0), "upper_window": F.lit(0)}))
-
-
-def shock_calendar(spark: SparkSession, start: dt.date | str = "2020-03-01",
-                   end: dt.date | str = "2021-05-01", name: str = "shock",
-                   lower_window: int = 0, upper_window: int = 1) -> DataFrame:
-    """One 'holiday' row per day of a demand shock, with spill-over window."""
-    return (day_spine(spark, start, end, "ds")
-            .select(F.lit(name).alias("holiday"), "ds",
-                    F.lit(lower_window).alias("lower_window"),
-                    F.lit(upper_window).alias("upper_window")))

@@ -8,7 +8,6 @@ on the session time zone.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -58,22 +57,11 @@ def minute_boundaries(start: str | Column, end: str | Column) -> Column:
     return minutes(end) - minutes(start)
 
 
-def not_in_keep_null(c: str | Column, values: Iterable) -> Column:
-    """`!x %in% values`: true for null x (the row is kept)."""
-    return ~F.coalesce(col(c).isin(list(values)), F.lit(False))
-
-
 def sum_or_zero(c: str | Column) -> Column:
     """Sum ignoring nulls; 0 when every value is null."""
     return F.coalesce(F.sum(col(c)), F.lit(0))
 
 
-def sum_null_poisoned(c: str | Column) -> Column:
-    """Sum where a single null makes the result null; null for no rows."""
-    c = col(c)
-    return F.when(F.count(F.when(c.isNull(), 1)) == 0, F.sum(c))
-
-
 def pct_change(cur: str | Column, prev: str | Column) -> Column:
     """cur / prev - 1 as double; null when prev is null or zero."""
     prev = col(prev).cast("double")

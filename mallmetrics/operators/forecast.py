@@ -277,15 +277,17 @@ def _solver(cps_by_key: dict):
 
 
 def logistic_gammas(k: float, m: float, deltas: np.ndarray, cps: np.ndarray) -> np.ndarray:
-    """Offset adjustments that keep the piecewise logistic trend continuous."""
-    gammas = np.zeros(len(cps))
-    k_prev, m_prev = k, m
-    for i, s in enumerate(cps):
-        k_next = k_prev + deltas[i]
-        gammas[i] = (s - m_prev) * (1.0 - k_prev / k_next) if k_next != 0 else 0.0
-        m_prev += gammas[i]
-        k_prev = k_next
-    return gammas
+    """Offset adjustments that keep the piecewise logistic trend continuous.
+
+    The exponent rate * (t - offset) is a line that bends at the changepoints.
+    Its height at each of them follows from the slopes before it; the offset of
+    the next piece is where that piece's own line crosses zero."""
+    if not len(cps):
+        return np.zeros(0)
+    slopes = k + np.cumsum(deltas)
+    slopes = np.where(np.abs(slopes) < 1e-12, 1e-12, slopes)
+    heights = k * (cps[0] - m) + np.concatenate([[0.0], np.cumsum(slopes[:-1] * np.diff(cps))])
+    return np.diff(cps - heights / slopes, prepend=m)
 
 
 def logistic_trend(t: np.ndarray, cap: np.ndarray, k: float, m: float, deltas: np.ndarray,
@@ -297,16 +299,18 @@ def logistic_trend(t: np.ndarray, cap: np.ndarray, k: float, m: float, deltas: n
     return cap / (1.0 + np.exp(-rate * (t - offset)))
 
 
-def _logistic_init(t, y, cap):
-    i0, i1 = int(np.argmin(t)), int(np.argmax(t))
-    T_ = max(t[i1] - t[i0], 1e-9)
-    y0 = min(max(y[i0], 0.01 * cap[i0]), 0.99 * cap[i0])
-    y1 = min(max(y[i1], 0.01 * cap[i1]), 0.99 * cap[i1])
-    r0, r1 = cap[i0] / y0, cap[i1] / y1
-    if abs(r0 - r1) <= 0.01:
-        r0 = 1.05 * r0
-    L0, L1 = math.log(r0 - 1.0), math.log(r1 - 1.0)
-    return (L0 - L1) / T_, L0 * T_ / (L0 - L1)
+def logistic_start(t: np.ndarray, y: np.ndarray, cap: np.ndarray) -> tuple[float, float]:
+    """Rate and offset of the logistic curve nearest to the whole series.
+
+    On the log-odds scale of y / cap the curve is the line k * (t - m), found by
+    least squares; values at or beyond the bounds count as 2 % or 98 %."""
+    share = np.clip(y / cap, 0.02, 0.98)
+    spread = np.sum((t - t.mean()) ** 2)
+    odds = np.log(share / (1 - share))
+    k = float(np.sum((t - t.mean()) * odds) / spread) if spread > 0 else 0.0
+    if abs(k) < 1e-3:
+        k = 1e-3
+    return k, float(t.mean() - odds.mean() / k)
 
 
 def fit_logistic(t: np.ndarray, y: np.ndarray, cap: np.ndarray, X: np.ndarray, cps_scale: float,
@@ -315,7 +319,7 @@ def fit_logistic(t: np.ndarray, y: np.ndarray, cap: np.ndarray, X: np.ndarray, c
     (Levenberg-Marquardt) with ridge priors; returns (k, m, deltas, beta, sigma)."""
     cps = np.array(changepoints())
     nc, p = len(cps), X.shape[1]
-    k0, m0 = _logistic_init(t, y, cap)
+    k0, m0 = logistic_start(t, y, cap)
     theta = np.concatenate([[k0, m0], np.zeros(nc), np.zeros(p)])
     prec = np.concatenate([[1 / TREND_PRIOR_SCALE ** 2] * 2, [1 / cps_scale ** 2] * nc, prior_precision(cps_scale)])
     active = np.concatenate([[True, True], np.ones(nc, bool), np.abs(X).sum(axis=0) > 0])

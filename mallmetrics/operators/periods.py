@@ -6,9 +6,8 @@ belong to several of them.  The comparison runs as one pass:
 
 1. the fact rows are first restricted to the envelope of all periods (a plain
    date range, so Parquet row groups / partitions outside it are skipped);
-2. a broadcast range join attaches every matching period (the period table is
-   size-checked; beyond the bound the periods are expanded to days and joined
-   on the day key instead);
+2. the periods are expanded to their days, and a join on the day attaches every
+   matching period;
 3. one aggregation per (key, period_type, date_order) with partial
    aggregation before the shuffle;
 4. CY / LY / LY2 are pivoted by conditional aggregation over the small
@@ -44,9 +43,6 @@ def period_envelope(periods: DataFrame):
     return row["lo"], row["hi"], row["n"]
 
 
-BROADCAST_PERIOD_ROWS = 10_000
-
-
 def attach_periods(rows: DataFrame, periods: DataFrame, day: str | Column,
                    prefilter: Column | None = None, envelope: tuple | None = None) -> DataFrame:
     """Inner range join: one output row per (row, period) with start <= day <= end.
@@ -55,13 +51,10 @@ def attach_periods(rows: DataFrame, periods: DataFrame, day: str | Column,
     (e.g. on a timestamp) so the envelope reaches the scan as a pushed filter.
     """
     day_col = F.col(day) if isinstance(day, str) else day
-    lo, hi, n = envelope or period_envelope(periods)
+    lo, hi, _ = envelope or period_envelope(periods)
     if lo is None:
         return rows.join(periods.limit(0), F.lit(False), "inner")
     rows = rows.where(prefilter if prefilter is not None else day_col.between(F.lit(lo), F.lit(hi)))
-    if n <= BROADCAST_PERIOD_ROWS:
-        return rows.join(F.broadcast(periods),
-                         (day_col >= F.col("start_date")) & (day_col <= F.col("end_date")), "inner")
     days = periods.withColumn("_pday", F.explode(F.sequence("start_date", "end_date")))
     return rows.withColumn("_pday", day_col).join(days, "_pday", "inner").drop("_pday")
 

@@ -5,9 +5,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from mallmetrics.functions.calendar import day_spine
 from mallmetrics.functions.columns import concat_null_as_empty, right_closed_bucket, ts_in_days, utc_date, utc_ts
 from mallmetrics.operators.periods import attach_periods, period_envelope, pivot_orders, select_periods
 from mallmetrics.operators.reshape import add_total_row, month_year_table
@@ -21,11 +22,19 @@ ACTIVITY_BREAKS = [0, 1, 5, 10, 50, 100]
 MATRIX_YEARS = [2021, 2022]
 ACTIVE_WINDOW_MONTHS = 18
 ACTIVE_PERIODS = ["Wk", "Lck-MTD", "Lck-YTD"]
+# The first month of the trend has a full window of contacts before it.
+TREND_FIRST_MONTH, TREND_LAST_MONTH = dt.date(2017, 7, 1), dt.date(2021, 12, 1)
 
 
-def activity_log(spark: SparkSession, tables: str, start: dt.date = LOG_START) -> DataFrame:
-    """Events of members (customers with a membership line) dated `start` or later."""
-    members = membership_lines(spark, tables).select("customer_id").distinct()
+def members_only(rows: DataFrame, spark: SparkSession, tables: str) -> DataFrame:
+    """`rows` of customers with a membership line.
+
+    A plain semi join: adaptive execution can split the rows of a customer with very many."""
+    return rows.join(membership_lines(spark, tables).select("customer_id"), "customer_id", "left_semi")
+
+
+def customer_events(spark: SparkSession, tables: str, start: dt.date = LOG_START) -> DataFrame:
+    """Contacts, membership transactions and logged receipts of all customers, dated `start` or later."""
     types = read_table(spark, tables, "contact_types")
     contacts = (read_table(spark, tables, "contacts")
                 .where((F.col("promo_id") != 0) & (F.col("contact_date") >= utc_ts(start)))
@@ -52,20 +61,25 @@ def activity_log(spark: SparkSession, tables: str, start: dt.date = LOG_START) -
                         concat_null_as_empty(F.col("tenant_code"), F.lit("-"), F.col("receipt_amount"))
                         .alias("detail"),
                         F.col("receipt_id").alias("event_id")))
-    events = contacts.unionByName(lines).unionByName(receipts)
-    return events.join(members, "customer_id", "left_semi").select(
-        "customer_id", "day", "source", F.col("cust_act").cast("int").alias("cust_act"), "detail", "event_id")
+    return contacts.unionByName(lines).unionByName(receipts).withColumn("cust_act", F.col("cust_act").cast("int"))
+
+
+def activity_log(spark: SparkSession, tables: str, start: dt.date = LOG_START) -> DataFrame:
+    """Events of members (customers with a membership line) dated `start` or later."""
+    return members_only(customer_events(spark, tables, start), spark, tables).select(
+        "customer_id", "day", "source", "cust_act", "detail", "event_id")
 
 
 def active_member_history(spark: SparkSession, tables: str) -> DataFrame:
     """Per (member, cust_act, year): counts by source, active-without-receipts flag, activity bucket."""
-    log = activity_log(spark, tables).withColumn("year", F.year("day")).where(F.col("year") != RUNNING_YEAR)
+    log = customer_events(spark, tables).withColumn("year", F.year("day")).where(F.col("year") != RUNNING_YEAR)
 
     def n(src):
         return F.nullif(F.count(F.when(F.col("source") == src, 1)), F.lit(0)).cast("long")
 
     per = log.groupBy("customer_id", "cust_act", "year").agg(
         n(SRC_CONTACT).alias("cc"), n(SRC_TXN).alias("txn"), n(SRC_RECEIPT).alias("rec"))
+    per = members_only(per, spark, tables)
     activ = (F.coalesce("cc", F.lit(0)) + F.coalesce("txn", F.lit(0))).cast("long")
     return per.select(
         "customer_id", "cust_act", F.col("year").cast("int").alias("year"), "cc", "txn", "rec",
@@ -74,11 +88,29 @@ def active_member_history(spark: SparkSession, tables: str) -> DataFrame:
         activ.alias("activ_count"), right_closed_bucket(activ, ACTIVITY_BREAKS).alias("bucket"))
 
 
+def member_activity_summary(spark: SparkSession, tables: str) -> DataFrame:
+    """How active members are, as three breakdowns of the yearly activity history.
+
+    'flag' and 'bucket' count member-years, 'members' counts distinct members
+    with and without receipts."""
+    history = active_member_history(spark, tables)
+    none = F.lit(None)
+    kinds = F.array(
+        F.struct(F.lit("flag").alias("breakdown"), F.col("cust_act"), none.cast("string").alias("bucket")),
+        F.struct(F.lit("bucket").alias("breakdown"), none.cast("int").alias("cust_act"), F.col("bucket")))
+    years = (history.select("act_no_rec", F.inline(kinds))
+             .groupBy("breakdown", "cust_act", "act_no_rec", "bucket").agg(F.count(F.lit(1)).alias("n")))
+    members = history.groupBy("act_no_rec").agg(F.countDistinct("customer_id").alias("n"))
+    return years.unionByName(members.select(F.lit("members").alias("breakdown"), none.cast("int").alias("cust_act"),
+                                            "act_no_rec", none.cast("string").alias("bucket"), "n"))
+
+
 def first_activity_per_customer_year(spark: SparkSession, tables: str) -> DataFrame:
     """First activity day and number of activities per (member, year)."""
-    log = activity_log(spark, tables).where(F.col("cust_act") == 1)
-    return (log.groupBy("customer_id", F.year("day").cast("int").alias("year"))
-            .agg(F.min("day").alias("first_day"), F.count(F.lit(1)).alias("activities")))
+    log = customer_events(spark, tables).where(F.col("cust_act") == 1)
+    first = (log.groupBy("customer_id", F.year("day").cast("int").alias("year"))
+             .agg(F.min("day").alias("first_day"), F.count(F.lit(1)).alias("activities")))
+    return members_only(first, spark, tables)
 
 
 def first_activity_month_matrix(spark: SparkSession, tables: str, years: list[int] = MATRIX_YEARS) -> DataFrame:
@@ -125,6 +157,35 @@ def active_members_scorecard(spark: SparkSession, tables: str) -> DataFrame:
     return pivot_orders(agg, ["grouping", "group_value"])
 
 
+def active_members_trend(spark: SparkSession, tables: str, first: dt.date = TREND_FIRST_MONTH,
+                         last: dt.date = TREND_LAST_MONTH) -> DataFrame:
+    """Members active within the last 18 months, for every month, with those gained and lapsed.
+
+    A month with activity keeps its customer active through the 18 months after
+    it, so each customer's history is a few stretches; starts and ends of
+    stretches are counted by month and summed up, and no event is repeated for
+    the months it counts in."""
+    number = lambda d: F.year(d) * 12 + F.month(d) - 1
+    since = dt.date(first.year + (first.month - 1 - ACTIVE_WINDOW_MONTHS) // 12, (first.month - 1 - ACTIVE_WINDOW_MONTHS) % 12 + 1, 1)
+    until = last.replace(day=28) + dt.timedelta(days=4)
+    until -= dt.timedelta(days=until.day)
+    months = (activity_events(spark, tables, (since, until)).select("customer_id", number("day").alias("active_in")).distinct())
+    by_customer = Window.partitionBy("customer_id").orderBy("active_in")
+    lapse = lambda month: month + ACTIVE_WINDOW_MONTHS + 1
+    stretches = months.select("active_in", F.lag("active_in").over(by_customer).alias("before"), F.lead("active_in").over(by_customer).alias("after"))
+    starts = F.when(F.col("before").isNull() | (F.col("active_in") > lapse(F.col("before"))), F.struct(F.col("active_in").alias("in_month"), F.lit(1).alias("change")))
+    ends = F.when(F.col("after").isNull() | (F.col("after") > lapse(F.col("active_in"))), F.struct(lapse(F.col("active_in")).alias("in_month"), F.lit(-1).alias("change")))
+    changes = (stretches.select(F.explode(F.array(starts, ends)).alias("c")).where("c is not null")
+               .groupBy(F.greatest("c.in_month", F.lit(first.year * 12 + first.month - 1)).alias("in_month"))
+               .agg(F.count(F.when(F.col("c.change") > 0, 1)).alias("gained"), F.count(F.when(F.col("c.change") < 0, 1)).alias("lapsed")))
+    calendar = day_spine(spark, first, last, "month").where(F.dayofmonth("month") == 1)
+    so_far = Window.orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)  # one row for each month
+    gained, lapsed = (F.coalesce(c, F.lit(0)) for c in ("gained", "lapsed"))
+    later = F.col("month") > F.lit(first)
+    return (calendar.join(changes, number("month") == F.col("in_month"), "left")
+            .select("month", F.sum(gained - lapsed).over(so_far).alias("active"), F.when(later, gained).alias("gained"), F.when(later, lapsed).alias("lapsed")))
+
+
 # Reference SQL (DuckDB, UTC session).
 ACTIVITY_LOG_SQL = """
 WITH lines AS (
@@ -212,3 +273,33 @@ agg AS (
 
 
 ACTIVE_MEMBERS_SCORECARD_SQL = _active_sql()
+
+MEMBER_ACTIVITY_SUMMARY_SQL = f"""
+WITH h AS ({ACTIVE_MEMBER_HISTORY_SQL})
+SELECT 'flag' AS breakdown, cust_act, act_no_rec, NULL AS bucket, count(*) AS n FROM h GROUP BY 2, 3
+UNION ALL SELECT 'bucket', NULL, act_no_rec, bucket, count(*) FROM h GROUP BY 3, 4
+UNION ALL SELECT 'members', NULL, act_no_rec, NULL, count(DISTINCT customer_id) FROM h GROUP BY 3
+"""
+
+ACTIVE_MEMBERS_TREND_SQL = """
+WITH months AS (SELECT CAST(unnest(generate_series(DATE '2017-07-01', DATE '2021-12-01', INTERVAL 1 MONTH)) AS DATE) AS month),
+events AS (
+  SELECT customer_id, CAST(transaction_date AS DATE) AS day FROM transactions t
+  WHERE status IN ('A', 'N') AND customer_id IS NOT NULL AND transaction_date IS NOT NULL
+    AND transaction_id IN (SELECT transaction_id FROM transaction_details)
+  UNION ALL
+  SELECT customer_id, CAST(contact_date AS DATE) FROM contacts
+  WHERE customer_id IS NOT NULL AND contact_type_id IN (SELECT contact_type_id FROM contact_types WHERE indicates_activity = 1)
+),
+active AS (SELECT DISTINCT month, customer_id FROM months JOIN events
+           ON day BETWEEN month - INTERVAL 18 MONTH AND last_day(month)),
+sides AS (
+  SELECT month, customer_id, 1 AS now, 0 AS before FROM active
+  UNION ALL SELECT CAST(month + INTERVAL 1 MONTH AS DATE), customer_id, 0, 1 FROM active WHERE month < DATE '2021-12-01'
+),
+each AS (SELECT month, customer_id, max(now) AS now, max(before) AS before FROM sides GROUP BY 1, 2)
+SELECT m.month, count(CASE WHEN now = 1 THEN 1 END) AS active,
+  CASE WHEN m.month > DATE '2017-07-01' THEN count(CASE WHEN now = 1 AND before = 0 THEN 1 END) END AS gained,
+  CASE WHEN m.month > DATE '2017-07-01' THEN count(CASE WHEN now = 0 AND before = 1 THEN 1 END) END AS lapsed
+FROM months m LEFT JOIN each USING (month) GROUP BY m.month
+"""

@@ -17,6 +17,10 @@ from pyspark.sql import functions as F
 from mallmetrics.operators.forecast import (KEY, Scenario, block_slices, design, forecast, spec_frame,
                                             training_rows)
 from mallmetrics.plans import series as S
+from mallmetrics.plans.contacts import wifi_daily_optins
+from mallmetrics.plans.members import new_members_daily_by_channel
+from mallmetrics.plans.receipts import receipts_daily_funnel
+from mallmetrics.plans.sales import sales_monthly
 from mallmetrics.session import checkpointed
 
 CUTOFF = dt.date(2022, 1, 1)       # full-history models train before this date
@@ -183,6 +187,32 @@ def forecast_holdout_overlay(spark: SparkSession, tables: str) -> DataFrame:
                          F.when(F.col("ds") < F.col("train_end"), "train").otherwise("holdout").alias("split"))
 
 
+def kpi_holdout_overlay(spark: SparkSession, tables: str) -> DataFrame:
+    """Actual revenue, receipt customers, wifi customers and new members next to
+    every scenario's forecast by date; `holdout` marks dates from the scenario's
+    cut-off on.
+
+    Zeros are actuals here, though the fits treat some of them as missing."""
+    zero_kept = lambda df, name, ds, y: df.select(F.lit(name).alias("series_id"), F.col(ds).alias("ds"), F.col(y).cast("double").alias("y"))
+    members = new_members_daily_by_channel(spark, tables).where(F.col("web_cent").isin("Center", "Web"))
+    actual = checkpointed(
+        zero_kept(sales_monthly(spark, tables), "revenue", "month", "sales")
+        .unionByName(zero_kept(receipts_daily_funnel(spark, tables), "receipts", "date", "uniq_cust"))
+        .unionByName(zero_kept(wifi_daily_optins(spark, tables), "wifi", "date", "distc_cust"))
+        .unionByName(members.select(F.concat(F.lit("members_"), F.lower("web_cent")).alias("series_id"), F.col("date").alias("ds"),
+                                    F.col("new_mem_count").cast("double").alias("y"))))
+    series = (S.revenue_series(spark, tables).unionByName(S.receipts_series(spark, tables))
+              .unionByName(S.wifi_series(spark, tables)).unionByName(S.member_series(spark, tables)))
+    specs = (_specs("revenue", REVENUE_SCENARIOS) + _specs("receipts", RECEIPTS_SCENARIOS) + _specs("wifi", WIFI_SCENARIOS)
+             + _specs("members_center", MEMBER_CENTER_SCENARIOS) + _specs("members_web", MEMBER_WEB_SCENARIOS))
+    floor = F.when(F.col("series_id").startswith("members_"), F.greatest("yhat", F.lit(0.0))).otherwise(F.col("yhat"))
+    scored = run_forecast(series, specs).select(*KEY, "ds", floor.alias("yhat"))
+    models = spec_frame(spark, specs).select(*KEY, "train_end")  # one row for each scenario
+    dated = actual.join(F.broadcast(models.select(*KEY)), "series_id")
+    return dated.join(scored, [*KEY, "ds"], "full_outer").join(F.broadcast(models), KEY).select(
+        F.col("series_id").alias("series"), F.substring("model", 2, 9).alias("model"), "ds", (F.col("ds") >= F.col("train_end")).alias("holdout"), "y", "yhat")
+
+
 def _future_frame_sql():
     from mallmetrics.plans.contacts import WIFI_DAILY_OPTINS_SQL
     from mallmetrics.plans.receipts import RECEIPTS_DAILY_FUNNEL_SQL

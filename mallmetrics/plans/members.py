@@ -147,8 +147,7 @@ def new_members_first_receipt(spark: SparkSession, tables: str) -> DataFrame:
     receipts is never paired with each of its lines.
     """
     lines = _cohort_lines(spark, tables)
-    receipts = _member_receipts(spark, tables).join(
-        lines.select("customer_id").distinct(), "customer_id", "left_semi")
+    receipts = _member_receipts(spark, tables)
     first_at = receipts.groupBy("customer_id").agg(F.min("created_on").alias("created_on"))
     firsts = (receipts.join(first_at, ["customer_id", "created_on"], "inner")
               .select("customer_id", "receipt_id", F.col("created_on").alias("first_receipt_at")))
@@ -159,13 +158,13 @@ def new_members_first_receipt(spark: SparkSession, tables: str) -> DataFrame:
 
 def receipt_retention_flags(spark: SparkSession, tables: str) -> DataFrame:
     """Members joined since 2019 by whether they logged receipts in 2020, 2021 or both."""
-    members = _cohort_lines(spark, tables).select("customer_id").distinct()
-    r = (_member_receipts(spark, tables).join(members, "customer_id", "left_semi")
-         .withColumn("yr", F.year(utc_date("created_on"))))
+    members = _cohort_lines(spark, tables).select("customer_id")
+    r = _member_receipts(spark, tables).withColumn("yr", F.year(utc_date("created_on")))
     per = (r.groupBy("customer_id")
            .agg(F.max((F.col("yr") == 2020).cast("int")).alias("y20"),
                 F.max((F.col("yr") == 2021).cast("int")).alias("y21"))
-           .where((F.col("y20") == 1) | (F.col("y21") == 1)))
+           .where((F.col("y20") == 1) | (F.col("y21") == 1))
+           .join(members, "customer_id", "left_semi"))
     flags = per.select(
         "customer_id",
         F.when(F.col("y20") == 1, "Yes_2020").otherwise("No_2020").alias("recp2020"),

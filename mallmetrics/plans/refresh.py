@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from mallmetrics.plans import activity, contacts, forecasts, goals, members, receipts, sales, traffic, web
 from mallmetrics.session import checkpoint_root, shared_dir
+from mallmetrics.sources.tables import TablesOn
 from mallmetrics.sources import write_csv, write_table
 
 BUNDLE_COLUMNS = ["source", "lookup", "type_name", "grouping", "group_value", "period_type", "gross_cy",
@@ -94,16 +95,27 @@ def _done(spark: SparkSession, path: str) -> bool:
 REFRESH_PARALLEL_JOBS = 4
 
 
+def refresh_dir(out_dir: str, as_of: dt.date) -> str:
+    """The folder of the outputs of one report date."""
+    return os.path.join(out_dir, f"report_date={as_of.isoformat()}")
+
+
 def kpi_refresh(spark: SparkSession, tables: str, out_dir: str, as_of: dt.date = traffic.AS_OF,
                 resume: bool = False, parallel_jobs: int = REFRESH_PARALLEL_JOBS) -> DataFrame:
     """Rebuild and write every output for `as_of`; returns a manifest
     (output, path, format, status) in a fixed order.
 
+    Every output is made from what was known at the end of `as_of`.  Each report
+    date has a folder of its own below `out_dir`, so `resume` continues a stopped
+    run and never keeps another date's outputs.
+
     Two phases: first the cleaned stages, staged scorecards, rankings,
     cohort and seasonal reports and the scenario grid (all independent);
     then the outputs made from staged copies (scorecard CSVs, the bundle,
     goal tables).  Within a phase outputs are written concurrently."""
     checkpoint_root(spark)   # settle the shared folder before any thread uses it
+    tables = TablesOn(tables, as_of)
+    out_dir = refresh_dir(out_dir, as_of)
 
     def path_of(name: str) -> str:
         return os.path.join(out_dir, name)

@@ -9,13 +9,51 @@ the same way when no Parquet copy exists.
 
 from __future__ import annotations
 
+import datetime as dt
 import posixpath
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from mallmetrics.functions.columns import utc_ts
 from mallmetrics.schemas import TABLES
 
+# When each growing table's rows became known.
+KNOWN_ON = {"traffic_counts": "count_date", "receipts": "created_on", "contacts": "created_on", "customers": "created_on",
+            "transactions": "created_on", "transaction_details": "created_on"}
+
+
+class TablesOn(str):
+    """A table folder as it was known at the end of a day.
+
+    Works wherever a folder is expected; readers leave out what came later."""
+
+    def __new__(cls, folder: str, day: dt.date):
+        self = super().__new__(cls, folder)
+        self.day = day
+        return self
+
+
+def known_rows(df: DataFrame, tables: str, name: str) -> DataFrame:
+    """`df` without rows that came after the day of `tables`, if it has one; undated rows stay."""
+    if not isinstance(tables, TablesOn):
+        return df
+    if name in KNOWN_ON:
+        came = F.col(KNOWN_ON[name])
+        return df.where(came.isNull() | (came < utc_ts(tables.day + dt.timedelta(days=1))))
+    if name == "lease_sales":
+        return df.where(F.col("date_key") <= int(tables.day.strftime("%Y%m%d")))
+    if name == "web_sessions":
+        day = F.to_date(F.when(F.col("day_index").rlike(r"^\d+/\d+/\d{4}$"), F.col("day_index")), "M/d/yyyy")
+        return df.where(day.isNull() | (day <= F.lit(tables.day)))
+    return df
+
+
+def known_days(df: DataFrame, tables: str, day: str) -> DataFrame:
+    """A series without the days of a zero-filled calendar that `tables` can't know yet."""
+    return df.where(F.col(day) <= F.lit(tables.day)) if isinstance(tables, TablesOn) else df
+
 
 def table_path(tables: str, name: str) -> str:
     return posixpath.join(tables, f"{name}.parquet")
@@ -28,11 +66,11 @@ def read_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
     the existence check is Spark's own path resolution."""
     schema = TABLES[name]
     try:
-        return spark.read.schema(schema).parquet(table_path(tables, name))
+        return known_rows(spark.read.schema(schema).parquet(table_path(tables, name)), tables, name)
     except AnalysisException as err:
         if "PATH_NOT_FOUND" not in str(err):
             raise
-    return spark.read.schema(schema).option("header", True).csv(posixpath.join(tables, f"{name}.csv"))
+    return known_rows(spark.read.schema(schema).option("header", True).csv(posixpath.join(tables, f"{name}.csv")), tables, name)
 
 
 def stream_table(spark: SparkSession, tables: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:

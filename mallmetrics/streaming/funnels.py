@@ -42,9 +42,12 @@ WIFI_LOGS, WIFI_CUSTOMERS = "wifi_logs", "wifi_customers"
 
 def daily_sink(path: str):
     """foreachBatch writer: replace the daily table at `path` with the batch's
-    complete result (one row per day, so a single small task writes it)."""
+    complete result.
+
+    One row per day fits one file; the exchange before it leaves the stateful
+    aggregation its own tasks."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.coalesce(1).write.mode("overwrite").parquet(path)
+        batch.repartition(1).write.mode("overwrite").parquet(path)
     return write
 
 
@@ -73,9 +76,11 @@ def _distinct_customers_by_day(rows: DataFrame, alias: str) -> DataFrame:
 
 
 def start_receipts_funnel(spark: SparkSession, tables: str, state_dir: str, checkpoint: str,
-                          trigger_once: bool = False) -> list[StreamingQuery]:
-    """Start the two streams (counts and dollars; distinct customers) of the receipts funnel."""
-    r = stream_table(spark, tables, "receipts", max_files_per_trigger=1).where(valid_receipt())
+                          trigger_once: bool = False, max_files_per_trigger: int | None = None) -> list[StreamingQuery]:
+    """Start the two streams (counts and dollars; distinct customers) of the receipts funnel.
+
+    A batch takes all new files unless `max_files_per_trigger` bounds it."""
+    r = stream_table(spark, tables, "receipts", max_files_per_trigger).where(valid_receipt())
     r = r.select(utc_date("created_on").alias("date"), utc_date("purchase_date").alias("purchase_day"),
                  "customer_id", "receipt_amount")
     r = r.where(F.trunc("purchase_day", "month") == F.trunc("date", "month"))
@@ -117,9 +122,11 @@ def receipts_stream_daily_funnel(spark: SparkSession, tables: str, state_dir: st
 
 
 def start_wifi_optins(spark: SparkSession, tables: str, state_dir: str, checkpoint: str,
-                      trigger_once: bool = False) -> list[StreamingQuery]:
-    """Start the two streams (opt-ins; distinct customers) of the daily wifi series."""
-    contacts = stream_table(spark, tables, "contacts", max_files_per_trigger=1)
+                      trigger_once: bool = False, max_files_per_trigger: int | None = None) -> list[StreamingQuery]:
+    """Start the two streams (opt-ins; distinct customers) of the daily wifi series.
+
+    A batch takes all new files unless `max_files_per_trigger` bounds it."""
+    contacts = stream_table(spark, tables, "contacts", max_files_per_trigger)
     closed = read_table(spark, tables, "centers").where(F.col("is_closed")).select("center_id")
     rows = (wifi_optin_rows(contacts, read_table(spark, tables, "contact_types"), closed)
             .select("contact_id", utc_date("contact_date").alias("date"), "customer_id"))

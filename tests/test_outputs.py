@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from mallmetrics.plans.receipts import (receipt_amount_quantiles_approx, receipts_daily_customers_approx,
                                         receipts_valid_clean)
-from mallmetrics.plans.traffic import save_traffic_daily, traffic_daily_clean, traffic_scorecard
+from mallmetrics.plans.traffic import AS_OF, save_traffic_daily, traffic_daily_clean, traffic_scorecard
 from mallmetrics.sources import write_csv
 from tests.conftest import table_dir
 
@@ -65,18 +65,19 @@ def test_approx_quantiles_rank_within_one_percent(spark):
 
 
 def test_refresh_resumes_after_a_stop(spark):
-    from mallmetrics.plans.refresh import kpi_refresh
+    from mallmetrics.plans.refresh import kpi_refresh, refresh_dir
 
     out = tempfile.mkdtemp(prefix="refresh-")
     tables = table_dir("sf0.001")
+    dated = refresh_dir(out, AS_OF)
     # a run that stopped after its first output
-    save_traffic_daily(traffic_daily_clean(spark, tables), os.path.join(out, "traffic_daily_clean"))
+    save_traffic_daily(traffic_daily_clean(spark, tables), os.path.join(dated, "traffic_daily_clean"))
     first = {r.output: r.status for r in kpi_refresh(spark, tables, out, resume=True).collect()}
     assert first["traffic_daily_clean"] == "kept"
     assert all(s == "written" for name, s in first.items() if name != "traffic_daily_clean")
     again = {r.output: r.status for r in kpi_refresh(spark, tables, out, resume=True).collect()}
     assert set(again) == set(first) and set(again.values()) == {"kept"}
-    bundle = spark.read.option("header", True).csv(os.path.join(out, "scorecard_bundle"))
+    bundle = spark.read.option("header", True).csv(os.path.join(dated, "scorecard_bundle"))
     assert bundle.count() > 0 and "lookup" in bundle.columns
 
 

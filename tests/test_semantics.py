@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from mallmetrics.functions.calendar import report_date, us_holidays
 from mallmetrics.functions.columns import (concat_null_as_empty, date_range_label, minute_boundaries,
-                                           not_in_keep_null, pct_change, right_closed_bucket, sum_null_poisoned,
+                                           pct_change, right_closed_bucket,
                                            sum_or_zero, utc_date)
 from mallmetrics.operators.periods import attach_periods, pivot_orders
 from mallmetrics.operators.reshape import add_total_row, month_year_table
@@ -17,17 +17,10 @@ from mallmetrics.operators.reshape import add_total_row, month_year_table
 UTC = dt.timezone.utc
 
 
-def test_not_in_keeps_null_rows(spark):
-    df = spark.createDataFrame([("a",), ("b",), (None,)], "x string")
-    kept = sorted(df.where(not_in_keep_null("x", ["a"])).collect(), key=lambda r: str(r.x))
-    assert [r.x for r in kept] == [None, "b"]
-
-
-def test_sum_of_all_null_group_is_zero_and_poisoned_sum_is_null(spark):
+def test_sum_of_all_null_group_is_zero(spark):
     df = spark.createDataFrame([("g", None), ("g", None), ("h", 1), ("h", None), ("k", 2)], "g string, v long")
-    out = {r.g: (r.s0, r.sp) for r in df.groupBy("g").agg(sum_or_zero("v").alias("s0"),
-                                                          sum_null_poisoned("v").alias("sp")).collect()}
-    assert out == {"g": (0, None), "h": (1, None), "k": (2, 2)}
+    out = {r.g: r.s0 for r in df.groupBy("g").agg(sum_or_zero("v").alias("s0")).collect()}
+    assert out == {"g": 0, "h": 1, "k": 2}
 
 
 def test_pct_change_null_for_zero_or_missing_divisor(spark):
@@ -119,16 +112,6 @@ def test_date_range_label(spark):
     assert df.select(date_range_label("a", "b").alias("l")).first().l == "[2022-01-01 - 2022-01-23]"
 
 
-def test_broadcast_hint_only_below_the_row_bound(spark):
-    from mallmetrics.operators.joins import broadcast_if_small
-
-    _, hinted = broadcast_if_small(spark.range(50), max_rows=50)
-    assert hinted
-    big, hinted = broadcast_if_small(spark.range(51), max_rows=50)
-    assert not hinted
-    assert big.count() == 51
-
-
 def test_one_pass_scorecard_equals_per_period_loop(spark):
     import random
 
