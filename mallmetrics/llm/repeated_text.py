@@ -25,7 +25,9 @@ from mallmetrics.llm.tables import corpus_table, joined_by_text, kept_table
 
 WINDOW = 50
 ANCHOR_BYTES = 16
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 21
+#: Passages are sorted in so many groups for each shuffle partition; a group is held in memory.
+SORT_GROUPS = 16
 POSITION_BITS = 24
 BLOCK = 1 << 23
 
@@ -68,7 +70,7 @@ def _anchors(parts: int):
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column("doc_id").to_numpy()
-            for first, data, offsets in text_slices(batch.column("text"), 8 * SLICE_BYTES):
+            for first, data, offsets in text_slices(batch.column("text"), SLICE_BYTES):
                 starts, _, hashes = window_anchors(data, offsets)
                 docs = ids[first + np.searchsorted(offsets, starts, side="right") - 1]
                 order = np.lexsort((docs, hashes))
@@ -128,7 +130,7 @@ def _passages(parts: int):
     def passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, keys = batch.column("doc_id").to_numpy(), batch.column("text_key").to_numpy()
-            for at, data, offsets in text_slices(batch.column("text"), 8 * SLICE_BYTES):
+            for at, data, offsets in text_slices(batch.column("text"), SLICE_BYTES):
                 first, last, hashes = window_anchors(data, offsets)
                 rows = np.searchsorted(offsets, first, side="right") - 1
                 shared = batch.column("shared").slice(at, len(offsets) - 1)
@@ -254,7 +256,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
               .groupBy(F.when(F.col("kind") < 2, F.col("part")).otherwise(-1 - F.pmod(F.xxhash64("docs"), F.lit(parts)))).applyInArrow(_shared, "doc_id long, hash long"))
     shared = kept_table(shared.groupBy(F.col("doc_id").alias("shared_id")).agg(F.collect_set("hash").alias("shared")), "shared_anchors")
     passages = texts.join(shared, F.col("doc_id") == F.col("shared_id")).select("doc_id", "text_key", "text", "shared")
-    passages = kept_table(passages.mapInArrow(_passages(parts), "doc_id long, text_key long, start long, end long, part int, passage binary"), "passages")
+    passages = kept_table(passages.mapInArrow(_passages(parts * SORT_GROUPS), "doc_id long, text_key long, start long, end long, part int, passage binary"), "passages")
     found = passages.where("passage is not null").groupBy("part").applyInArrow(_repeats, "doc_id long, text_key long, start long, end long")
     return passages.where("passage is null").select("doc_id", "text_key", "start", "end").union(found)
 
