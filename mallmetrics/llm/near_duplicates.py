@@ -124,7 +124,8 @@ def _confirm(percent: int):
 def confirmed_links(docs: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     """The candidate pairs whose full shingle sets have a similarity of `percent` or more."""
     pairs = kept_table(pairs, "pairs")
-    wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
+    # Written first, so that Spark knows the size of the ids before it decides whether texts must be exchanged.
+    wanted = kept_table(pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct(), "wanted")
     texts = kept_table(docs.select(F.col("doc_id").cast("long"), "text").where("text is not null").join(wanted, "doc_id", "left_semi"), "texts")
     both = (pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
             .select("a", "b", "text_a", "text_b"))
