@@ -123,31 +123,29 @@ def smallest_holder(names: np.ndarray, docs: np.ndarray) -> np.ndarray:
     return smallest
 
 
-def _passages(parts: int):
+def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Text around the shared anchors of each document.
 
     Within a slice, equal passages are kept once, for the smallest doc_id; for the others they are repeats already (no bytes)."""
-    def passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids, keys = batch.column("doc_id").to_numpy(), batch.column("text_key").to_numpy()
-            for at, data, offsets in text_slices(batch.column("text"), SLICE_BYTES):
-                first, last, hashes = window_anchors(data, offsets)
-                rows = np.searchsorted(offsets, first, side="right") - 1
-                shared = batch.column("shared").slice(at, len(offsets) - 1)
-                counts = np.diff(shared.offsets.to_numpy())
-                flat = shared.flatten().to_numpy().view(np.uint64)
-                pair = lambda row, h: mix(h + row.astype(np.uint64) * np.uint64(PRIME))
-                keep = np.isin(pair(rows, hashes), pair(np.repeat(np.arange(len(counts)), counts), flat))
-                first, end, hashes, rows = first[keep], last[keep] + WINDOW, hashes[keep], rows[keep]
-                docs = ids[at + rows]
-                smallest = smallest_holder(span_hashes(data, first, end), docs)
-                raw, begin = data.tobytes(), offsets[rows]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(docs), pa.array(keys[at + rows]), pa.array(first - begin), pa.array(end - begin),
-                     pa.array((hashes % np.uint64(parts)).astype(np.int32)),
-                     pa.array([raw[a:b] if own else None for a, b, own in zip(first.tolist(), end.tolist(), docs == smallest)], pa.binary())],
-                    ["doc_id", "text_key", "start", "end", "part", "passage"])
-    return passages
+    for batch in batches:
+        ids, keys = batch.column("doc_id").to_numpy(), batch.column("text_key").to_numpy()
+        for at, data, offsets in text_slices(batch.column("text"), SLICE_BYTES):
+            first, last, hashes = window_anchors(data, offsets)
+            rows = np.searchsorted(offsets, first, side="right") - 1
+            shared = batch.column("shared").slice(at, len(offsets) - 1)
+            counts = np.diff(shared.offsets.to_numpy())
+            flat = shared.flatten().to_numpy().view(np.uint64)
+            pair = lambda row, h: mix(h + row.astype(np.uint64) * np.uint64(PRIME))
+            keep = np.isin(pair(rows, hashes), pair(np.repeat(np.arange(len(counts)), counts), flat))
+            first, end, hashes, rows = first[keep], last[keep] + WINDOW, hashes[keep], rows[keep]
+            docs = ids[at + rows]
+            smallest = smallest_holder(span_hashes(data, first, end), docs)
+            raw, begin = data.tobytes(), offsets[rows]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(docs), pa.array(keys[at + rows]), pa.array(first - begin), pa.array(end - begin),
+                 pa.array(hashes.view(np.int64)),
+                 pa.array([raw[a:b] if own else None for a, b, own in zip(first.tolist(), end.tolist(), docs == smallest)], pa.binary())],
+                ["doc_id", "text_key", "start", "end", "anchor", "passage"])
 
 
 def suffix_order(text: np.ndarray) -> np.ndarray:
@@ -190,20 +188,45 @@ def eight_bytes(text: np.ndarray) -> np.ndarray:
     return padded
 
 
+def joined_bytes(column: pa.ChunkedArray) -> np.ndarray:
+    """The bytes of all values of a binary column without nulls, one after the other."""
+    parts = [np.zeros(0, np.uint8)]
+    for chunk in column.chunks:
+        chunk = chunk.cast(pa.large_binary())
+        _, offsets, data = chunk.buffers()
+        if len(chunk) and data is not None:
+            bounds = np.frombuffer(offsets, np.int64)
+            parts.append(np.frombuffer(data, np.uint8)[bounds[chunk.offset]:bounds[chunk.offset + len(chunk)]])
+    return np.concatenate(parts)
+
+
 def _split_known(table: pa.Table) -> tuple[pa.Table, pa.Table]:
     """The passages that a smaller doc_id holds as a whole, and the rest, which must be compared."""
-    data = np.frombuffer(b"".join(table.column("passage").to_pylist()), np.uint8)
+    data = joined_bytes(table.column("passage"))
     ends = np.cumsum(table.column("end").to_numpy() - table.column("start").to_numpy())
     docs = table.column("doc_id").to_numpy()
     known = docs > smallest_holder(span_hashes(data, np.concatenate([[0], ends[:-1]]), ends), docs)
     return table.filter(pa.array(known)).select(["doc_id", "text_key", "start", "end"]), table.filter(pa.array(~known))
 
 
+def _comparable(table: pa.Table) -> pa.Table:
+    """The passages whose anchor several documents still have; no other has a window in common with another document."""
+    anchors, docs = table.column("anchor").to_numpy(), table.column("doc_id").to_numpy()
+    order = np.lexsort((docs, anchors))
+    groups = np.flatnonzero(np.diff(anchors[order], prepend=anchors[order[:1]] - 1))
+    sizes = np.diff(groups, append=len(order))
+    several = docs[order[groups]] != docs[order[groups + sizes - 1]]
+    return table.take(pa.array(np.sort(order[np.repeat(several, sizes)])))
+
+
 def _repeats(table: pa.Table) -> pa.Table:
     """Of one part's passages, the bytes whose window a smaller doc_id holds too."""
     whole, table = _split_known(table)
+    table = _comparable(table)
+    if not len(table):
+        return whole
     lengths = (table.column("end").to_numpy() - table.column("start").to_numpy())
-    text = np.frombuffer(b"".join(table.column("passage").to_pylist()), np.uint8)
+    text = joined_bytes(table.column("passage"))
     begin = np.cumsum(lengths) - lengths
     owner = np.repeat(np.arange(len(lengths)), lengths)
     place = np.arange(len(text)) - begin[owner]
@@ -256,8 +279,8 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
               .groupBy(F.when(F.col("kind") < 2, F.col("part")).otherwise(-1 - F.pmod(F.xxhash64("docs"), F.lit(parts)))).applyInArrow(_shared, "doc_id long, hash long"))
     shared = kept_table(shared.groupBy(F.col("doc_id").alias("shared_id")).agg(F.collect_set("hash").alias("shared")), "shared_anchors")
     passages = texts.join(shared, F.col("doc_id") == F.col("shared_id")).select("doc_id", "text_key", "text", "shared")
-    passages = kept_table(passages.mapInArrow(_passages(parts * SORT_GROUPS), "doc_id long, text_key long, start long, end long, part int, passage binary"), "passages")
-    found = passages.where("passage is not null").groupBy("part").applyInArrow(_repeats, "doc_id long, text_key long, start long, end long")
+    passages = kept_table(passages.mapInArrow(_passages, "doc_id long, text_key long, start long, end long, anchor long, passage binary"), "passages")
+    found = passages.where("passage is not null").groupBy(F.pmod("anchor", F.lit(parts * SORT_GROUPS))).applyInArrow(_repeats, "doc_id long, text_key long, start long, end long")
     return passages.where("passage is null").select("doc_id", "text_key", "start", "end").union(found)
 
 

@@ -21,7 +21,7 @@ def kept_table(df: DataFrame, name: str) -> DataFrame:
     Later jobs read the written copy instead of recomputing it, and the loss of
     an executor costs nothing that was written."""
     path = shared_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
