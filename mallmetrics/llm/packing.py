@@ -25,7 +25,9 @@ SEQUENCE_TOKENS = 4096
 END_OF_TEXT = 1
 TOKENIZER_FILE = "word_bpe_49k.json"
 #: Distinct words whose tokens a task remembers before it starts anew.
-REMEMBERED_WORDS = 1 << 19
+REMEMBERED_WORDS = 1 << 18
+#: Texts are tokenised in slices of about so many bytes, which bounds the memory of a task.
+SLICE_BYTES = 1 << 20
 #: Pieces of one length are ranked in so many groups, so that a frequent length is no burden for one task.
 RANK_GROUPS = 64
 
@@ -117,7 +119,7 @@ def _pieces(tokenizer_json: str, limit: int):
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = WordTokens(tokenizer_json)
         for batch in batches:
-            for first, data, offsets in text_slices(batch.column("text")):
+            for first, data, offsets in text_slices(batch.column("text"), SLICE_BYTES):
                 ids, counts = tokens.of_slice(data, offsets)
                 rows, piece, start, length, crc, at = [], [], [], [], [], 0
                 for row, n in enumerate(counts.tolist()):
