@@ -27,8 +27,13 @@ BANDS, BAND_PLACES = 24, 4
 PLACES = BANDS * BAND_PLACES
 EMPTY = np.uint64((1 << 64) - 1)
 #: In a band's group of up to so many distinct documents every pair is confirmed.
-#: In a larger group each document is confirmed against the group's most typical one.
+#: In a larger group each document is confirmed against the group's most typical one first,
+#: then what this leaves apart is compared in blocks.
 PAIRED_GROUP = 12
+#: A block holds about so many shingles; a short document counts as LEAST_SHINGLES.
+BLOCK_SHINGLES, LEAST_SHINGLES = 1 << 18, 256
+#: Shingles of two blocks are compared in runs of so many.
+BLOCK_COLUMNS = 4096
 
 
 def similarity_sketches(rows: np.ndarray, hashes: np.ndarray, count: int, places: int = PLACES) -> np.ndarray:
@@ -79,16 +84,21 @@ def document_sketches(docs: DataFrame) -> DataFrame:
     return texts.mapInArrow(_sketch, "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>")
 
 
-def candidate_pairs(sketches: DataFrame) -> DataFrame:
-    """Pairs (a < b) of documents with different sets that share a band key.
+def band_members(sketches: DataFrame) -> DataFrame:
+    """Documents with different sets that share a band key: band, doc_id, single (the key of one band alone), size (of the group).
 
-    Copies of one set are represented by their smallest doc_id.  The number of
-    pairs grows with the number of documents, also in very large groups."""
+    Copies of one set are represented by their smallest doc_id."""
     sets = (sketches.where("n_shingles > 0 and doc_id is not null").groupBy("set_a", "set_b", "n_shingles")
             .agg(F.min("doc_id").alias("doc_id"), F.any_value("bands").alias("bands")))
-    keys = kept_table(sets.select("doc_id", F.explode("bands").alias("band")), "bands")
+    keys = kept_table(sets.select("doc_id", F.posexplode("bands").alias("place", "band")).select("doc_id", "band", (F.col("place") < BANDS).alias("single")), "bands")
     groups = keys.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
-    members = kept_table(keys.join(groups, "band"), "members")
+    return kept_table(keys.join(groups, "band"), "members")
+
+
+def candidate_pairs(members: DataFrame) -> DataFrame:
+    """Pairs (a < b) to confirm first: all of small band groups, those with the most typical document of large ones.
+
+    Their number grows with the number of documents, also in very large groups."""
     typical = members.groupBy("doc_id").agg(F.sum("size").alias("weight"))
     small = members.where(F.col("size") <= PAIRED_GROUP)
     pairs = small.select("band", F.col("doc_id").alias("a")).join(small.select("band", F.col("doc_id").alias("b")), "band").where("a < b")
@@ -132,6 +142,81 @@ def confirmed_links(docs: DataFrame, pairs: DataFrame, percent: int) -> DataFram
     return both.mapInArrow(_confirm(percent), "a long, b long")
 
 
+def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for first, data, offsets in text_slices(batch.column("text")):
+            n = len(offsets) - 1
+            rows, hashes = distinct_shingles(data, offsets, SHINGLE_WORDS)
+            bounds = np.searchsorted(rows, np.arange(n + 1))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id").slice(first, n), pa.array(np.diff(bounds)),
+                 pa.array([hashes[a:b].tobytes() for a, b in zip(bounds, bounds[1:])], pa.binary())], ["doc_id", "n_shingles", "shingles"])
+
+
+def similar_sets(left: list[np.ndarray], right: list[np.ndarray], percent: int) -> np.ndarray:
+    """For each set of `left` and each of `right`: is their similarity `percent` or more?"""
+    sides = [(np.repeat(np.arange(len(side)), [len(s) for s in side]), np.concatenate(side)) for side in (left, right)]
+    common = np.intersect1d(sides[0][1], sides[1][1])
+    shared = np.zeros((len(left), len(right)), np.float32)
+    for start in range(0, len(common), BLOCK_COLUMNS):
+        some = common[start:start + BLOCK_COLUMNS]
+        holds = []
+        for side, (rows, hashes) in zip((left, right), sides):
+            column = np.searchsorted(some, hashes).clip(max=len(some) - 1)
+            found = some[column] == hashes
+            holds.append(np.zeros((len(side), len(some)), np.float32))
+            holds[-1][rows[found], column[found]] = 1
+        shared += holds[0] @ holds[1].T
+    sizes = np.array([len(s) for s in left])[:, None] + np.array([len(s) for s in right])
+    return (100 * shared.astype(np.int64) >= percent * (sizes - shared.astype(np.int64))) & (shared > 0)
+
+
+def _block_links(percent: int):
+    def block_links(table: pa.Table) -> pa.Table:
+        """Links that connect what similar sets connect between the two sides of a pair of blocks; at most one for each document."""
+        sides = [table.filter(pa.array(table.column("apart").to_numpy() == apart)) for apart in (True, False)]
+        if not all(map(len, sides)):
+            return pa.table({"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64())})
+        ids = [side.column("doc_id").to_numpy() for side in sides]
+        similar = similar_sets(*([np.frombuffer(s, np.uint64) for s in side.column("shingles").to_pylist()] for side in sides), percent)
+        a, b = np.nonzero(similar)
+        labels = [i.copy() for i in ids]
+        while (labels[0][a] != labels[1][b]).any():
+            np.minimum.at(labels[0], a, labels[1][b])
+            np.minimum.at(labels[1], b, labels[0][a])
+        nodes, labels = np.concatenate(ids), np.concatenate(labels)
+        return pa.table({"a": nodes[nodes != labels], "b": labels[nodes != labels]})
+    return block_links
+
+
+def remaining_links(docs: DataFrame, members: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """Links between members of one large band group that `groups` (node, component) leave apart.
+
+    Everything outside a band group's largest component is compared with the
+    whole group.  Both sides are dealt into blocks, so that no task holds a group."""
+    large = members.where((F.col("size") > PAIRED_GROUP) & F.col("single")).select("band", "doc_id")
+    large = large.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+    large = kept_table(large, "large_groups")
+    main = (large.groupBy("band", "component").count().groupBy("band")
+            .agg(F.max(F.struct("count", "component"))["component"].alias("main"), F.count("*").alias("parts")).where("parts > 1"))
+    split = kept_table(large.join(main, "band").select("band", "doc_id", (F.col("component") != F.col("main")).alias("apart")), "split_groups")
+    texts = docs.select(F.col("doc_id").cast("long"), "text").where("text is not null").join(split.select("doc_id").distinct(), "doc_id", "left_semi")
+    sets = kept_table(texts.mapInArrow(_shingle_sets, "doc_id long, n_shingles long, shingles binary").where("n_shingles > 0"), "shingle_sets")
+    weight = F.greatest("n_shingles", F.lit(LEAST_SHINGLES))
+    blocks = lambda total: F.ceil(F.coalesce(total, F.lit(0)) / BLOCK_SHINGLES).cast("int")
+    sized = split.join(sets.select("doc_id", "n_shingles"), "doc_id").groupBy("band").agg(
+        blocks(F.sum(F.when(F.col("apart"), weight))).alias("apart_blocks"), blocks(F.sum(weight)).alias("all_blocks"))
+    # A document outside the largest component stands on both sides.
+    dealt = split.join(sized, "band").withColumn("apart", F.explode(F.when(F.col("apart"), F.array(F.lit(True), F.lit(False))).otherwise(F.array(F.lit(False)))))
+    own = F.pmod(F.xxhash64("doc_id"), F.when(F.col("apart"), F.col("apart_blocks")).otherwise(F.col("all_blocks"))).cast("int")
+    others = F.when(F.col("apart"), F.col("all_blocks")).otherwise(F.col("apart_blocks"))
+    dealt = (dealt.where("apart_blocks > 0").withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), others - 1)))
+             .select("band", "doc_id", "apart", F.when(F.col("apart"), F.col("own")).otherwise(F.col("other")).alias("apart_block"),
+                     F.when(F.col("apart"), F.col("other")).otherwise(F.col("own")).alias("all_block")))
+    return (dealt.join(sets.select("doc_id", "shingles"), "doc_id").groupBy("band", "apart_block", "all_block")
+            .applyInArrow(_block_links(percent), "a long, b long"))
+
+
 def near_duplicate_groups(docs: DataFrame, percent: int = 85) -> DataFrame:
     """Group documents that are linked, directly or through others, by similar text.
 
@@ -143,8 +228,12 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 85) -> DataFrame:
     A document without doc_id is its own group and stays.  Rows that repeat a
     doc_id count as one document.  Other columns are not read."""
     sketches = kept_table(document_sketches(docs), "sketches")
-    links = confirmed_links(docs, candidate_pairs(sketches), percent)
+    members = band_members(sketches)
+    links = kept_table(confirmed_links(docs, candidate_pairs(members), percent), "confirmed")
     groups = connected_components(links)
+    more = kept_table(remaining_links(docs, members, groups, percent), "more_links")
+    if not more.isEmpty():
+        groups = connected_components(groups.toDF("a", "b").union(more))
     named = sketches.drop("bands")
     copies = named.where("n_shingles > 0").groupBy("set_a", "set_b", "n_shingles").agg(F.min("doc_id").alias("node"))
     labelled = copies.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import collections
 import hashlib
+import random
 import re
 
 import pytest
@@ -43,6 +44,29 @@ def test_near_duplicate_groups_equal_all_pairs(spark):
     assert all(r.kept == (r.doc_id == r.component_id) for r in got)
 
 
+def test_large_families_of_near_copies_stay_together(spark):
+    rng = random.Random(8)
+    base, rows = prose(1, 300).split(), []
+    for doc in range(1200):
+        words = list(base)
+        for place in rng.sample(range(300), 3):
+            words[place] = f"new{rng.random()}"
+        rows.append((doc, " ".join(words)))
+    sets = [{tuple(words[i:i + 5]) for i in range(296)} for words in (text.split() for _, text in rows)]
+    group, left = {}, set(range(len(rows)))
+    while left:
+        first = min(left)
+        left.remove(first)
+        reached = [first]
+        for a in reached:
+            group[a] = first
+            near = {b for b in left if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])}
+            left -= near
+            reached += near
+    got = near_duplicates.near_duplicate_groups(documents(spark, rows)).collect()
+    assert {r.doc_id: r.component_id for r in got} == group
+
+
 def test_one_document_of_each_group_stays(spark):
     docs = documents(spark, near_copies())
     left = near_duplicates.without_near_duplicates(docs)
