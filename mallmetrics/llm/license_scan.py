@@ -4,7 +4,8 @@ Rolling word k-grams of the documents are joined to the places where licence
 templates hold the same k-gram.  Hits of one passage lie on one diagonal: their
 place in the document minus their place in the template is the same.  Votes are
 summed by diagonal, diagonals that lie close together (a word more or less) are
-merged, and a passage counts when it covers enough of its template.
+merged, and a passage counts when it covers enough of its template and holds
+the words that tell its license from similar ones.
 """
 
 from __future__ import annotations
@@ -29,10 +30,13 @@ LEAST_COVER = 0.6
 
 @dataclass(frozen=True)
 class Template:
-    """`exact`: every word must be there in a row; else most of the passage suffices."""
+    """`exact`: every word must be there in a row; else most of the passage suffices.
+
+    `deciding`: words in a row, as in similar licenses they are not; one of these must stand in the passage."""
     label: str
     text: str
     exact: bool = False
+    deciding: tuple[str, ...] = ()
 
 
 PHRASES = (Template("mit", "under the mit license", True), Template("apache-2", "apache license version 2", True),
@@ -40,44 +44,61 @@ PHRASES = (Template("mit", "under the mit license", True), Template("apache-2",
 #: Notices by which widespread licenses announce themselves in a file.
 NOTICES = (
     Template("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated "
-             "documentation files the software to deal in the software without restriction"),
-    Template("apache-2", "licensed under the apache license version 2 0 the license you may not use this file except in compliance with the license"),
-    Template("gpl", "licensed under the gnu general public license"),
-    Template("gpl", "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license"),
+             "documentation files the software to deal in the software without restriction", deciding=("deal in",)),
+    Template("apache-2", "licensed under the apache license version 2 0 the license you may not use this file except in compliance with the license",
+             deciding=("apache",)),
+    Template("gpl", "licensed under the gnu general public license", deciding=("gnu general",)),
+    Template("gpl", "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license",
+             deciding=("gnu general",)),
     Template("bsd", "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met"),
-    Template("cc-by-nc", "this work is licensed under a creative commons attribution noncommercial 4 0 international license"),
+    Template("cc-by-nc", "this work is licensed under a creative commons attribution noncommercial 4 0 international license",
+             deciding=("noncommercial", "non commercial")),
 )
 TEMPLATES = PHRASES + NOTICES
 
 
-def template_grams(templates: tuple[Template, ...]) -> list[tuple[int, int, int]]:
-    """Template number, place and hash of every k-gram of the templates."""
+def phrase_grams(text: str, size: int) -> list[int]:
+    """Hashes of the runs of `size` words of `text`."""
+    (_, data, offsets), = text_slices(pa.array([text]))
+    return gram_hashes(word_hashes(data, offsets, LETTER_WORD)[0], size).view(np.int64).tolist()
+
+
+def template_grams(templates: tuple[Template, ...]) -> list[tuple[int, int, int, int, bool]]:
+    """Template number, place, hash and number of words of every k-gram of the templates, and of their deciding words (last: True)."""
     out = []
     for number, template in enumerate(templates):
-        (_, data, offsets), = text_slices(pa.array([template.text]))
-        grams = gram_hashes(word_hashes(data, offsets, LETTER_WORD)[0], GRAM_WORDS)
-        out += [(number, place, int(gram)) for place, gram in enumerate(grams.view(np.int64))]
+        out += [(number, place, gram, GRAM_WORDS, False) for place, gram in enumerate(phrase_grams(template.text, GRAM_WORDS))]
+        # All ways to write the deciding words stand where the template has the first of them.
+        place = len(template.text[:template.text.index(template.deciding[0])].split()) if template.deciding else 0
+        out += [(number, place, *phrase_grams(words, len(words.split())), len(words.split()), True) for words in template.deciding]
     return out
 
 
-def _hits(wanted: list[int]):
-    wanted = np.unique(np.array(wanted, np.int64)).view(np.uint64)
-    wanted.sort()
+def _hits(templates: tuple[Template, ...]):
+    grams_of = {}
+    for _, _, gram, size, _ in template_grams(templates):
+        grams_of.setdefault(size, set()).add(gram)
+    wanted_of = {size: np.sort(np.array(list(grams), np.int64).view(np.uint64)) for size, grams in grams_of.items()}
 
     def hits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, data, offsets in text_slices(batch.column("text")):
                 words, counts = word_hashes(data, offsets, LETTER_WORD)
-                grams = gram_hashes(words, GRAM_WORDS)
-                at = np.flatnonzero(wanted[np.searchsorted(wanted, grams).clip(max=len(wanted) - 1)] == grams)
                 ends = np.cumsum(counts)
-                rows = np.searchsorted(ends, at, side="right")
-                inside = at + GRAM_WORDS <= ends[rows] if len(at) else np.zeros(0, bool)
-                at, rows = at[inside], rows[inside]
+                found = []
+                for size, wanted in wanted_of.items():
+                    grams = gram_hashes(words, size)
+                    at = np.flatnonzero(wanted[np.searchsorted(wanted, grams).clip(max=len(wanted) - 1)] == grams)
+                    rows = np.searchsorted(ends, at, side="right")
+                    inside = at + size <= ends[rows] if len(at) else np.zeros(0, bool)
+                    found.append((at[inside], rows[inside], grams[at[inside]]))
+                at, rows, grams = (np.concatenate(x) for x in zip(*found))
+                order = np.argsort(at, kind="stable")
+                at, rows, grams = at[order], rows[order], grams[order]
                 bounds = np.searchsorted(rows, np.arange(len(counts) + 1)).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(c).slice(first, len(counts)) for c in ("doc_id", "text_key")]
-                    + [pa.array(counts), pa.ListArray.from_arrays(bounds, pa.array(grams[at].view(np.int64))),
+                    + [pa.array(counts), pa.ListArray.from_arrays(bounds, pa.array(grams.view(np.int64))),
                        pa.ListArray.from_arrays(bounds, pa.array(at - (ends - counts)[rows]))],
                     ["doc_id", "text_key", "n_words", "grams", "places"])
     return hits
@@ -88,20 +109,22 @@ def license_passages(hits: DataFrame, templates: tuple[Template, ...]) -> DataFr
 
     `hits`: doc_id, text_key and the arrays grams and places of k-grams that a template holds."""
     spark = hits.sparkSession
-    places = spark.createDataFrame(template_grams(templates), "template int, template_place long, gram long")
-    sizes = spark.createDataFrame([(n, len(t.text.split()) - GRAM_WORDS + 1, t.exact) for n, t in enumerate(templates)], "template int, size int, exact boolean")
+    places = spark.createDataFrame(template_grams(templates), "template int, template_place long, gram long, gram_words int, deciding boolean").drop("gram_words")
+    sizes = spark.createDataFrame([(n, len(t.text.split()) - GRAM_WORDS + 1, t.exact, not t.deciding) for n, t in enumerate(templates)],
+                                  "template int, size int, exact boolean, alone boolean")
     votes = (hits.select("doc_id", "text_key", F.explode(F.arrays_zip("grams", "places")).alias("hit"))
              .select("doc_id", "text_key", F.col("hit.grams").alias("gram"), F.col("hit.places").alias("place")).distinct()
              .join(places, "gram").withColumn("diagonal", F.col("place") - F.col("template_place")).join(sizes, "template"))
-    diagonals = (votes.groupBy("doc_id", "text_key", "template", "size", "exact", "diagonal")
-                 .agg(F.collect_set("template_place").alias("covered")))
+    diagonals = (votes.groupBy("doc_id", "text_key", "template", "size", "exact", "alone", "diagonal")
+                 .agg(F.collect_set(F.when(~F.col("deciding"), F.col("template_place"))).alias("covered"), F.max("deciding").alias("decided")))
     order = Window.partitionBy("doc_id", "text_key", "template").orderBy("diagonal")
     apart = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(order) > NEIGHBOUR_WORDS, F.lit(True)) | F.col("exact")
     passages = (diagonals.withColumn("apart", apart.cast("int")).withColumn("passage", F.sum("apart").over(order))
-                .groupBy("doc_id", "text_key", "template", "size", "exact", "passage")
-                .agg(F.min("diagonal").alias("first_word"), F.size(F.array_distinct(F.flatten(F.collect_list("covered")))).alias("votes")))
+                .groupBy("doc_id", "text_key", "template", "size", "exact", "alone", "passage")
+                .agg(F.min(F.when(F.size("covered") > 0, F.col("diagonal"))).alias("first_word"), F.max("decided").alias("decided"),
+                     F.size(F.array_distinct(F.flatten(F.collect_list("covered")))).alias("votes")))
     cover = F.col("votes") / F.col("size")
-    return (passages.where(F.when(F.col("exact"), F.col("votes") == F.col("size")).otherwise(cover >= LEAST_COVER))
+    return (passages.where(F.when(F.col("exact"), F.col("votes") == F.col("size")).otherwise((cover >= LEAST_COVER) & (F.col("alone") | F.col("decided"))))
             .select("doc_id", "text_key", "template", F.greatest("first_word", F.lit(0)).alias("first_word"), cover.alias("cover")))
 
 
@@ -116,7 +139,7 @@ def scan_licenses(docs: DataFrame, phrases: tuple[Template, ...] = PHRASES, noti
     results.  Other columns are not read."""
     templates = phrases + notices
     texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), F.coalesce("text", F.lit("")).alias("text"))
-    hits = kept_table(texts.mapInArrow(_hits([g for _, _, g in template_grams(templates)]),
+    hits = kept_table(texts.mapInArrow(_hits(templates),
                                        "doc_id long, text_key long, n_words long, grams array<long>, places array<long>"), "license_hits")
     base = F.col("template") < len(phrases)
     label = F.element_at(F.array(*[F.lit(t.label) for t in templates]), F.col("template") + 1)

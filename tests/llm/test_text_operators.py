@@ -164,6 +164,17 @@ def test_license_phrases_and_notices(spark):
     assert told[1] == told[6] == (0, None, None, "", "") and all(0 <= r.score <= 1 for r in got)
 
 
+def test_notices_of_similar_licenses_are_told_apart(spark):
+    creative = "This work is licensed under a Creative Commons Attribution%s 4.0 International License."
+    gnu = "This program is free software; you can redistribute it and/or modify it under the terms of the GNU %sGeneral Public License"
+    rows = [(1, creative % "", ""), (2, creative % "-ShareAlike", ""), (3, creative % "-NonCommercial", "cc-by-nc"), (4, creative % "-Non-Commercial", "cc-by-nc"),
+            (5, creative % "-NonCommercial-ShareAlike", "cc-by-nc"), (6, gnu % "", "gpl"), (7, gnu % "Lesser ", ""), (8, gnu % "Affero ", ""),
+            (9, "Licensed under the GNU Lesser General Public License", ""), (10, "Licensed under the GNU General Public License", "gpl"),
+            (11, license_scan.NOTICES[1].text.replace("apache", "educational community"), "")]
+    got = license_scan.scan_licenses(documents(spark, [row[:2] for row in rows])).collect()
+    assert {r.doc_id: r.labels for r in got} == {doc: labels for doc, _, labels in rows}
+
+
 @pytest.mark.parametrize("run", [
     near_duplicates.near_duplicate_groups, repeated_text.without_repeats, secret_scan.scanned_documents, license_scan.scan_licenses,
     lambda docs: decontamination.benchmark_hits(docs, docs.selectExpr("doc_id as item_id", "text"))])
