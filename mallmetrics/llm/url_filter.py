@@ -30,7 +30,7 @@ RULES = (
     UrlRule("block", "net", "/es/"), UrlRule("block", "net", "/fr/"),
 )
 DAMPING, PASSES = 0.85, 10
-#: A host is blocked if its distrust exceeds its trust by more than this part of all distrust.
+#: A host is blocked if its distrust exceeds its trust by more than this part of its trust (sums of equal parts may differ by rounding).
 BLOCK_ABOVE = 1e-6
 
 
@@ -70,7 +70,8 @@ def host_links(pages: DataFrame) -> DataFrame:
 def host_scores(pages: DataFrame, rules: tuple[UrlRule, ...] = RULES) -> DataFrame:
     """Trust and distrust of every host that a seed reaches: host, trust, distrust.
 
-    Seeds are the hosts that rules allow, or block, on at least half of their pages."""
+    Seeds are the hosts that rules allow, or block, on at least half of their pages.
+    Scores are in pages of seeds, so hosts elsewhere in the table do not change them."""
     links = kept_table(host_links(pages), "host_links")
     ways = links.select(F.lit("trust").alias("kind"), "source", "target", "weight").union(
         links.select(F.lit("distrust"), "target", "source", "weight"))
@@ -81,8 +82,7 @@ def host_scores(pages: DataFrame, rules: tuple[UrlRule, ...] = RULES) -> DataFra
                                           F.count(F.when(F.col("verdict") == "block", 1)).alias("distrust"), F.count("*").alias("pages"))
     seeds = (pages_of.select("host", "pages", F.stack(F.lit(2), F.lit("trust"), "trust", F.lit("distrust"), "distrust").alias("kind", "count"))
              .where("2 * count >= pages"))
-    totals = seeds.groupBy("kind").agg(F.sum("count").alias("all"))
-    seeds = kept_table(seeds.join(totals, "kind").select("kind", "host", (F.col("count") / F.col("all")).alias("score")), "host_seeds")
+    seeds = kept_table(seeds.select("kind", "host", F.col("count").cast("double").alias("score")), "host_seeds")
     scores = seeds
     for _ in range(PASSES):
         passed = (scores.join(ways.withColumnRenamed("source", "host"), ["kind", "host"])
@@ -102,7 +102,7 @@ def judge_pages(pages: DataFrame, rules: tuple[UrlRule, ...] = RULES) -> DataFra
     scores = kept_table(host_scores(pages, rules), "host_verdicts").withColumnRenamed("host", "scored_host")
     urls = pages.select("page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
     urls = urls.withColumn("fit", fitting_rule(F.col("host"), F.col("path"), rules))
-    suspect = F.coalesce(F.col("distrust") - F.col("trust") > BLOCK_ABOVE, F.lit(False))
+    suspect = F.coalesce(F.col("distrust") > F.col("trust") * (1 + BLOCK_ABOVE), F.lit(False))
     return urls.join(scores, urls["host"] == scores["scored_host"], "left").select(
         "page_id", "host", "path", F.col("fit.rule").alias("rule"),
         F.coalesce("fit.verdict", F.when(suspect, "block").otherwise("allow")).alias("verdict"), "trust", "distrust")

@@ -26,6 +26,15 @@ def test_rules_and_links_decide_on_pages(spark):
     assert url_filter.judge_pages(pages.limit(0)).count() == 0
 
 
+def test_verdicts_do_not_depend_on_pages_elsewhere(spark):
+    link = '<a href="http://bad.net/fr/1">'
+    rows = [(1, "http://bad.net/fr/2", ""), (2, "http://friend.org/1", link), (3, "http://good.com/", '<a href="http://known.org/">'), (4, "http://known.org/", "")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    many = spark.range(10, 1_000_010).selectExpr("id as page_id", "concat('http://many.net/fr/', id) as url", "'' as html")
+    alone, among = ({r.page_id: r.verdict for r in url_filter.judge_pages(p).where("page_id < 10").collect()} for p in (pages, pages.union(many)))
+    assert alone == among == {1: "block", 2: "block", 3: "allow", 4: "allow"}
+
+
 def test_nearest_vectors_equal_all_cosines(spark):
     rng = np.random.default_rng(3)
     vectors = [(i, rng.normal(size=16).tolist()) for i in range(400)]
