@@ -1,7 +1,8 @@
 """Finding benchmark passages in a corpus through a positional inverted index.
 
 The corpus is counted once for the benchmark's words.  Every benchmark window
-is then looked up by its rarest word: the index stores where those words stand
+is then looked up by its rarest words, so many that one of them is in place
+wherever most of the window is: the index stores where those words stand
 in the corpus, together with the words around each place, so that the other
 words of a window can be intersected at their own offsets.  Everything runs
 as DataFrame operations; no row of the index depends on another document.
@@ -41,17 +42,21 @@ def benchmark_windows(benchmark: DataFrame) -> DataFrame:
 
 
 def rarest_words(windows: DataFrame, docs: DataFrame) -> DataFrame:
-    """`windows` with the word of each that the corpus uses least, and its place in the window.
+    """`windows` with the words of each that the corpus uses least, and their places in the window: one row for each.
 
-    Windows with a word that the corpus never uses are left out: they occur nowhere."""
+    A nearby passage may differ in some places of the window.  One place more is
+    looked up, so one of them always holds its word.  Words that the corpus never
+    uses are among these places but need no lookup."""
     vocabulary = kept_table(windows.select(F.explode("window").alias("word")).distinct(), "vocabulary")
     used = (docs.select(F.explode(text_words(F.col("text"))).alias("as_written"))
             .select(ascii_lower(F.col("as_written")).alias("word")).join(vocabulary, "word").groupBy("word").count())
     used = kept_table(used, "word_counts")
     words = windows.select("item_id", "window", F.posexplode("window").alias("place", "word"))
-    return (words.join(used, "word", "left").groupBy("item_id", "window")
-            .agg(F.min(F.struct(F.coalesce("count", F.lit(0)).alias("uses"), "word", "place")).alias("rarest"))
-            .where("rarest.uses > 0").select("item_id", "window", "rarest.word", "rarest.place"))
+    by_use = F.array_sort(F.collect_list(F.struct(F.coalesce("count", F.lit(0)).alias("uses"), "word", "place")))
+    may_differ = F.size("window") - F.ceil(F.size("window") * NEARBY_SHARE).cast("int")
+    return (words.join(used, "word", "left").groupBy("item_id", "window").agg(by_use.alias("by_use"))
+            .select("item_id", "window", F.explode(F.slice("by_use", F.lit(1), may_differ + 1)).alias("rare"))
+            .where("rare.uses > 0").select("item_id", "window", "rare.word", "rare.place"))
 
 
 def word_postings(docs: DataFrame, words: DataFrame) -> DataFrame:

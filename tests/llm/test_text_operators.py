@@ -152,6 +152,26 @@ def test_benchmark_hits_equal_a_scan_of_all_windows(spark):
     assert clean.schema == docs.schema and clean.count() == sum(not w[2] for w in want)
 
 
+def test_nearby_passages_equal_a_scan_of_all_places(spark):
+    rng = random.Random(5)
+    item = [f"w{i % 17}" for i in range(24)]
+    rows = [(0, " ".join(f"w{i}" for i in range(16)))]  # w16 stands in the benchmark and nowhere else
+    for doc in range(1, 40):
+        words = ["before"] * 3 + item + ["after"] * 3
+        for place in [19, *rng.sample(range(30), doc % 8)]:
+            words[place] = rng.choice(("other", "w3"))
+        rows.append((doc, " ".join(words)))
+    want = {}
+    for doc, text in rows:
+        words, near = text.split(), 0
+        for start in range(len(words)):
+            in_place = [sum(a == b for a, b in zip(item[i:i + 10], words[start:])) for i in range(15)]
+            near += 7 <= max(in_place) < 10
+        want[doc] = near
+    benchmark = spark.createDataFrame([("a", " ".join(item))], "item_id string, text string")
+    assert {r.doc_id: r.n_nearby for r in decontamination.benchmark_hits(documents(spark, rows), benchmark).collect()} == want
+
+
 def test_license_phrases_and_notices(spark):
     notice = license_scan.NOTICES[0].text.split()
     rows = ODD + [(10, "Under the MIT License! under the mit, license"), (11, "CC BY-NC; cc by"), (12, " ".join(notice[:9] + ["new"] + notice[9:])),
