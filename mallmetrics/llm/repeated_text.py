@@ -7,7 +7,8 @@ only one document has rule out most text.  The text around the others is dealt
 out by anchor and sorted there as suffixes, in two stages: suffixes smaller than
 their successors are sorted directly, the rest follow from them by a scan of the
 buckets of first bytes.  Neighbours in that order with WINDOW common bytes are
-the repeats.
+the repeats.  Anchors with too much text for one task are not sorted: their
+windows are dealt out one by one, and equal windows meet by their own bytes.
 """
 
 from __future__ import annotations
@@ -26,8 +27,10 @@ from mallmetrics.llm.tables import corpus_table, joined_by_text, kept_table
 WINDOW = 50
 ANCHOR_BYTES = 16
 SLICE_BYTES = 1 << 21
-#: Passages are sorted in so many groups for each shuffle partition; a group is held in memory.
+#: Passages are sorted in at least so many groups for each shuffle partition; a group is held in memory.
 SORT_GROUPS = 16
+#: A group should hold no more bytes of passages; of one that does, anchors with an eighth of it or more are taken out.
+GROUP_BYTES = 1 << 22
 POSITION_BITS = 24
 BLOCK = 1 << 23
 
@@ -271,6 +274,24 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
 
 
+def frequent_anchors(passages: DataFrame, groups: int) -> DataFrame:
+    """Anchors (column anchor) with so much text that their sort group, of `groups`, would be too large."""
+    group, size = F.pmod("anchor", F.lit(groups)), F.sum(F.col("end") - F.col("start"))
+    full = passages.groupBy(group.alias("full")).agg(size.alias("size")).where(F.col("size") > GROUP_BYTES).select("full")
+    return (passages.join(F.broadcast(full), group == F.col("full"), "left_semi").groupBy("anchor").agg(size.alias("size"))
+            .where(F.col("size") >= GROUP_BYTES // 8).select("anchor"))
+
+
+def repeated_windows(passages: DataFrame) -> DataFrame:
+    """Windows of the passages that a smaller doc_id holds too, found without sorting: doc_id, text_key, start, end."""
+    windows = (passages.withColumn("skip", F.explode(F.sequence(F.lit(0), (F.col("end") - F.col("start") - WINDOW).cast("int"))))
+               .select("doc_id", "text_key", (F.col("start") + F.col("skip")).alias("start"),
+                       F.substring("passage", F.col("skip") + 1, F.lit(WINDOW)).alias("window")))
+    holders = windows.groupBy("window").agg(F.min("doc_id").alias("holder"), F.max("doc_id").alias("last")).where("last > holder")
+    return (windows.join(holders.drop("last"), "window").where("doc_id > holder")
+            .select("doc_id", "text_key", "start", (F.col("start") + WINDOW).alias("end")))
+
+
 def repeated_passages(docs: DataFrame) -> DataFrame:
     """Bytes of every document that stand in a window which a smaller doc_id holds too: doc_id, text_key, start, end; spans may overlap."""
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -280,7 +301,13 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     shared = kept_table(shared.groupBy(F.col("doc_id").alias("shared_id")).agg(F.collect_set("hash").alias("shared")), "shared_anchors")
     passages = texts.join(shared, F.col("doc_id") == F.col("shared_id")).select("doc_id", "text_key", "text", "shared")
     passages = kept_table(passages.mapInArrow(_passages, "doc_id long, text_key long, start long, end long, anchor long, passage binary"), "passages")
-    found = passages.where("passage is not null").groupBy(F.pmod("anchor", F.lit(parts * SORT_GROUPS))).applyInArrow(_repeats, "doc_id long, text_key long, start long, end long")
+    open_passages = passages.where("passage is not null")
+    size = open_passages.agg(F.sum(F.col("end") - F.col("start"))).first()[0] or 0
+    groups = max(parts * SORT_GROUPS, 2 * size // GROUP_BYTES)
+    frequent = kept_table(frequent_anchors(open_passages, groups), "frequent_anchors")
+    sorted_apart = open_passages.join(F.broadcast(frequent), "anchor", "left_anti").select(open_passages.columns)
+    found = sorted_apart.groupBy(F.pmod("anchor", F.lit(groups))).applyInArrow(_repeats, "doc_id long, text_key long, start long, end long")
+    found = found.union(repeated_windows(open_passages.join(F.broadcast(frequent), "anchor", "left_semi")))
     return passages.where("passage is null").select("doc_id", "text_key", "start", "end").union(found)
 
 

@@ -75,9 +75,7 @@ def test_one_document_of_each_group_stays(spark):
     assert ids == [0, 1, 2, 3, 4, 5, 6, 90, 150] + list(range(200, 220))
 
 
-def test_repeated_bytes_equal_a_scan_of_all_windows(spark):
-    shared = prose(3, 30)
-    rows = ODD + [(10, prose(4, 20) + shared), (11, shared[5:] + prose(5, 9) + shared[:70]), (12, "é" + shared), (13, "ab" * 60), (14, "b" + "ab" * 40)]
+def rows_without_repeats(rows):
     seen, want = {}, []
     for doc, text in rows:
         data = (text or "").encode()
@@ -92,11 +90,33 @@ def test_repeated_bytes_equal_a_scan_of_all_windows(spark):
                 gone[i:i + 50] = b"\1" * 50
         kept = bytes(b for b, g in zip(data, gone) if not g)
         want.append((doc, len(data), sum(gone), len(re.findall(b"\1+", gone)), hashlib.sha256(kept).hexdigest()))
+    return want
+
+
+def test_repeated_bytes_equal_a_scan_of_all_windows(spark):
+    shared = prose(3, 30)
+    rows = ODD + [(10, prose(4, 20) + shared), (11, shared[5:] + prose(5, 9) + shared[:70]), (12, "é" + shared), (13, "ab" * 60), (14, "b" + "ab" * 40)]
+    want = rows_without_repeats(rows)
     got = repeated_text.without_repeats(documents(spark, rows)).collect()
     assert collections.Counter(map(tuple, got)) == collections.Counter(want)
     assert sum(w[2] for w in want) > 0
 
 
+def test_a_line_of_many_documents_does_not_fill_one_sort_group(spark, monkeypatch):
+    line = "This line stands in all of the documents. "
+    rows = [(i, prose(i, 5) + line + prose(i % 900, 12)) for i in range(1500)]
+    limit, sort = 20_000, repeated_text._repeats
+
+    def bounded(table):
+        assert sum(len(p) for p in table.column("passage").to_pylist()) <= 2 * limit
+        return sort(table)
+
+    monkeypatch.setattr(repeated_text, "GROUP_BYTES", limit, raising=False)
+    monkeypatch.setattr(repeated_text, "_repeats", bounded)
+    got = repeated_text.without_repeats(documents(spark, rows)).collect()
+    assert collections.Counter(map(tuple, got)) == collections.Counter(rows_without_repeats(rows))
+
+
 def test_secrets_equal_python_patterns_and_can_be_masked(spark):
     # All credentials here are made up for the test.
     rows = ODD + [(10, 'a "Token" : "abc" api_key=  nothing secret=ÀÉ token=😀'), (11, "😀 PassWord = hunter2hunter2 AKIA" + "Z9" * 9 + " AKIA12"),
