@@ -1,11 +1,10 @@
 """Finding benchmark passages in a corpus through a positional inverted index.
 
-The corpus is counted once for the benchmark's words.  Every benchmark window
-is then looked up by its rarest words, so many that one of them is in place
-wherever most of the window is: the index stores where those words stand
-in the corpus, together with the words around each place, so that the other
-words of a window can be intersected at their own offsets.  Everything runs
-as DataFrame operations; no row of the index depends on another document.
+Every benchmark window is cut into pairs of words.  The index stores where those
+pairs stand in the corpus, together with the words around each place.  A window
+is looked up by its rarest pairs, so many that one of them is in place wherever
+most of the window is, and its other words are intersected at their own offsets.
+Everything runs as DataFrame operations; no row of the index depends on another document.
 """
 
 from __future__ import annotations
@@ -18,6 +17,9 @@ from mallmetrics.llm.tables import corpus_table, joined_by_text, kept_table
 WINDOW_WORDS = 10
 #: A window stands nearby if at least this share of its words is in place.
 NEARBY_SHARE = 0.7
+BLOCK_WORDS = 32
+#: The key of a text's end in the index.
+END_OF_TEXT = 0
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -41,39 +43,60 @@ def benchmark_windows(benchmark: DataFrame) -> DataFrame:
             .select("item_id", F.slice("words", F.col("start"), F.lit(WINDOW_WORDS)).alias("window")).distinct())
 
 
-def rarest_words(windows: DataFrame, docs: DataFrame) -> DataFrame:
-    """`windows` with the words of each that the corpus uses least, and their places in the window: one row for each.
-
-    A nearby passage may differ in some places of the window.  One place more is
-    looked up, so one of them always holds its word.  Words that the corpus never
-    uses are among these places but need no lookup."""
-    vocabulary = kept_table(windows.select(F.explode("window").alias("word")).distinct(), "vocabulary")
-    used = (docs.select(F.explode(text_words(F.col("text"))).alias("as_written"))
-            .select(ascii_lower(F.col("as_written")).alias("word")).join(vocabulary, "word").groupBy("word").count())
-    used = kept_table(used, "word_counts")
-    words = windows.select("item_id", "window", F.posexplode("window").alias("place", "word"))
-    by_use = F.array_sort(F.collect_list(F.struct(F.coalesce("count", F.lit(0)).alias("uses"), "word", "place")))
+def window_pairs(windows: DataFrame) -> DataFrame:
+    """`windows` with the pairs of words that each is cut into (key, place): one row for each; a window of one word has that as its pair."""
+    places = F.sequence(F.lit(0), F.greatest(F.size("window") - 2, F.lit(0)), F.lit(2))
+    pair = lambda place: F.struct(F.xxhash64(F.get("window", place), F.get("window", place + 1)).alias("key"), place.alias("place"))
+    return windows.select("item_id", "window", F.explode(F.transform(places, pair)).alias("pair")).select("item_id", "window", "pair.*")
+
+
+def pair_postings(docs: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The positional index of `pairs` (column key) over `docs`.
+
+    One row for each place where such a pair stands: doc_id, text_key (a hash of
+    the text), key, position, and `around`, the words from WINDOW_WORDS - 1
+    before it to as many behind it, of which `ahead` stand before it.  Each
+    document also has one row for the end of its text, with END_OF_TEXT as key.
+
+    Texts are cut into short blocks, each with the words around it, so that no
+    row is longer than a block."""
+    around = WINDOW_WORDS - 1
+    alone = not pairs.where(F.size("window") == 1).isEmpty()
+    wanted = kept_table(pairs.select("key").distinct().union(docs.sparkSession.range(END_OF_TEXT, END_OF_TEXT + 1)), "index_keys")
+    texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), text_words(F.col("text")).alias("words"))
+
+    def block(start: Column) -> Column:
+        ahead = F.least(start, F.lit(around))
+        words = F.slice("words", start - ahead + 1, ahead + BLOCK_WORDS + around)
+        return F.struct(start.alias("start"), ahead.alias("ahead"), F.transform(words, ascii_lower).alias("words"), (start + BLOCK_WORDS > F.size("words")).alias("is_last"))
+
+    # Outer explosions, as arrays are never empty here and would be built twice to find that out.
+    blocks = texts.select("doc_id", "text_key", F.explode_outer(F.transform(F.sequence(F.lit(0), F.size("words"), F.lit(BLOCK_WORDS)), block)).alias("block"))
+    blocks = blocks.select("doc_id", "text_key", "block.*")
+    own = F.slice("words", F.col("ahead") + 1, F.lit(BLOCK_WORDS))
+    keys = F.transform(own, lambda word, i: F.struct(i.alias("nth"), F.xxhash64(word, F.get("words", F.col("ahead") + i + 1)).alias("key")))
+    if alone:
+        keys = F.concat(keys, F.transform(own, lambda word, i: F.struct(i.alias("nth"), F.xxhash64(word).alias("key"))))
+    end = F.struct(F.size(own).alias("nth"), F.lit(END_OF_TEXT).cast("long").alias("key"))
+    places = blocks.select("doc_id", "text_key", "start", "ahead", "words", F.explode_outer(F.when(F.col("is_last"), F.array_append(keys, end)).otherwise(keys)).alias("at"))
+    position, before = F.col("start") + F.col("at.nth"), F.least(F.col("start") + F.col("at.nth"), F.lit(around))
+    return (places.withColumn("key", F.col("at.key")).join(wanted, "key")
+            .select("doc_id", "text_key", "key", position.cast("long").alias("position"), before.alias("ahead"),
+                    F.when(F.col("key") != END_OF_TEXT, F.slice("words", F.col("ahead") + F.col("at.nth") - before + 1, F.lit(1 + 2 * around))).alias("around")))
+
+
+def rarest_pairs(pairs: DataFrame, index: DataFrame) -> DataFrame:
+    """The rows of `pairs` that windows are looked up by: those of each window that the corpus uses least.
+
+    A nearby passage may differ in some places of the window, and each of them
+    spoils one pair.  One pair more is looked up, so one always stands as it is.
+    Pairs that the corpus never uses are among these but need no lookup."""
+    uses = index.groupBy("key").count()
+    by_use = F.array_sort(F.collect_list(F.struct(F.coalesce("count", F.lit(0)).alias("uses"), "key", "place")))
     may_differ = F.size("window") - F.ceil(F.size("window") * NEARBY_SHARE).cast("int")
-    return (words.join(used, "word", "left").groupBy("item_id", "window").agg(by_use.alias("by_use"))
+    return (pairs.join(uses, "key", "left").groupBy("item_id", "window").agg(by_use.alias("by_use"))
             .select("item_id", "window", F.explode(F.slice("by_use", F.lit(1), may_differ + 1)).alias("rare"))
-            .where("rare.uses > 0").select("item_id", "window", "rare.word", "rare.place"))
-
-
-def word_postings(docs: DataFrame, words: DataFrame) -> DataFrame:
-    """The positional index of `words` (column word) over `docs`.
-
-    One row for each place of such a word: doc_id, text_key (a hash of the
-    text), word, position, and `around`, the words from WINDOW_WORDS - 1 before
-    it to as many behind it, of which `ahead` stand before it.  Each document
-    also has one row for the end of its text, with an empty word."""
-    wanted = kept_table(words.select("word").distinct().union(docs.sparkSession.sql("select '' as word")), "index_words")
-    places = (docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), text_words(F.col("text")).alias("words"))
-              .select("doc_id", "text_key", "words", F.posexplode(F.array_append("words", F.lit(""))).alias("position", "as_written")))
-    ahead = F.least(F.col("position"), F.lit(WINDOW_WORDS - 1))
-    around = F.slice("words", F.col("position") - ahead + 1, F.lit(2 * WINDOW_WORDS - 1))
-    return (places.withColumn("word", ascii_lower(F.col("as_written"))).join(wanted, "word")
-            .select("doc_id", "text_key", "word", F.col("position").cast("long"), ahead.alias("ahead"),
-                    F.when(F.col("word") != "", F.transform(around, ascii_lower)).alias("around")))
+            .where("rare.uses > 0").select("item_id", "window", "rare.key", "rare.place"))
 
 
 def benchmark_hits(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -86,12 +109,13 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     Null and empty texts have no words and no hits; neither have empty
     benchmarks.  Equal rows get equal results.  Other columns are not read."""
-    windows = kept_table(rarest_words(kept_table(benchmark_windows(benchmark), "windows"), docs), "rarest_words")
-    index = kept_table(word_postings(docs, windows), "postings")
+    pairs = kept_table(window_pairs(benchmark_windows(benchmark)), "window_pairs")
+    index = kept_table(pair_postings(docs, pairs), "postings")
+    windows = kept_table(rarest_pairs(pairs, index), "rarest_pairs")
     size, first = F.size("window"), F.col("ahead") - F.col("place")
     aligned = F.slice("around", F.greatest(first, F.lit(0)) + 1, size)
     in_place = F.size(F.filter(F.arrays_zip(F.col("window").alias("w"), F.slice("around", first + 1, size).alias("a")), lambda x: x["w"] == x["a"]))
-    found = (index.where("word <> ''").join(windows, "word").where(first >= 0)
+    found = (index.where(F.col("key") != END_OF_TEXT).join(windows, "key").where(first >= 0)
              .select("doc_id", "text_key", "item_id", (F.col("position") - F.col("place")).alias("start"), size.alias("size"),
                      (aligned == F.col("window")).alias("exact"), in_place.alias("in_place"))
              .where(F.col("exact") | (F.col("in_place") >= F.col("size") * NEARBY_SHARE)).distinct())
@@ -105,7 +129,7 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         F.sum(F.greatest(F.col("end") - F.col("covered"), F.lit(0))).alias("n_hit"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"),
         F.count(F.when(F.col("end").isNull(), 1)).alias("n_nearby"))
-    rows = index.where("word = ''").select("doc_id", "text_key", F.col("position").alias("n_words"))
+    rows = index.where(F.col("key") == END_OF_TEXT).select("doc_id", "text_key", F.col("position").alias("n_words"))
     return joined_by_text(rows, hits).select(
         "doc_id", "text_key", "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
         F.coalesce("items", F.array().cast("array<string>")).alias("items"), F.coalesce("n_nearby", F.lit(0)).alias("n_nearby"))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from mallmetrics.llm.tables import corpus_table, kept_table
 
 #: A range of keys holds about so many documents of all sources together.
-RANGE_DOCS = 1_000_000
+RANGE_DOCS = 5_000
 WORD = r"[^\x20\x09-\x0D]+"
 SPACE = r"[\x20\x09-\x0D]+"
 
