@@ -12,6 +12,7 @@ import os
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +25,8 @@ from mallmetrics.llm.tables import corpus_table, kept_table
 SEQUENCE_TOKENS = 4096
 END_OF_TEXT = 1
 TOKENIZER_FILE = "word_bpe_49k.json"
-#: Distinct words whose tokens a task remembers before it starts anew.
-REMEMBERED_WORDS = 1 << 18
+#: Distinct words whose tokens a process remembers before it starts anew.
+REMEMBERED_WORDS = 1 << 17
 #: Texts are tokenised in slices of about so many bytes, which bounds the memory of a task.
 SLICE_BYTES = 1 << 20
 #: Pieces of one length are ranked in so many groups, so that a frequent length is no burden for one task.
@@ -45,6 +46,8 @@ class WordTokens:
     tokenizer's model many at a time; all others through the whole tokenizer."""
 
     def __init__(self, tokenizer_json: str):
+        # A task has one core; more threads would each hold memory of their own.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer, pre_tokenizers
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.plain = Tokenizer(self.tokenizer.model)
@@ -115,9 +118,15 @@ class WordTokens:
         return ids, np.diff(total[words])
 
 
+@lru_cache(maxsize=1)
+def word_tokens(tokenizer_json: str) -> WordTokens:
+    """One tokenizer, with its memory of words, for all tasks that a process runs one after the other."""
+    return WordTokens(tokenizer_json)
+
+
 def _pieces(tokenizer_json: str, limit: int):
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = WordTokens(tokenizer_json)
+        tokens = word_tokens(tokenizer_json)
         for batch in batches:
             for first, data, offsets in text_slices(batch.column("text"), SLICE_BYTES):
                 ids, counts = tokens.of_slice(data, offsets)

@@ -1,9 +1,10 @@
 """Scoring toxicity with a linear classifier on character n-grams.
 
 Every text is the set of its byte n-grams, hashed into a fixed number of
-features.  Naive Bayes log-count ratios of all labelled training documents
-scale the features; a logistic regression on the scaled features is fitted on a
-bounded sample of them.
+features.  Naive Bayes log-count ratios of labelled documents scale the features;
+a logistic regression on the scaled features is fitted on a part of them.
+Labels are sampled before they meet any text, so training costs the same for a
+corpus of any size.
 """
 
 from __future__ import annotations
@@ -24,9 +25,11 @@ FEATURE_BITS = 18
 #: Small slices keep all arrays of a step in the processor's cache.
 SLICE_BYTES = 1 << 19
 COUNT_PARTS = 64
-#: The features with the clearest ratios, which the regression may use.
-CHOSEN_FEATURES = 1024
-#: At most so many labelled documents, dealt by a hash of doc_id, fit the regression's weights.
+#: The regression may use every feature whose ratio differs from 0 by so many standard errors.
+CLEAR_RATIO = 4.0
+#: About so many labelled documents of each class, chosen by a hash of doc_id, give the ratios.
+CLASS_DOCS = 20_000
+#: About so many of them fit the regression's weights.
 SAMPLE_DOCS = 10_000
 TOXIC_FROM = 0.3
 SPACE_FOLDED = np.where(LETTER_WORD, LOWER, 32).astype(np.uint64)
@@ -110,24 +113,24 @@ def _logistic_fit(rows, features, ratios, labels, passes: int = 200, penalty: fl
 
 
 def fit_toxicity(labelled: DataFrame) -> ToxicityModel:
-    """Fit a model on `labelled`: doc_id, text, toxic (0 or 1).
-
-    Log-count ratios come from all rows, the weights from at most SAMPLE_DOCS of
-    them.  Without any row of one class every text gets a score near that
-    class's share."""
-    labelled = kept_table(labelled.where("toxic in (0, 1)").select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.col("toxic").cast("int")), "labelled")
+    """Fit a model on `labelled`: doc_id, text, toxic (0 or 1), and weight, how many documents a row stands for (1, if there is no such column).
+
+    Log-count ratios come from all rows, the regression's weights from about
+    SAMPLE_DOCS of them.  Without any row of one class every text gets a score
+    near that class's share."""
+    weight = F.col("weight") if "weight" in labelled.columns else F.lit(1.0)
+    labelled = labelled.where("toxic in (0, 1)").select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.col("toxic").cast("int"), weight.alias("weight"))
+    labelled = kept_table(labelled, "labelled")
     parts = (labelled.mapInArrow(_count, "part int, clean binary, toxic binary").groupBy("part")
              .applyInArrow(_add, "part int, clean binary, toxic binary").orderBy("part").collect())
-    size = {r["toxic"]: r["count"] for r in labelled.groupBy("toxic").count().collect()}
-    if not size.get(0) or not size.get(1):
-        share = (size.get(1, 0) + 0.1) / (sum(size.values()) + 1)
-        return ToxicityModel(np.full(1 << FEATURE_BITS, -1, np.int16), np.zeros(1), float(np.log(share / (1 - share))))
+    classes = {r["toxic"]: r for r in labelled.groupBy("toxic").agg(F.count("*").alias("rows"), F.sum("weight").alias("weight")).collect()}
+    if len(classes) < 2:
+        share = (sum(r["rows"] for t, r in classes.items() if t) + 0.1) / (sum(r["rows"] for r in classes.values()) + 1)
+        return ToxicityModel(np.full(1 << FEATURE_BITS, -1, np.int32), np.zeros(1), float(np.log(share / (1 - share))))
     clean, toxic = (np.concatenate([np.frombuffer(r[c], np.int64) for r in parts]) for c in ("clean", "toxic"))
-    ratio = np.log((toxic + 1) / (size[1] + 2)) - np.log((clean + 1) / (size[0] + 2))
-    clear = np.abs(ratio) * np.sqrt(clean + toxic)
-    best = np.argsort(-clear, kind="stable")[:CHOSEN_FEATURES]
-    best = best[clear[best] > 0]
-    chosen = np.full(1 << FEATURE_BITS, -1, np.int16)
+    ratio = np.log((toxic + 1) / (classes[1]["rows"] + 2)) - np.log((clean + 1) / (classes[0]["rows"] + 2))
+    best = np.flatnonzero((clean + toxic > 0) & (np.abs(ratio) >= CLEAR_RATIO * np.sqrt(1 / (clean + 1) + 1 / (toxic + 1))))
+    chosen = np.full(1 << FEATURE_BITS, -1, np.int32)
     chosen[best] = np.arange(len(best))
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -138,13 +141,20 @@ def fit_toxicity(labelled: DataFrame) -> ToxicityModel:
                 found = [found[a:b].astype(np.int32).tobytes() for a, b in zip(bounds, bounds[1:])]
                 yield pa.RecordBatch.from_arrays([batch.column("toxic").slice(first, len(found)), pa.array(found, pa.binary())], ["toxic", "features"])
 
-    part = min(1.0, SAMPLE_DOCS / sum(size.values()))
-    sample = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(part * (1 << 20))).limit(SAMPLE_DOCS)
+    sample = labelled.where(chosen_share(F.struct("doc_id", F.lit("fit")), SAMPLE_DOCS / sum(r["rows"] for r in classes.values())))
     sample = sample.mapInArrow(features, "toxic int, features binary").collect()
     sets = [np.frombuffer(r["features"], np.int32) for r in sample]
     rows = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
     weights, bias = _logistic_fit(rows, np.concatenate(sets), ratio[best], np.array([r["toxic"] for r in sample]))
-    return ToxicityModel(chosen, weights, bias)
+    # The classes were not sampled alike; the odds are those of all labelled documents again.
+    odds = [classes[t]["weight"] / classes[t]["rows"] for t in (0, 1)]
+    return ToxicityModel(chosen, weights, bias + float(np.log(odds[1] / odds[0])))
+
+
+def chosen_share(key: Column, share: Column | float) -> Column:
+    """True for about `share` of all keys, and always for the same ones."""
+    share = F.lit(share) if isinstance(share, float) else share
+    return F.shiftrightunsigned(F.xxhash64(key), 11) < share * float(1 << 53)
 
 
 def toxicity_scores(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -164,9 +174,12 @@ def held_out(doc_id: Column) -> Column:
 
 
 def training_rows(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Texts with the labels that a model may learn from: doc_id, text, toxic."""
-    known = labels.where(~held_out(F.col("doc_id"))).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    return docs.select("doc_id", "text").join(known, "doc_id").select("doc_id", "text", "toxic")
+    """Texts with the labels that a model may learn from, about CLASS_DOCS of each class: doc_id, text, toxic, weight."""
+    known = labels.where(~held_out(F.col("doc_id"))).groupBy("doc_id").agg(F.max("toxic").alias("toxic")).where("toxic in (0, 1)")
+    size = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
+    share = F.when(F.col("toxic") == 1, min(1.0, CLASS_DOCS / size.get(1, 1))).otherwise(min(1.0, CLASS_DOCS / size.get(0, 1)))
+    few = known.where(chosen_share(F.col("doc_id"), share)).select("doc_id", "toxic", (1 / share).alias("weight"))
+    return docs.select("doc_id", "text").join(F.broadcast(few), "doc_id")  # about 2 * CLASS_DOCS rows at most
 
 
 def without_toxic_text(docs: DataFrame, model: ToxicityModel) -> DataFrame:
