@@ -25,8 +25,10 @@ FEATURE_BITS = 18
 #: Small slices keep all arrays of a step in the processor's cache.
 SLICE_BYTES = 1 << 19
 COUNT_PARTS = 64
-#: The regression may use every feature whose ratio differs from 0 by so many standard errors.
-CLEAR_RATIO = 4.0
+#: The regression may use every feature whose log ratio is at least LEAST_RATIO and so many standard errors.
+CLEAR_RATIO = 3.0
+#: A feature is three times as frequent in one class as in the other.
+LEAST_RATIO = float(np.log(3))
 #: About so many labelled documents of each class, chosen by a hash of doc_id, give the ratios.
 CLASS_DOCS = 20_000
 #: About so many of them fit the regression's weights.
@@ -129,7 +131,7 @@ def fit_toxicity(labelled: DataFrame) -> ToxicityModel:
         return ToxicityModel(np.full(1 << FEATURE_BITS, -1, np.int32), np.zeros(1), float(np.log(share / (1 - share))))
     clean, toxic = (np.concatenate([np.frombuffer(r[c], np.int64) for r in parts]) for c in ("clean", "toxic"))
     ratio = np.log((toxic + 1) / (classes[1]["rows"] + 2)) - np.log((clean + 1) / (classes[0]["rows"] + 2))
-    best = np.flatnonzero((clean + toxic > 0) & (np.abs(ratio) >= CLEAR_RATIO * np.sqrt(1 / (clean + 1) + 1 / (toxic + 1))))
+    best = np.flatnonzero(np.abs(ratio) >= np.maximum(LEAST_RATIO, CLEAR_RATIO * np.sqrt(1 / (clean + 1) + 1 / (toxic + 1))))
     chosen = np.full(1 << FEATURE_BITS, -1, np.int32)
     chosen[best] = np.arange(len(best))
 
