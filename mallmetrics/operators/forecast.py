@@ -26,15 +26,15 @@ Execution on Spark:
 3. logistic fits are non-linear and run per (series, model) in
    `applyInPandas`; a group is one aggregated daily series, bounded by the
    calendar span, not by fact volume;
-4. coefficients (one small row per key) are broadcast and the forecast, its
+4. coefficients (one small row per key) are joined and the forecast, its
    interval and components are evaluated in the JVM with array functions; the
    80 % interval combines the residual noise with the variance of future trend
    changes (closed form for linear growth, first order for logistic growth;
    see `trend_variance`).
 
-The scenario table and the coefficient table have exactly one row per
-configured (series, scenario) pair, a bound known before the job runs, so
-both are broadcast without a size probe.
+The scenario table and the coefficient table have one row per (series, scenario)
+pair.  There may be a few KPIs or one series for each of very many centers, so
+Spark decides by their size how both are joined.
 """
 
 from __future__ import annotations
@@ -92,13 +92,16 @@ SPEC_SCHEMA = T.StructType([
 ])
 
 
+def _options(s: Scenario) -> tuple:
+    """The columns of a scenario, without the series it is for."""
+    number = lambda x: None if x is None else float(x)
+    return (s.model, s.label, s.growth, s.train_start, s.train_end, s.horizon, s.freq, s.shock, s.holidays,
+            number(s.changepoint_prior_scale), number(s.cap), number(s.floor))
+
+
 def spec_frame(spark: SparkSession, specs: list[tuple[str, Scenario]]) -> DataFrame:
     """The scenario grid as a small DataFrame (one row per series and model)."""
-    rows = [(sid, s.model, s.label, s.growth, s.train_start, s.train_end, s.horizon, s.freq, s.shock,
-             s.holidays, float(s.changepoint_prior_scale),
-             None if s.cap is None else float(s.cap), None if s.floor is None else float(s.floor))
-            for sid, s in specs]
-    return spark.createDataFrame(rows, SPEC_SCHEMA)
+    return spark.createDataFrame([(sid, *_options(s)) for sid, s in specs], SPEC_SCHEMA)
 
 
 # ---------------------------------------------------------------- design ---
@@ -202,7 +205,7 @@ def design(rows: DataFrame) -> DataFrame:
 def training_rows(series: DataFrame, specs: DataFrame) -> DataFrame:
     """Rows of each (series, model) inside its training window with a value,
     with t0 / t1 (first / last training date) and the value scale."""
-    s = series.join(F.broadcast(specs), "series_id", "inner")
+    s = series.join(specs, "series_id", "inner")
     s = s.where(F.col("y").isNotNull()
                 & (F.col("train_start").isNull() | (F.col("ds") >= F.col("train_start")))
                 & (F.col("train_end").isNull() | (F.col("ds") < F.col("train_end"))))
@@ -219,6 +222,7 @@ GRAM_SCHEMA = T.StructType([
     T.StructField("series_id", T.StringType()), T.StructField("model", T.StringType()),
     T.StructField("n", T.LongType()), T.StructField("gram", T.ArrayType(T.DoubleType())),
     T.StructField("xty", T.ArrayType(T.DoubleType())), T.StructField("yty", T.DoubleType()),
+    T.StructField("cps", T.DoubleType()),
 ])
 
 COEF_SCHEMA = T.StructType([
@@ -238,7 +242,8 @@ def _partial_grams(batches):
             X = np.vstack(g["x"].to_numpy())
             y = g["ys"].to_numpy(dtype=float)
             yield pd.DataFrame({"series_id": [sid], "model": [model], "n": [len(g)],
-                                "gram": [(X.T @ X).ravel()], "xty": [X.T @ y], "yty": [float(y @ y)]})
+                                "gram": [(X.T @ X).ravel()], "xty": [X.T @ y], "yty": [float(y @ y)],
+                                "cps": [float(g["cps"].iloc[0])]})
 
 
 def solve_map(gram: np.ndarray, xty: np.ndarray, yty: float, n: int, cps: float,
@@ -260,7 +265,7 @@ def solve_map(gram: np.ndarray, xty: np.ndarray, yty: float, n: int, cps: float,
     return beta, math.sqrt(sigma2)
 
 
-def _solver(cps_by_key: dict):
+def _solver():
     lo, hi = block_slices()["trend"]
     laplace = slice(lo + 2, hi)
     p = n_features()
@@ -270,7 +275,7 @@ def _solver(cps_by_key: dict):
         gram = np.sum(np.vstack(pdf["gram"].to_numpy()), axis=0).reshape(p, p)
         xty = np.sum(np.vstack(pdf["xty"].to_numpy()), axis=0)
         beta, sigma = solve_map(gram, xty, float(pdf["yty"].sum()), int(pdf["n"].sum()),
-                                cps_by_key[(sid, model)], laplace)
+                                float(pdf["cps"].iloc[0]), laplace)
         return pd.DataFrame({"series_id": [sid], "model": [model], "beta": [beta.tolist()], "sigma": [sigma],
                              "k": [None], "m": [None], "deltas": [None], "gammas": [None]})
     return solve
@@ -296,7 +301,7 @@ def logistic_trend(t: np.ndarray, cap: np.ndarray, k: float, m: float, deltas: n
     on = t[:, None] >= cps[None, :]
     rate = k + on @ deltas
     offset = m + on @ gammas
-    return cap / (1.0 + np.exp(-rate * (t - offset)))
+    return cap / (1.0 + np.exp(np.clip(-rate * (t - offset), -500, 500)))
 
 
 def logistic_start(t: np.ndarray, y: np.ndarray, cap: np.ndarray) -> tuple[float, float]:
@@ -361,7 +366,7 @@ def fit_logistic(t: np.ndarray, y: np.ndarray, cap: np.ndarray, X: np.ndarray, c
     return k, m, deltas, theta[2 + nc:], math.sqrt(sigma2)
 
 
-def _logistic_fitter(cps_by_key: dict):
+def _logistic_fitter():
     cps = np.array(changepoints())
 
     def fit(key, pdf):
@@ -369,7 +374,7 @@ def _logistic_fitter(cps_by_key: dict):
         pdf = pdf.sort_values("t")
         X = np.vstack(pdf["x"].to_numpy())
         k, m, deltas, beta, sigma = fit_logistic(pdf["t"].to_numpy(float), pdf["ys"].to_numpy(float),
-                                                 pdf["caps"].to_numpy(float), X, cps_by_key[(sid, model)])
+                                                 pdf["caps"].to_numpy(float), X, float(pdf["cps"].iloc[0]))
         gammas = logistic_gammas(k, m, deltas, cps)
         return pd.DataFrame({"series_id": [sid], "model": [model], "beta": [list(map(float, beta))],
                              "sigma": [sigma], "k": [float(k)], "m": [float(m)],
@@ -390,26 +395,26 @@ def design_partitions(spark: SparkSession, est_rows: int) -> int:
     return max(1, min(spark.sparkContext.defaultParallelism, want))
 
 
-def fit_scenarios(series: DataFrame, specs: DataFrame, spec_list: list[tuple[str, Scenario]],
-                  partitions: int | None = None) -> DataFrame:
+def fit_scenarios(series: DataFrame, specs: DataFrame, partitions: int | None = None, whole_keys: bool = False) -> DataFrame:
     """Coefficients per (series, model): beta, sigma and, for logistic growth,
     k, m, deltas, gammas, plus the scaling (t0, t1, y_scale).
 
-    `partitions`, when given, is the task count of the design stage."""
+    `partitions`, when given, is the task count of the design stage.  A few
+    series are spread over all tasks; with `whole_keys`, for many of them, each
+    task takes whole series and sums up many small systems one after the other."""
     train = training_rows(series, specs)
     if partitions:
-        train = train.repartition(partitions)
+        train = train.repartition(partitions, *KEY).sortWithinPartitions(*KEY) if whole_keys else train.repartition(partitions)
     rows = design(train)
     floor = F.coalesce(F.col("floor"), F.lit(0.0))
     rows = rows.withColumns({"ys": (F.col("y") - floor) / F.col("y_scale"),
                              "caps": (F.coalesce(F.col("cap"), F.lit(0.0)) - floor) / F.col("y_scale")})
-    cps_by_key = {(sid, s.model): s.changepoint_prior_scale for sid, s in spec_list}
     meta = rows.select(*KEY, "t0", "t1", "y_scale").distinct()
-    lin = rows.where(F.col("growth") != "logistic").select(*KEY, "x", "ys")
+    lin = rows.where(F.col("growth") != "logistic").select(*KEY, "x", "ys", "cps")
     partials = lin.mapInPandas(_partial_grams, GRAM_SCHEMA)
-    lin_coef = partials.groupBy(*KEY).applyInPandas(_solver(cps_by_key), COEF_SCHEMA)
-    logi = rows.where(F.col("growth") == "logistic").select(*KEY, "t", "x", "ys", "caps")
-    log_coef = logi.groupBy(*KEY).applyInPandas(_logistic_fitter(cps_by_key), COEF_SCHEMA)
+    lin_coef = partials.groupBy(*KEY).applyInPandas(_solver(), COEF_SCHEMA)
+    logi = rows.where(F.col("growth") == "logistic").select(*KEY, "t", "x", "ys", "caps", "cps")
+    log_coef = logi.groupBy(*KEY).applyInPandas(_logistic_fitter(), COEF_SCHEMA)
     return lin_coef.unionByName(log_coef).join(meta, KEY, "inner")
 
 
@@ -493,9 +498,8 @@ def _component_columns() -> tuple[Column, ...]:
 
 def predict(dates: DataFrame, coef: DataFrame, specs: DataFrame, partitions: int | None = None) -> DataFrame:
     """Forecast, 80 % interval and additive components for every date."""
-    rows = (dates.join(F.broadcast(coef), KEY, "inner")
-            .join(F.broadcast(specs.select(*KEY, "label", "growth", "freq", "shock", "holidays", "cap", "floor")),
-                  KEY, "inner"))
+    options = specs.select(*KEY, "label", "growth", "freq", "shock", "holidays", "cap", "floor")
+    rows = dates.join(coef.join(options, KEY, "inner"), KEY, "inner")
     if partitions:
         rows = rows.repartition(partitions)
     rows = design(rows)
@@ -520,9 +524,32 @@ def forecast(series: DataFrame, spec_list: list[tuple[str, Scenario]]) -> DataFr
     horizon = max((s.horizon for _, s in spec_list), default=0)
     fit_parts = design_partitions(spark, per_series * len(spec_list))
     score_parts = design_partitions(spark, (per_series + horizon) * len(spec_list))
-    coef = fit_scenarios(series, specs, spec_list, fit_parts)
+    coef = fit_scenarios(series, specs, fit_parts)
     scored = predict(future_dates(series, specs), coef, specs, score_parts)
     actual = series.select("series_id", "ds", "y")
     return scored.join(actual, ["series_id", "ds"], "left").select(
         *KEY, "label", "ds", "is_future", "y", "yhat", "yhat_lower", "yhat_upper",
         "trend", "holidays", "weekly", "yearly")
+
+
+def each_series(series: DataFrame, scenarios: list[Scenario]) -> DataFrame:
+    """The scenario table that gives every series all of `scenarios`."""
+    columns = lambda s: [F.lit(value).cast(field.dataType).alias(field.name) for value, field in zip(_options(s), SPEC_SCHEMA.fields[1:])]
+    return series.select("series_id").distinct().select("series_id", F.inline(F.array(*[F.struct(*columns(s)) for s in scenarios])))
+
+
+def forecast_each(series: DataFrame, scenarios: list[Scenario]) -> DataFrame:
+    """Fit and score all `scenarios` for every series of a table with very many.
+
+    Takes and returns what `forecast` does, but no series influences another, the
+    horizon starts at the end of the training window instead of after the last
+    day with a value, and a model needs two days to be fitted."""
+    specs = each_series(series, scenarios)
+    per_scenario = series.count()
+    longest = max(s.horizon for s in scenarios) * specs.count()
+    parts = design_partitions(series.sparkSession, per_scenario * len(scenarios) + longest)
+    coef = fit_scenarios(series, specs, parts, whole_keys=True).where("t0 < t1")
+    past = training_rows(series, specs).select(*KEY, "ds", F.lit(False).alias("is_future"))
+    ahead = specs.select(*KEY, F.explode(F.sequence(F.col("train_end"), F.date_add("train_end", F.col("horizon") - 1))).alias("ds"), F.lit(True).alias("is_future"))
+    scored = predict(past.unionByName(ahead), coef, specs, parts)
+    return scored.join(series.select("series_id", "ds", "y"), ["series_id", "ds"], "left")

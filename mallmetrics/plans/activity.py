@@ -19,7 +19,7 @@ LOG_START = dt.date(2021, 1, 1)
 RUNNING_YEAR = 2022
 SRC_CONTACT, SRC_TXN, SRC_RECEIPT = "Customer Contact", "Regular transactions", "Logged Receipts"
 ACTIVITY_BREAKS = [0, 1, 5, 10, 50, 100]
-MATRIX_YEARS = [2021, 2022]
+MATRIX_YEARS = [2017, 2018, 2019, 2020, 2021, 2022]
 ACTIVE_WINDOW_MONTHS = 18
 ACTIVE_PERIODS = ["Wk", "Lck-MTD", "Lck-YTD"]
 # The first month of the trend has a full window of contacts before it.
@@ -105,9 +105,9 @@ def member_activity_summary(spark: SparkSession, tables: str) -> DataFrame:
                                             "act_no_rec", none.cast("string").alias("bucket"), "n"))
 
 
-def first_activity_per_customer_year(spark: SparkSession, tables: str) -> DataFrame:
-    """First activity day and number of activities per (member, year)."""
-    log = customer_events(spark, tables).where(F.col("cust_act") == 1)
+def first_activity_per_customer_year(spark: SparkSession, tables: str, start: dt.date = LOG_START) -> DataFrame:
+    """First activity day and number of activities per (member, year), from `start` on."""
+    log = customer_events(spark, tables, start).where(F.col("cust_act") == 1)
     first = (log.groupBy("customer_id", F.year("day").cast("int").alias("year"))
              .agg(F.min("day").alias("first_day"), F.count(F.lit(1)).alias("activities")))
     return members_only(first, spark, tables)
@@ -115,7 +115,7 @@ def first_activity_per_customer_year(spark: SparkSession, tables: str) -> DataFr
 
 def first_activity_month_matrix(spark: SparkSession, tables: str, years: list[int] = MATRIX_YEARS) -> DataFrame:
     """Members by month of first activity of the year; month rows plus a total row."""
-    first = first_activity_per_customer_year(spark, tables).select(
+    first = first_activity_per_customer_year(spark, tables, dt.date(min(years), 1, 1)).select(
         F.col("first_day").alias("date"), F.lit(1).alias("one"))
     t = month_year_table(first, "date", "one", years, null_poisons=False, goal_column=False)
     t = t.select("month_num", "month_name", *[F.col(f"y{y}").cast("long").alias(f"y{y}") for y in years])
@@ -237,16 +237,14 @@ SELECT customer_id, CAST(year(day) AS INTEGER) AS year, MIN(day) AS first_day, C
 FROM l WHERE cust_act = 1 GROUP BY ALL
 """
 
-FIRST_ACTIVITY_MONTH_MATRIX_SQL = "WITH f AS (" + FIRST_ACTIVITY_PER_CUSTOMER_YEAR_SQL + """),
-a AS (SELECT CAST(month(first_day) AS INTEGER) AS month_num,
-             NULLIF(COUNT(*) FILTER (WHERE year(first_day) = 2021), 0) AS y2021,
-             NULLIF(COUNT(*) FILTER (WHERE year(first_day) = 2022), 0) AS y2022
-      FROM f GROUP BY 1),
+FIRST_ACTIVITY_MONTH_MATRIX_SQL = "WITH f AS (" + FIRST_ACTIVITY_PER_CUSTOMER_YEAR_SQL.replace("2021-01-01", "2017-01-01") + """),
+a AS (PIVOT (SELECT CAST(month(first_day) AS INTEGER) AS month_num, 'y' || year(first_day) AS y FROM f)
+      ON y IN ('y2017', 'y2018', 'y2019', 'y2020', 'y2021', 'y2022') USING NULLIF(COUNT(*), 0) GROUP BY month_num),
 m AS (SELECT CAST(range AS INTEGER) AS month_num FROM range(1, 13)),
-t AS (SELECT m.month_num, strftime(make_date(2000, m.month_num, 1), '%b') AS month_name, a.y2021, a.y2022
+t AS (SELECT m.month_num, strftime(make_date(2000, m.month_num, 1), '%b') AS month_name, a.* EXCLUDE (month_num)
       FROM m LEFT JOIN a USING (month_num))
 SELECT * FROM t
-UNION ALL SELECT 13, 'Total', SUM(y2021), SUM(y2022) FROM t
+UNION ALL SELECT 13, 'Total', SUM(y2017), SUM(y2018), SUM(y2019), SUM(y2020), SUM(y2021), SUM(y2022) FROM t
 """
 
 

@@ -14,13 +14,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mallmetrics.operators.forecast import (KEY, Scenario, block_slices, design, forecast, spec_frame,
+from mallmetrics.operators.forecast import (KEY, Scenario, block_slices, design, forecast, forecast_each, spec_frame,
                                             training_rows)
 from mallmetrics.plans import series as S
 from mallmetrics.plans.contacts import wifi_daily_optins
 from mallmetrics.plans.members import new_members_daily_by_channel
 from mallmetrics.plans.receipts import receipts_daily_funnel
 from mallmetrics.plans.sales import sales_monthly
+from mallmetrics.plans.traffic import traffic_daily_clean
 from mallmetrics.session import checkpointed
 
 CUTOFF = dt.date(2022, 1, 1)       # full-history models train before this date
@@ -86,6 +87,18 @@ def traffic_exploratory_forecast(spark: SparkSession, tables: str) -> DataFrame:
     return run_forecast(S.traffic_series(spark, tables), _specs("traffic", EXPLORATORY_TRAFFIC_SCENARIOS))
 
 
+def per_center_traffic_forecasts(spark: SparkSession, tables: str) -> DataFrame:
+    """The four traffic scenarios fitted to the daily traffic of every center on its own, for goals of centers.
+
+    One row per center, model (1 to 4) and day: the days it was fitted to, and
+    365 days from 2022 on (models 3 and 4: 1,095 days from 2020 on)."""
+    daily = checkpointed(traffic_daily_clean(spark, tables).select(
+        F.col("center_id").cast("string").alias("series_id"), F.col("date").alias("ds"), F.col("traffic").cast("double").alias("y")))
+    return forecast_each(daily, TRAFFIC_SCENARIOS).select(
+        F.col("series_id").cast("long").alias("center_id"), F.substring("model", 2, 1).cast("int").alias("model"), "ds", "is_future",
+        F.col("y").cast("long").alias("y"), "yhat", "yhat_lower", "yhat_upper")
+
+
 def wifi_forecast_scenarios(spark: SparkSession, tables: str) -> DataFrame:
     """Four scenarios over daily distinct wifi customers (zeros missing)."""
     return run_forecast(S.wifi_series(spark, tables), _specs("wifi", WIFI_SCENARIOS))

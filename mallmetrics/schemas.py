@@ -47,11 +47,14 @@ RECEIPTS = _struct(("receipt_id", _L), ("customer_id", _L), ("center_id", _L),
 CONTACTS = _struct(("contact_id", _L), ("customer_id", _L), ("contact_date", _TS),
                    ("created_on", _TS), ("contact_type_id", _I), ("promo_id", _I),
                    ("center_id", _L), ("created_by", _I))
+LOGINS = _struct(("login_id", _L), ("first_name", _S), ("last_name", _S), ("title", _S))
+PRODUCTS = _struct(("product_id", _L), ("product_name", _S), ("description", _S))
+PROMOS = _struct(("promo_id", _L), ("description", _S))
 
 TABLES = {
     "centers": CENTERS, "tenants": TENANTS, "date_periods": DATE_PERIODS,
     "contact_types": CONTACT_TYPES, "web_sessions": WEB_SESSIONS,
     "traffic_counts": TRAFFIC_COUNTS, "lease_sales": LEASE_SALES, "customers": CUSTOMERS,
     "transactions": TRANSACTIONS, "transaction_details": TRANSACTION_DETAILS,
-    "receipts": RECEIPTS, "contacts": CONTACTS,
+    "receipts": RECEIPTS, "contacts": CONTACTS, "logins": LOGINS, "products": PRODUCTS, "promos": PROMOS,
 }
