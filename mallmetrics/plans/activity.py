@@ -14,6 +14,7 @@ from mallmetrics.operators.periods import attach_periods, period_envelope, pivot
 from mallmetrics.operators.reshape import add_total_row, month_year_table
 from mallmetrics.plans.members import ACTIVE_STATUSES, membership_lines
 from mallmetrics.sources import read_table
+from mallmetrics.sources.tables import day_of
 
 LOG_START = dt.date(2021, 1, 1)
 RUNNING_YEAR = 2022
@@ -72,7 +73,8 @@ def activity_log(spark: SparkSession, tables: str, start: dt.date = LOG_START) -
 
 def active_member_history(spark: SparkSession, tables: str) -> DataFrame:
     """Per (member, cust_act, year): counts by source, active-without-receipts flag, activity bucket."""
-    log = customer_events(spark, tables).withColumn("year", F.year("day")).where(F.col("year") != RUNNING_YEAR)
+    running = day_of(tables, dt.date(RUNNING_YEAR, 1, 1)).year
+    log = customer_events(spark, tables, dt.date(running - 1, 1, 1)).withColumn("year", F.year("day")).where(F.col("year") != running)
 
     def n(src):
         return F.nullif(F.count(F.when(F.col("source") == src, 1)), F.lit(0)).cast("long")

@@ -17,11 +17,11 @@ from mallmetrics.functions.columns import ts_in_days, utc_date, utc_ts
 from mallmetrics.operators.periods import compare_periods, period_envelope, select_periods
 from mallmetrics.operators.reshape import month_year_table
 from mallmetrics.sources import read_table, write_table
+from mallmetrics.sources.tables import day_of
 
 WIFI_PROMOS = (7001, 7002)
 WIFI_START = dt.date(2017, 1, 1)
 AS_OF = dt.date(2022, 1, 25)
-SPINE_END = dt.date(2022, 1, 26)
 GOAL_YEARS = [2017, 2018, 2019, 2020, 2021, 2022]
 
 
@@ -46,18 +46,20 @@ def _closed(spark, tables):
     return read_table(spark, tables, "centers").where(F.col("is_closed")).select("center_id")
 
 
-def wifi_daily_optins(spark: SparkSession, tables: str, as_of: dt.date = AS_OF,
+def wifi_daily_optins(spark: SparkSession, tables: str, as_of: dt.date | None = None,
                       days: tuple | None = None) -> DataFrame:
-    """Daily wifi opt-ins and distinct customers, zero-filled over 2017-01-01 .. 2022-01-26.
+    """Daily wifi opt-ins and distinct customers, zero-filled from 2017-01-01 to the day after `as_of`.
 
     `days` = (first, last) keeps only that part of the series: the contact
     scan and the zero-filled calendar are both restricted to it."""
+    as_of = as_of or day_of(tables, AS_OF)
+    spine_end = as_of + dt.timedelta(days=1)
     first, last = (days or (None, None))[:2]
     contacts = read_table(spark, tables, "contacts").where(ts_in_days("contact_date", first, last))
     rows = wifi_optin_rows(contacts, read_table(spark, tables, "contact_types"), _closed(spark, tables),
                            as_of=as_of).dropDuplicates(["contact_id"])
     daily = daily_optins(rows)
-    lo, hi = max(WIFI_START, first or WIFI_START), min(SPINE_END, last or SPINE_END)
+    lo, hi = max(WIFI_START, first or WIFI_START), min(spine_end, last or spine_end)
     spine = day_spine(spark, lo, hi) if lo <= hi else spark.createDataFrame([], "date date")
     return (daily.join(spine, "date", "full_outer")
             .select("date", F.coalesce("uniq_log", F.lit(0)).cast("long").alias("uniq_log"),

@@ -9,6 +9,7 @@ show.
 
 from __future__ import annotations
 
+import dataclasses
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,7 @@ from mallmetrics.plans.receipts import receipts_daily_funnel
 from mallmetrics.plans.sales import sales_monthly
 from mallmetrics.plans.traffic import traffic_daily_clean
 from mallmetrics.session import checkpointed
+from mallmetrics.sources.tables import day_of
 
 CUTOFF = dt.date(2022, 1, 1)       # full-history models train before this date
 PRE_SHOCK = dt.date(2020, 1, 1)    # pre-shock models train before this date
@@ -65,6 +67,16 @@ EXPLORATORY_TRAFFIC_SCENARIOS = [
 ]
 
 
+def for_year(scenarios: list[Scenario], year: int) -> list[Scenario]:
+    """`scenarios` for the goals of `year`: full histories end with the year before, and every horizon covers the year."""
+    out = []
+    for s in scenarios:
+        end = dt.date(year, 1, 1) if s.train_end == CUTOFF else min(s.train_end, dt.date(year, 1, 1))
+        steps = (year + 1 - end.year) * 12 if s.freq == "MS" else (dt.date(year, 12, 31) - end).days + 1
+        out.append(dataclasses.replace(s, train_end=end, horizon=max(s.horizon, steps)))
+    return out
+
+
 def _specs(series_id: str, scenarios: list[Scenario]) -> list[tuple[str, Scenario]]:
     return [(series_id, s) for s in scenarios]
 
@@ -133,7 +145,8 @@ def all_series(spark: SparkSession, tables: str) -> tuple[DataFrame, list[tuple[
              + _specs("receipts", RECEIPTS_SCENARIOS) + _specs("revenue", REVENUE_SCENARIOS)
              + _specs("web", WEB_SCENARIOS) + _specs("members_center", MEMBER_CENTER_SCENARIOS)
              + _specs("members_web", MEMBER_WEB_SCENARIOS))
-    return series, specs
+    year = day_of(tables, CUTOFF).year
+    return series, [(series_id, s) for series_id, scenario in specs for s in for_year([scenario], year)]
 
 
 def kpi_scenario_grid(spark: SparkSession, tables: str) -> DataFrame:

@@ -37,10 +37,10 @@ def forecast_by_month(fc: DataFrame, columns: dict[str, str], year: int = TARGET
 
 
 def goal_table(actuals: DataFrame, fc: DataFrame, columns: dict[str, str], keys: list[str] | None = None,
-               clamp_negative: bool = False) -> DataFrame:
+               clamp_negative: bool = False, year: int = TARGET_YEAR) -> DataFrame:
     """Actual month rows joined (left, on month and keys) with forecast month sums."""
     keys = keys or []
-    monthly = forecast_by_month(fc, columns, keys=keys, clamp_negative=clamp_negative)
+    monthly = forecast_by_month(fc, columns, year, keys=keys, clamp_negative=clamp_negative)
     base = actuals.drop("business_goal")
     out = base.join(monthly, [*keys, "month_num"], "left")
     return out.select(*base.columns, *columns.values(), F.lit(None).cast("double").alias("business_goal"))

@@ -18,6 +18,7 @@ from mallmetrics.operators.periods import compare_periods, period_envelope, sele
 from mallmetrics.operators.reshape import month_year_table
 from mallmetrics.plans.receipts import valid_receipt
 from mallmetrics.sources import read_table, write_table
+from mallmetrics.sources.tables import day_of
 
 NEW_MEMBERSHIP_PRODUCT = 1
 ACTIVE_STATUSES = ("A", "N")
@@ -67,10 +68,11 @@ def new_member_lines(spark: SparkSession, tables: str, days: tuple | None = None
 
 
 def new_members_daily_by_channel(spark: SparkSession, tables: str) -> DataFrame:
-    """Daily new memberships per channel, zero-filled over the 2017-2022 calendar."""
+    """Daily new memberships per channel, zero-filled from 2017 to the day after the report date."""
     counts = (new_member_lines(spark, tables).groupBy("date", "web_cent")
               .agg(F.count(F.lit(1)).alias("new_mem_count")))
-    spine = day_spine(spark, SPINE_START, SPINE_END).select(
+    one_day = dt.timedelta(days=1)
+    spine = day_spine(spark, SPINE_START, day_of(tables, SPINE_END - one_day) + one_day).select(
         "date", F.explode(F.array(*[F.lit(c) for c in CHANNELS])).alias("web_cent"))
     return (counts.join(spine, ["date", "web_cent"], "full_outer")
             .select("date", "web_cent", F.coalesce("new_mem_count", F.lit(0)).cast("long").alias("new_mem_count")))
@@ -102,6 +104,19 @@ def new_member_month_year_actuals(spark: SparkSession, tables: str,
                     *[F.col(f"y{y}").cast("long").alias(f"y{y}") for y in years], "business_goal")
 
 
+def new_customers(spark: SparkSession, tables: str, days: tuple | None = None) -> DataFrame:
+    """Customers who weren't imported in bulk, by the day they were created, with ('TC') or without ('Insider') a membership.
+
+    `days` = (first, last) restricts creation dates at the scan."""
+    member_customers = membership_lines(spark, tables).select("customer_id").distinct().withColumn("_tc", F.lit(True))
+    return (read_table(spark, tables, "customers")
+            .where(F.col("created_by").isNotNull() & (F.col("created_by") != BULK_IMPORT_LOGIN))
+            .where(ts_in_days("created_on", *(days or (None, None))[:2]))
+            .join(member_customers, "customer_id", "left")
+            .select("customer_id", utc_date("created_on").alias("date"),
+                    F.when(F.col("_tc"), "TC").otherwise("Insider").alias("tc_or_insid")))
+
+
 def loyalty_health_scorecard(spark: SparkSession, tables: str) -> DataFrame:
     """New members by channel and new customers by membership status, CY / LY / LY2."""
     periods = select_periods(read_table(spark, tables, "date_periods"))
@@ -110,20 +125,12 @@ def loyalty_health_scorecard(spark: SparkSession, tables: str) -> DataFrame:
         new_member_lines(spark, tables, env), periods, "date",
         [("All", F.lit("Portfolio")), ("WebCent", F.col("web_cent"))],
         F.count(F.lit(1)), envelope=env).withColumn("type_name", F.lit("NewMembers"))
-    member_customers = membership_lines(spark, tables).select("customer_id").distinct() \
-        .withColumn("_tc", F.lit(True))
-    customers = (read_table(spark, tables, "customers")
-                 .where(F.col("created_by").isNotNull() & (F.col("created_by") != BULK_IMPORT_LOGIN))
-                 .where(ts_in_days("created_on", *env[:2]))
-                 .join(member_customers, "customer_id", "left")
-                 .select("customer_id", utc_date("created_on").alias("date"),
-                         F.when(F.col("_tc"), "TC").otherwise("Insider").alias("tc_or_insid")))
-    new_customers = compare_periods(
-        customers, periods, "date", [("All", F.lit("Portfolio")), ("TCorInsid", F.col("tc_or_insid"))],
+    customers = compare_periods(
+        new_customers(spark, tables, env), periods, "date", [("All", F.lit("Portfolio")), ("TCorInsid", F.col("tc_or_insid"))],
         F.countDistinct("customer_id"), envelope=env).withColumn("type_name", F.lit("NewCustomers"))
     cols = ["type_name", "grouping", "group_value", "period_type", "gross_cy", "gross_ly", "gross_ly2",
             "dates_cy", "dates_ly", "dates_ly2", "year_cy", "year_ly", "year_ly2", "perc_cy_ly", "perc_cy_ly2"]
-    return members.select(*cols).unionByName(new_customers.select(*cols))
+    return members.select(*cols).unionByName(customers.select(*cols))
 
 
 def _cohort_lines(spark, tables):

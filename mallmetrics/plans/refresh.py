@@ -93,6 +93,8 @@ def _done(spark: SparkSession, path: str) -> bool:
 # cluster keeps working while the driver plans the next job (Spark schedules
 # concurrent jobs of one application side by side).
 REFRESH_PARALLEL_JOBS = 4
+#: Month-by-year tables begin with this year and end with that of the report date.
+FIRST_GOAL_YEAR = 2017
 
 
 def refresh_dir(out_dir: str, as_of: dt.date) -> str:
@@ -137,6 +139,8 @@ def kpi_refresh(spark: SparkSession, tables: str, out_dir: str, as_of: dt.date =
             return [f.result() for f in futures]
 
     csv = "csv"
+    year = as_of.year
+    years, full_years = list(range(FIRST_GOAL_YEAR, year + 1)), list(range(FIRST_GOAL_YEAR, year))
     first = [
         # cleaned stage tables
         ("traffic_daily_clean", lambda: traffic.traffic_daily_clean(spark, tables, as_of)
@@ -166,41 +170,41 @@ def kpi_refresh(spark: SparkSession, tables: str, out_dir: str, as_of: dt.date =
         ("same_year_conversion", lambda: members.same_year_conversion(spark, tables), csv),
         ("receipt_retention_flags", lambda: members.receipt_retention_flags(spark, tables), csv),
         # receipts seasonal trends (report tables next to the receipts goal table)
-        ("receipts_first_month_matrix", lambda: receipts.receipts_first_month_matrix(spark, tables), csv),
-        ("receipt_customers_per_year", lambda: receipts.receipt_customers_per_year(spark, tables), csv),
+        ("receipts_first_month_matrix", lambda: receipts.receipts_first_month_matrix(spark, tables, full_years), csv),
+        ("receipt_customers_per_year", lambda: receipts.receipt_customers_per_year(spark, tables, [FIRST_GOAL_YEAR - 1, *full_years]), csv),
         ("receipt_customers_month_share", lambda: receipts.receipt_customers_month_share(spark, tables), csv),
-        ("traffic_goal_display", lambda: traffic.traffic_goal_display(spark, tables, as_of), csv),
+        ("traffic_goal_display", lambda: traffic.traffic_goal_display(spark, tables, as_of, years), csv),
     ]
     manifest = run_phase(first)
 
     staged = {name: spark.read.parquet(path_of(f"stage/scorecard_{name}")) for name in SCORECARDS}
     grid = spark.read.parquet(path_of("kpi_scenario_grid"))
-    daily_traffic = lambda: traffic.month_year_from_daily(spark.read.parquet(path_of("traffic_daily_clean")))
+    daily_traffic = lambda: traffic.month_year_from_daily(spark.read.parquet(path_of("traffic_daily_clean")), years)
 
     def goal(actuals, series_id, columns, keys=None, clamp=False):
         return lambda: goals.goal_table(actuals(), grid.where(F.col("series_id").isin(series_id)), columns,
-                                        keys=keys, clamp_negative=clamp)
+                                        keys=keys, clamp_negative=clamp, year=year)
 
     member_fc = grid.where(F.col("series_id").startswith("members_")).withColumns({
         "web_cent": F.when(F.col("series_id") == "members_web", "Web").otherwise("Center"),
         "label": F.regexp_replace("label", "[CW]$", "")})
-    high_low_mid = {"High": "fc2022_high", "Low": "fc2022_low", "Mid": "fc2022_mid"}
-    m1_m4 = {f"M{i}": f"fc2022_m{i}" for i in range(1, 5)}
+    high_low_mid = {label: f"fc{year}_{label.lower()}" for label in ("High", "Low", "Mid")}
+    m1_m4 = {f"M{i}": f"fc{year}_m{i}" for i in range(1, 5)}
     second = [
         *[(f"scorecard_{name}", lambda df=df: df, csv) for name, df in staged.items()],
         ("scorecard_bundle", lambda: scorecard_bundle(staged).orderBy("lookup"), csv),
         ("traffic_month_year_actuals", daily_traffic, csv),
         ("traffic_goal_table", goal(daily_traffic, ["traffic"], high_low_mid), csv),
-        ("revenue_goal_table", goal(lambda: sales.revenue_month_year_actuals(spark, tables), ["revenue"],
+        ("revenue_goal_table", goal(lambda: sales.revenue_month_year_actuals(spark, tables, full_years), ["revenue"],
                                     high_low_mid), csv),
-        ("wifi_goal_table", goal(lambda: contacts.wifi_month_year_actuals(spark, tables), ["wifi"], m1_m4), csv),
-        ("receipts_goal_table", goal(lambda: receipts.receipts_month_year_actuals(spark, tables), ["receipts"],
+        ("wifi_goal_table", goal(lambda: contacts.wifi_month_year_actuals(spark, tables, years), ["wifi"], m1_m4), csv),
+        ("receipts_goal_table", goal(lambda: receipts.receipts_month_year_actuals(spark, tables, years), ["receipts"],
                                      m1_m4), csv),
-        ("web_sessions_goal_table", goal(lambda: web.web_sessions_month_year_actuals(spark, tables), ["web"],
-                                         {"Flat": "fc2022_flat", "High": "fc2022_high", "Mid": "fc2022_mid"}), csv),
+        ("web_sessions_goal_table", goal(lambda: web.web_sessions_month_year_actuals(spark, tables, years), ["web"],
+                                         {label: f"fc{year}_{label.lower()}" for label in ("Flat", "High", "Mid")}), csv),
         ("new_member_goal_tables", lambda: goals.goal_table(
-            members.new_member_month_year_actuals(spark, tables), member_fc,
-            {"M1": "fc2022_m1", "M2": "fc2022_m2", "M3": "fc2022_m3"}, keys=["web_cent"], clamp_negative=True),
+            members.new_member_month_year_actuals(spark, tables, years), member_fc,
+            {f"M{i}": f"fc{year}_m{i}" for i in range(1, 4)}, keys=["web_cent"], clamp_negative=True, year=year),
          csv),
     ]
     manifest += run_phase(second)

@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mallmetrics.functions.calendar import report_date
+from mallmetrics.functions.calendar import reporting_periods
 from mallmetrics.functions.columns import sum_or_zero, utc_date, utc_ts
 from mallmetrics.operators.reshape import add_total_row
 from mallmetrics.plans import contacts, members, receipts, sales, traffic, web
@@ -123,30 +123,6 @@ def comparable_lease_sales(spark: SparkSession, tables: str) -> DataFrame:
     return out.where("comp_leases > 0").withColumn("perc_change", change)
 
 
-def reporting_periods(days: DataFrame) -> DataFrame:
-    """The fifteen reporting periods (five types, this year and two before) of every `run_day`.
-
-    'Wk' is the last full Sunday-to-Saturday week, moved back in whole weeks;
-    the locked types end with the last complete reported month."""
-    run, locked, back = F.col("run_day"), F.col("locked"), F.col("back")
-
-    def earlier(day: Column) -> Column:
-        return F.add_months(day, -12 * back)
-
-    saturday = F.date_sub(F.next_day(F.date_sub(run, 8), "Sat"), 364 * back)
-    periods = [("Wk", F.date_sub(saturday, 6), saturday, run),
-               ("MTD", earlier(F.trunc(run, "month")), earlier(run), run),
-               ("YTD", earlier(F.trunc(run, "year")), earlier(run), run),
-               ("Lck-MTD", earlier(F.trunc(locked, "month")), F.last_day(earlier(locked)), locked),
-               ("Lck-YTD", earlier(F.trunc(locked, "year")), F.last_day(earlier(locked)), locked)]
-    rows = F.array(*[F.struct(F.lit(name).alias("period_type"), start.alias("start_date"), end.alias("end_date"),
-                              (F.year(of) - back).cast("string").alias("period_year")) for name, start, end, of in periods])
-    orders = F.array(*[F.struct(F.lit(i).alias("back"), F.lit(n).alias("date_order")) for i, n in enumerate(("CY", "LY", "LY2"))])
-    return (days.select("run_day", report_date("run_day").alias("locked"), F.inline(orders))
-            .select("run_day", "date_order", F.inline(rows))
-            .select("run_day", "period_type", "date_order", "start_date", "end_date", "period_year"))
-
-
 def reporting_periods_for_days(spark: SparkSession, tables: str) -> DataFrame:
     """The reporting periods of every day with counter readings, to rebuild scorecards for any of them."""
     return reporting_periods(read_table(spark, tables, "traffic_counts").select(utc_date("count_date").alias("run_day")).distinct())

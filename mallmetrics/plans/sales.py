@@ -18,12 +18,12 @@ from mallmetrics.operators.reshape import month_year_table
 from mallmetrics.plans.traffic import AS_OF, TRAFFIC_DAILY_CLEAN_SQL, traffic_daily_clean
 from mallmetrics.session import checkpointed
 from mallmetrics.sources import read_table, write_csv, write_table
+from mallmetrics.sources.tables import day_of
 
 FIRST_DATE_KEY = 20151231
 EXCLUDED_BUILDING = "B0900"
 KEPT_CATEGORIES = ("Apparel", "Accessories")
 ATHLETIC_SUBCATEGORY = "Active"
-RANKING_DATE_KEYS = (20191231, 20201231, 20211231)
 RANKING_YEARS = [2021, 2020, 2019]
 LARGE_TENANT_SQFT = 20_000
 REVENUE_YEARS = [2017, 2018, 2019, 2020, 2021]
@@ -39,6 +39,13 @@ def _report_month(as_of: dt.date) -> dt.date:
     return dt.date(y, m, 1)
 
 
+def ranking_years(as_of: dt.date) -> list[int]:
+    """The last three years whose December was reported by `as_of`, latest first."""
+    month = _report_month(as_of)
+    last = month.year if month.month == 12 else month.year - 1
+    return [last, last - 1, last - 2]
+
+
 def categorize(df: DataFrame) -> DataFrame:
     """commercial_cat, commercial_subcat and categories from trimmed descriptions."""
     cat = F.when(F.col("category_desc").isin(list(KEPT_CATEGORIES)), F.col("category_desc")).otherwise("All Other")
@@ -109,8 +116,9 @@ def retailer_sales_scorecard(spark: SparkSession, tables: str, as_of: dt.date =
 def ranking_sales_clean(spark: SparkSession, tables: str) -> DataFrame:
     """Year-end lease sales for the rankings: positive area, open centers,
     reporting permanent leases, trimmed names, categories and tier."""
+    year_ends = [year * 10000 + 1231 for year in ranking_years(day_of(tables, AS_OF))]
     fact = (read_table(spark, tables, "lease_sales")
-            .where(F.col("date_key").isin(list(RANKING_DATE_KEYS)) & (F.col("last_lsf") > 0)
+            .where(F.col("date_key").isin(year_ends) & (F.col("last_lsf") > 0)
                    & (F.col("is_temp") == "N") & (F.col("is_nonreporting") == "N")))
     centers = read_table(spark, tables, "centers").select("center_id", "is_closed")
     tenants = read_table(spark, tables, "tenants").select(
@@ -168,20 +176,20 @@ def top_with_history(clean: DataFrame, name: str, by: str | None, top_n: int,
 
 
 def top25_tenants_by_category(spark: SparkSession, tables: str) -> DataFrame:
-    """Top 25 tenant names of 2021 outside 'All Other', three years side by side."""
+    """Top 25 tenant names of the last full year outside 'All Other', three years side by side."""
     return top_with_history(ranking_sales_clean(spark, tables), "tenant_name", "categories", 25,
-                            F.col("categories") != "All Other")
+                            F.col("categories") != "All Other", ranking_years(day_of(tables, AS_OF)))
 
 
 def top100_tenants_by_tier(spark: SparkSession, tables: str) -> DataFrame:
-    """Top 100 tier-labelled tenant names of 2021, three years side by side."""
+    """Top 100 tier-labelled tenant names of the last full year, three years side by side."""
     return top_with_history(ranking_sales_clean(spark, tables), "tenant_name", "brand_tier", 100,
-                            F.col("brand_tier").isNotNull())
+                            F.col("brand_tier").isNotNull(), ranking_years(day_of(tables, AS_OF)))
 
 
 def top25_chains(spark: SparkSession, tables: str) -> DataFrame:
-    """Top 25 chains of 2021 (a null chain is one group), three years side by side."""
-    return top_with_history(ranking_sales_clean(spark, tables), "chain_name", None, 25)
+    """Top 25 chains of the last full year (a null chain is one group), three years side by side."""
+    return top_with_history(ranking_sales_clean(spark, tables), "chain_name", None, 25, years=ranking_years(day_of(tables, AS_OF)))
 
 
 def export_rankings(spark: SparkSession, tables: str, out_dir: str) -> dict[str, str]:

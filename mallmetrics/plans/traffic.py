@@ -22,6 +22,7 @@ from mallmetrics.operators.periods import (attach_periods, compare_periods, peri
                                            select_periods)
 from mallmetrics.operators.reshape import add_total_row, month_year_table, thousands_text
 from mallmetrics.sources import read_table, write_csv, write_table
+from mallmetrics.sources.tables import day_of
 
 AS_OF = dt.date(2022, 1, 25)
 HISTORY_START = dt.date(2016, 1, 1)
@@ -31,11 +32,12 @@ GOAL_YEARS = [2017, 2018, 2019, 2020, 2021, 2022]
 CENTER_ATTRS = ["bldg_group_name", "center_group", "region", "relative_size"]
 
 
-def clean_traffic_with_flags(spark: SparkSession, tables: str, as_of: dt.date = AS_OF,
+def clean_traffic_with_flags(spark: SparkSession, tables: str, as_of: dt.date | None = None,
                              days: tuple | None = None) -> DataFrame:
     """Cleaned center-days plus the center's is_closed flag (used by scorecards).
 
     `days` = (first, last) restricts the readings at the scan to those days."""
+    as_of = as_of or day_of(tables, AS_OF)
     counts = read_table(spark, tables, "traffic_counts")
     centers = (read_table(spark, tables, "centers")
                .where((F.col("is_active") == 1) & F.col("bldg_group_name").isNotNull())
@@ -61,7 +63,7 @@ def clean_traffic_with_flags(spark: SparkSession, tables: str, as_of: dt.date =
     return daily.join(centers, "center_id", "inner")
 
 
-def traffic_daily_clean(spark: SparkSession, tables: str, as_of: dt.date = AS_OF) -> DataFrame:
+def traffic_daily_clean(spark: SparkSession, tables: str, as_of: dt.date | None = None) -> DataFrame:
     """One cleaned traffic total per (center_id, date) with center attributes."""
     return clean_traffic_with_flags(spark, tables, as_of).select(
         "center_id", "date", "traffic", *CENTER_ATTRS)

@@ -16,6 +16,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mallmetrics.functions.calendar import reporting_periods
 from mallmetrics.functions.columns import utc_ts
 from mallmetrics.schemas import TABLES
 
@@ -35,6 +36,11 @@ class TablesOn(str):
         return self
 
 
+def day_of(tables: str, default: dt.date) -> dt.date:
+    """The day that `tables` were known on, or `default` for a plain folder."""
+    return tables.day if isinstance(tables, TablesOn) else default
+
+
 def known_rows(df: DataFrame, tables: str, name: str) -> DataFrame:
     """`df` without rows that came after the day of `tables`, if it has one; undated rows stay."""
     if not isinstance(tables, TablesOn):
@@ -65,6 +71,9 @@ def read_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
     Works for any file system URI Spark can read (local, HDFS, object stores):
     the existence check is Spark's own path resolution."""
     schema = TABLES[name]
+    if name == "date_periods" and isinstance(tables, TablesOn):  # the supplied ones are for one report date
+        day = spark.range(1).select(F.lit(tables.day).alias("run_day"))
+        return reporting_periods(day).select(schema.names)
     try:
         return known_rows(spark.read.schema(schema).parquet(table_path(tables, name)), tables, name)
     except AnalysisException as err:
