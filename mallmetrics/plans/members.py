@@ -47,7 +47,8 @@ def membership_lines(spark: SparkSession, tables: str) -> DataFrame:
                .select("detail_id", "transaction_id", F.col("created_on").alias("detail_created_on")))
     tx = (read_table(spark, tables, "transactions")
           .where(F.col("status").isin(list(ACTIVE_STATUSES)))
-          .select("transaction_id", "customer_id", "center_id", "from_web", "transaction_date"))
+          .select("transaction_id", "customer_id", "center_id", "from_web", "transaction_date",
+                  F.col("created_on").alias("transaction_created_on")))
     return details.join(tx, "transaction_id", "inner")
 
 

@@ -32,16 +32,20 @@ GOAL_YEARS = [2017, 2018, 2019, 2020, 2021, 2022]
 CENTER_ATTRS = ["bldg_group_name", "center_group", "region", "relative_size"]
 
 
-def clean_traffic_with_flags(spark: SparkSession, tables: str, as_of: dt.date | None = None,
-                             days: tuple | None = None) -> DataFrame:
-    """Cleaned center-days plus the center's is_closed flag (used by scorecards).
+def reporting_centers(spark: SparkSession, tables: str) -> DataFrame:
+    """Active centers of the reporting lookup with their attributes."""
+    return (read_table(spark, tables, "centers")
+            .where((F.col("is_active") == 1) & F.col("bldg_group_name").isNotNull())
+            .select("center_id", *CENTER_ATTRS, "is_closed"))
+
+
+def clean_readings(spark: SparkSession, tables: str, as_of: dt.date | None = None,
+                   days: tuple | None = None) -> DataFrame:
+    """Every counter reading that counts, once: count_id, center_id, date, reading (vehicles), arrived (when it was confirmed).
 
     `days` = (first, last) restricts the readings at the scan to those days."""
     as_of = as_of or day_of(tables, AS_OF)
     counts = read_table(spark, tables, "traffic_counts")
-    centers = (read_table(spark, tables, "centers")
-               .where((F.col("is_active") == 1) & F.col("bldg_group_name").isNotNull())
-               .select("center_id", *CENTER_ATTRS, "is_closed"))
     people = F.col("center_id").isin(list(PEOPLE_COUNTED_CENTERS))
     readings = (counts
                 .where((F.col("count_date") >= utc_ts(HISTORY_START))
@@ -50,17 +54,23 @@ def clean_traffic_with_flags(spark: SparkSession, tables: str, as_of: dt.date |
                 .where(ts_in_days("count_date", *(days or (None, None))[:2]))
                 .select("count_id", "center_id", utc_date("count_date").alias("date"),
                         F.when(people, F.expr(f"traffic_count div {PEOPLE_PER_VEHICLE}"))
-                        .otherwise(F.col("traffic_count")).cast("long").alias("reading")))
+                        .otherwise(F.col("traffic_count")).cast("long").alias("reading"),
+                        F.coalesce("modified_on", "count_date").alias("arrived")))
     # The full reading table is shuffled once, for the de-duplication, on a key
     # that includes the reading id, so rows spread evenly even when one center
     # or one center-day holds a large share of all readings.  The daily sum is
     # then partially aggregated in the same tasks, so its own shuffle carries
     # at most one row per (task, center, day).
-    daily = (readings.join(centers.select("center_id"), "center_id", "left_semi")
-             .dropDuplicates(["count_id", "center_id", "date"])
-             .groupBy("center_id", "date")
+    return (readings.join(reporting_centers(spark, tables).select("center_id"), "center_id", "left_semi")
+            .dropDuplicates(["count_id", "center_id", "date"]))
+
+
+def clean_traffic_with_flags(spark: SparkSession, tables: str, as_of: dt.date | None = None,
+                             days: tuple | None = None) -> DataFrame:
+    """Cleaned center-days plus the center's is_closed flag (used by scorecards)."""
+    daily = (clean_readings(spark, tables, as_of, days).groupBy("center_id", "date")
              .agg(sum_or_zero("reading").cast("long").alias("traffic")))
-    return daily.join(centers, "center_id", "inner")
+    return daily.join(reporting_centers(spark, tables), "center_id", "inner")
 
 
 def traffic_daily_clean(spark: SparkSession, tables: str, as_of: dt.date | None = None) -> DataFrame:

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from mallmetrics.operators.forecast import forecast_each
 from mallmetrics.operators.moving_windows import window_totals
-from mallmetrics.plans import activity, forecasts, history, interactions, refresh, sales, series, traffic
+from mallmetrics.plans import activity, forecasts, history, incremental, interactions, refresh, sales, series, traffic
 from mallmetrics.schemas import TABLES
+from mallmetrics.sources.sinks import write_table
 from mallmetrics.sources.tables import TablesOn
 from tests.conftest import table_dir
 
@@ -151,3 +152,31 @@ def test_series_and_periods_follow_a_later_report_date(spark):
     assert "2022-01" in locked.dates_cy
     scenarios = forecasts.for_year(forecasts.TRAFFIC_SCENARIOS, 2023)
     assert [s.train_end for s in scenarios] == [dt.date(2023, 1, 1)] * 2 + [dt.date(2020, 1, 1)] * 2 and scenarios[2].horizon == 1461
+
+
+def test_a_delivery_rebuilds_only_its_months_and_counts_once(spark, monkeypatch):
+    # Made-up opt-ins: customer 1 comes twice on one day, the second time entered late.
+    contact = dict(contact_type_id=4, promo_id=7001)
+    seen = [(1, 1, at(2021, 5, 1), at(2021, 5, 1)), (2, 1, at(2021, 5, 1), at(2022, 2, 3)), (3, 2, at(2021, 5, 1), at(2022, 2, 4)), (4, 3, at(2021, 6, 1), at(2021, 6, 1))]
+    tables = written(spark, {"contacts": [contact | dict(contact_id=i, customer_id=c, contact_date=d, created_on=e) for i, c, d, e in seen],
+                             "contact_types": [dict(contact_type_id=4)]})
+    store, february = os.path.join(tempfile.mkdtemp(prefix="kpis-"), "store"), dt.date(2022, 2, 1)
+    state = lambda: {(r.kpi, r.date): (r.value, r.last_delivery) for r in incremental.current_kpis(spark, store).collect()}
+    may, june = ("wifi", dt.date(2021, 5, 1)), ("wifi", dt.date(2021, 6, 1))
+    assert incremental.apply_delivery(spark, tables, store, None) == [dt.date(2021, 5, 1), dt.date(2021, 6, 1)]
+    before = {may: (1, None), june: (1, None)}
+    assert state() == before
+
+    def stopped(*args):
+        write_table(*args)
+        raise KeyboardInterrupt
+
+    monkeypatch.setattr(incremental, "write_table", stopped)
+    with pytest.raises(KeyboardInterrupt):
+        incremental.apply_delivery(spark, tables, store, february)
+    assert state() == before
+    monkeypatch.undo()
+    assert incremental.apply_delivery(spark, tables, store, february) == [dt.date(2021, 5, 1)]
+    assert state() == {may: (2, february), june: (1, None)}
+    assert incremental.apply_delivery(spark, tables, store, february) == [] == incremental.apply_delivery(spark, tables, store, None)
+    assert state() == {may: (2, february), june: (1, None)}
