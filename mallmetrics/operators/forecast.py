@@ -222,7 +222,6 @@ GRAM_SCHEMA = T.StructType([
     T.StructField("series_id", T.StringType()), T.StructField("model", T.StringType()),
     T.StructField("n", T.LongType()), T.StructField("gram", T.ArrayType(T.DoubleType())),
     T.StructField("xty", T.ArrayType(T.DoubleType())), T.StructField("yty", T.DoubleType()),
-    T.StructField("cps", T.DoubleType()),
 ])
 
 COEF_SCHEMA = T.StructType([
@@ -242,8 +241,7 @@ def _partial_grams(batches):
             X = np.vstack(g["x"].to_numpy())
             y = g["ys"].to_numpy(dtype=float)
             yield pd.DataFrame({"series_id": [sid], "model": [model], "n": [len(g)],
-                                "gram": [(X.T @ X).ravel()], "xty": [X.T @ y], "yty": [float(y @ y)],
-                                "cps": [float(g["cps"].iloc[0])]})
+                                "gram": [(X.T @ X).ravel()], "xty": [X.T @ y], "yty": [float(y @ y)]})
 
 
 def solve_map(gram: np.ndarray, xty: np.ndarray, yty: float, n: int, cps: float,
@@ -410,8 +408,8 @@ def fit_scenarios(series: DataFrame, specs: DataFrame, partitions: int | None =
     rows = rows.withColumns({"ys": (F.col("y") - floor) / F.col("y_scale"),
                              "caps": (F.coalesce(F.col("cap"), F.lit(0.0)) - floor) / F.col("y_scale")})
     meta = rows.select(*KEY, "t0", "t1", "y_scale").distinct()
-    lin = rows.where(F.col("growth") != "logistic").select(*KEY, "x", "ys", "cps")
-    partials = lin.mapInPandas(_partial_grams, GRAM_SCHEMA)
+    lin = rows.where(F.col("growth") != "logistic").select(*KEY, "x", "ys")
+    partials = lin.mapInPandas(_partial_grams, GRAM_SCHEMA).join(specs.select(*KEY, "cps"), KEY)
     lin_coef = partials.groupBy(*KEY).applyInPandas(_solver(), COEF_SCHEMA)
     logi = rows.where(F.col("growth") == "logistic").select(*KEY, "t", "x", "ys", "caps", "cps")
     log_coef = logi.groupBy(*KEY).applyInPandas(_logistic_fitter(), COEF_SCHEMA)
