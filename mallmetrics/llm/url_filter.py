@@ -29,7 +29,13 @@ RULES = (
     UrlRule("allow", "com", "/"), UrlRule("block", "example.com", "/en/"), UrlRule("allow", "www.example.com", "/en/"),
     UrlRule("block", "net", "/es/"), UrlRule("block", "net", "/fr/"),
 )
-DAMPING, PASSES = 0.85, 10
+DAMPING = 0.85
+#: Scores have settled when a pass changes none by more than this part of it (or of the least distrust, where it is smaller).
+SETTLED = 0.01
+#: A host is blocked only with so much distrust, in pages of blocked hosts; less is too far from any of them.
+LEAST_DISTRUST = 0.01
+#: Names below a country's domain under which anyone can register; hosts there have nothing to do with each other.
+SHARED_SUFFIX = r"^(ac|co|com|edu|gob|gov|mil|ne|net|nom|or|org)\.[a-z]{2}$"
 #: A host is blocked if its distrust exceeds its trust by more than this part of its trust (sums of equal parts may differ by rounding).
 BLOCK_ABOVE = 1e-6
 
@@ -56,13 +62,13 @@ def host_links(pages: DataFrame) -> DataFrame:
     """Links between hosts: source, target, weight.
 
     A page links to the hosts of the full addresses in its html; a host and the
-    domain above it (of two labels or more) link to each other."""
+    domain above it (of two labels or more, and no shared suffix) link to each other."""
     own = url_host(F.col("url")).alias("source")
     address = F.regexp_extract_all("html", F.lit(r"(?i)<a\s[^>]*?href\s*=\s*[\"']?([a-z][a-z0-9+.-]*://[^\"'\s>]*)"), F.lit(1))
     linked = pages.select(own, F.explode(address).alias("url")).select("source", url_host(F.col("url")).alias("target"))
     linked = linked.groupBy("source", "target").count()
     hosts = pages.select(own).distinct().union(linked.select("target")).distinct()
-    above = hosts.select("source", F.regexp_extract("source", r"^[^.]+\.(.+\..+)$", 1).alias("target"), F.lit(1).alias("count")).where("target <> ''")
+    above = hosts.select("source", F.regexp_extract("source", r"^[^.]+\.(.+\..+)$", 1).alias("target"), F.lit(1).alias("count")).where((F.col("target") != "") & ~F.col("target").rlike(SHARED_SUFFIX))
     return (linked.union(above).union(above.select("target", "source", "count")).where("source <> target and source <> '' and target <> ''")
             .groupBy("source", "target").agg(F.sum("count").alias("weight")))
 
@@ -71,7 +77,8 @@ def host_scores(pages: DataFrame, rules: tuple[UrlRule, ...] = RULES) -> DataFra
     """Trust and distrust of every host that a seed reaches: host, trust, distrust.
 
     Seeds are the hosts that rules allow, or block, on at least half of their pages.
-    Scores are in pages of seeds, so hosts elsewhere in the table do not change them."""
+    Scores are in pages of seeds, so hosts elsewhere in the table do not change them.
+    They are passed on until they have settled."""
     links = kept_table(host_links(pages), "host_links")
     ways = links.select(F.lit("trust").alias("kind"), "source", "target", "weight").union(
         links.select(F.lit("distrust"), "target", "source", "weight"))
@@ -83,12 +90,14 @@ def host_scores(pages: DataFrame, rules: tuple[UrlRule, ...] = RULES) -> DataFra
     seeds = (pages_of.select("host", "pages", F.stack(F.lit(2), F.lit("trust"), "trust", F.lit("distrust"), "distrust").alias("kind", "count"))
              .where("2 * count >= pages"))
     seeds = kept_table(seeds.select("kind", "host", F.col("count").cast("double").alias("score")), "host_seeds")
-    scores = seeds
-    for _ in range(PASSES):
+    scores, settled = seeds, False
+    while not settled:
         passed = (scores.join(ways.withColumnRenamed("source", "host"), ["kind", "host"])
-                  .select("kind", F.col("target").alias("host"), (DAMPING * F.col("score") * F.col("share")).alias("score")))
-        start = seeds.select("kind", "host", ((1 - DAMPING) * F.col("score")).alias("score"))
-        scores = kept_table(passed.union(start).groupBy("kind", "host").agg(F.sum("score").alias("score")), "host_scores")
+                  .select("kind", F.col("target").alias("host"), (DAMPING * F.col("score") * F.col("share")).alias("score"), F.lit(0.0).alias("before")))
+        start = seeds.select("kind", "host", ((1 - DAMPING) * F.col("score")).alias("score"), F.lit(0.0).alias("before"))
+        known = scores.select("kind", "host", F.lit(0.0).alias("score"), F.col("score").alias("before"))
+        scores = kept_table(passed.union(start).union(known).groupBy("kind", "host").agg(F.sum("score").alias("score"), F.sum("before").alias("before")), "host_scores")
+        settled = scores.where(F.abs(F.col("score") - F.col("before")) > SETTLED * F.greatest("score", F.lit(LEAST_DISTRUST))).isEmpty()
     of_kind = lambda kind: F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("score"))), F.lit(0.0)).alias(kind)
     return scores.groupBy("host").agg(of_kind("trust"), of_kind("distrust"))
 
@@ -97,12 +106,12 @@ def judge_pages(pages: DataFrame, rules: tuple[UrlRule, ...] = RULES) -> DataFra
     """One row for each row of `pages`: page_id, host, path, rule, verdict, trust, distrust.
 
     The longest rule that fits decides; without one the host's scores do.
-    Hosts that no seed reaches, and urls without a host, are allowed.  Null html
+    Hosts that no seed reaches, or hardly any distrust, and urls without a host are allowed.  Null html
     has no links.  Equal rows get equal results.  Other columns are not read."""
     scores = kept_table(host_scores(pages, rules), "host_verdicts").withColumnRenamed("host", "scored_host")
     urls = pages.select("page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
     urls = urls.withColumn("fit", fitting_rule(F.col("host"), F.col("path"), rules))
-    suspect = F.coalesce(F.col("distrust") > F.col("trust") * (1 + BLOCK_ABOVE), F.lit(False))
+    suspect = F.coalesce((F.col("distrust") >= LEAST_DISTRUST) & (F.col("distrust") > F.col("trust") * (1 + BLOCK_ABOVE)), F.lit(False))
     return urls.join(scores, urls["host"] == scores["scored_host"], "left").select(
         "page_id", "host", "path", F.col("fit.rule").alias("rule"),
         F.coalesce("fit.verdict", F.when(suspect, "block").otherwise("allow")).alias("verdict"), "trust", "distrust")

@@ -35,6 +35,22 @@ def test_verdicts_do_not_depend_on_pages_elsewhere(spark):
     assert alone == among == {1: "block", 2: "block", 3: "allow", 4: "allow"}
 
 
+def test_hosts_under_a_shared_suffix_do_not_affect_each_other(spark):
+    rows = [(1, "http://bad.net/fr/2", ""), (2, "http://shop.co.uk/", '<a href="http://bad.net/fr/1">'), (3, "http://museum.co.uk/", ""), (4, "http://a.shop.co.uk/", "")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    assert {r.page_id: r.verdict for r in url_filter.judge_pages(pages).collect()} == {1: "block", 2: "block", 3: "allow", 4: "block"}
+
+
+def test_distrust_flows_until_it_is_too_little_to_block(spark):
+    hosts = ["bad.net/fr/"] + [f"h{i}.org/" for i in range(1, 24)]
+    rows = [(i, f"http://{host}", f'<a href="http://{hosts[i - 1]}">' if i else "") for i, host in enumerate(hosts)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = {r.page_id: r.verdict for r in url_filter.judge_pages(pages).collect()}
+    distrust = lambda links: (1 - url_filter.DAMPING) * url_filter.DAMPING ** links
+    assert got == {i: "block" if distrust(i) >= url_filter.LEAST_DISTRUST else "allow" for i in range(24)}
+    assert 10 < sum(v == "block" for v in got.values()) < 24
+
+
 def test_nearest_vectors_equal_all_cosines(spark):
     rng = np.random.default_rng(3)
     vectors = [(i, rng.normal(size=16).tolist()) for i in range(400)]
