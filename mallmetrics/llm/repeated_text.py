@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,6 +69,16 @@ def window_anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, n
     return tuple(np.concatenate(x) for x in zip(*out))
 
 
+def byte_planes(numbers: np.ndarray) -> bytes:
+    """First the lowest bytes of all 64-bit `numbers`, then their second ones and so on; numbers near each other compress well like this."""
+    return numbers.view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def from_byte_planes(planes: bytes, kind: type) -> np.ndarray:
+    """The numbers that `byte_planes` laid out."""
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(8, -1).T).view(kind).ravel()
+
+
 def _anchors(parts: int):
     """Anchors of all texts by part, as packed hashes and doc_ids; `known`: another document of the slice has them too."""
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -91,7 +102,7 @@ def _anchors(parts: int):
                     order = np.argsort(part, kind="stable")
                     bounds = np.searchsorted(part[order], np.arange(parts + 1))
                     h, d = hashes[chosen][order], docs[chosen][order]
-                    rows = [(p, kind, h[a:b].tobytes(), d[a:b].tobytes()) for p, (a, b) in enumerate(zip(bounds, bounds[1:])) if b > a]
+                    rows = [(p, kind, byte_planes(h[a:b]), byte_planes(d[a:b])) for p, (a, b) in enumerate(zip(bounds, bounds[1:])) if b > a]
                     yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows), (pa.int32(), pa.int32(), pa.binary(), pa.binary()))]
                                                      if rows else [pa.array([], t) for t in (pa.int32(), pa.int32(), pa.binary(), pa.binary())],
                                                      ["part", "kind", "hashes", "docs"])
@@ -101,8 +112,8 @@ def _anchors(parts: int):
 def _shared(table: pa.Table) -> pa.Table:
     """Of one part, the anchors that several documents have: doc_id, hash."""
     kinds = table.column("kind").to_pylist()
-    hashes = [np.frombuffer(x, np.uint64) for x in table.column("hashes").to_pylist()]
-    docs = [np.frombuffer(x, np.int64) for x in table.column("docs").to_pylist()]
+    hashes = [from_byte_planes(x, np.uint64) for x in table.column("hashes").to_pylist()]
+    docs = [from_byte_planes(x, np.int64) for x in table.column("docs").to_pylist()]
     kind = np.repeat(kinds, [len(h) for h in hashes])
     hashes, docs = np.concatenate(hashes), np.concatenate(docs)
     answered, asked = kind == 2, np.flatnonzero(kind < 2)
@@ -224,6 +235,7 @@ def _comparable(table: pa.Table) -> pa.Table:
 
 def _repeats(table: pa.Table) -> pa.Table:
     """Of one part's passages, the bytes whose window a smaller doc_id holds too."""
+    table = table.append_column("end", pc.add(table.column("start"), pc.binary_length(table.column("passage"))))
     whole, table = _split_known(table)
     table = _comparable(table)
     if not len(table):
@@ -305,7 +317,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     size = open_passages.agg(F.sum(F.col("end") - F.col("start"))).first()[0] or 0
     groups = max(parts * SORT_GROUPS, 2 * size // GROUP_BYTES)
     frequent = kept_table(frequent_anchors(open_passages, groups), "frequent_anchors")
-    sorted_apart = open_passages.join(F.broadcast(frequent), "anchor", "left_anti").select(open_passages.columns)
+    sorted_apart = open_passages.join(F.broadcast(frequent), "anchor", "left_anti").select("doc_id", "text_key", "start", "anchor", "passage")
     found = sorted_apart.groupBy(F.pmod("anchor", F.lit(groups))).applyInArrow(_repeats, "doc_id long, text_key long, start long, end long")
     found = found.union(repeated_windows(open_passages.join(F.broadcast(frequent), "anchor", "left_semi")))
     return passages.where("passage is null").select("doc_id", "text_key", "start", "end").union(found)
@@ -318,9 +330,10 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     kept_sha256.  All texts are judged as they were given.  Null texts are
     empty; rows without doc_id lose nothing and take nothing from others, and
     rows that share a doc_id take nothing from each other."""
-    spans = repeated_passages(docs).groupBy("doc_id", "text_key").agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("repeats"))
+    spans = repeated_passages(docs)
+    repeats = kept_table(spans.groupBy("doc_id", "text_key").agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("repeats")), "repeats")
     texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), F.coalesce("text", F.lit("")).alias("text"))
-    return joined_by_text(texts, kept_table(spans, "repeats")).select("doc_id", "text", "repeats").mapInArrow(
+    return joined_by_text(texts, repeats).select("doc_id", "text", "repeats").mapInArrow(
         _cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
 
 
