@@ -23,7 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mallmetrics.llm.hashing import BYTE_CODES, PRIME, PRIME_INVERSE, mix, span_hashes, text_slices
-from mallmetrics.llm.tables import corpus_table, joined_by_text, kept_table
+from mallmetrics.llm.tables import corpus_table, empty_kept_table, joined_by_text, kept_table
+from mallmetrics.session import shared_dir
 
 WINDOW = 50
 ANCHOR_BYTES = 16
@@ -304,15 +305,17 @@ def repeated_windows(passages: DataFrame) -> DataFrame:
             .select("doc_id", "text_key", "start", (F.col("start") + WINDOW).alias("end")))
 
 
-def repeated_passages(docs: DataFrame) -> DataFrame:
-    """Bytes of every document that stand in a window which a smaller doc_id holds too: doc_id, text_key, start, end; spans may overlap."""
+def repeated_passages(docs: DataFrame, folder: str) -> DataFrame:
+    """Bytes of every document that stand in a window which a smaller doc_id holds too: doc_id, text_key, start, end; spans may overlap.
+
+    The passages that are compared are written to the new `folder`, which the result reads."""
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), "text").where(F.octet_length("text") >= WINDOW)
     shared = (texts.select("doc_id", "text").mapInArrow(_anchors(parts), "part int, kind int, hashes binary, docs binary")
               .groupBy(F.when(F.col("kind") < 2, F.col("part")).otherwise(-1 - F.pmod(F.xxhash64("docs"), F.lit(parts)))).applyInArrow(_shared, "doc_id long, hash long"))
     shared = kept_table(shared.groupBy(F.col("doc_id").alias("shared_id")).agg(F.collect_set("hash").alias("shared")), "shared_anchors")
     passages = texts.join(shared, F.col("doc_id") == F.col("shared_id")).select("doc_id", "text_key", "text", "shared")
-    passages = kept_table(passages.mapInArrow(_passages, "doc_id long, text_key long, start long, end long, anchor long, passage binary"), "passages")
+    passages = kept_table(passages.mapInArrow(_passages, "doc_id long, text_key long, start long, end long, anchor long, passage binary"), "passages", folder)
     open_passages = passages.where("passage is not null")
     size = open_passages.agg(F.sum(F.col("end") - F.col("start"))).first()[0] or 0
     groups = max(parts * SORT_GROUPS, 2 * size // GROUP_BYTES)
@@ -330,8 +333,10 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     kept_sha256.  All texts are judged as they were given.  Null texts are
     empty; rows without doc_id lose nothing and take nothing from others, and
     rows that share a doc_id take nothing from each other."""
-    spans = repeated_passages(docs)
+    folder = shared_dir(docs.sparkSession, "passages")
+    spans = repeated_passages(docs, folder)
     repeats = kept_table(spans.groupBy("doc_id", "text_key").agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("repeats")), "repeats")
+    empty_kept_table(docs.sparkSession, folder)
     texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), F.coalesce("text", F.lit("")).alias("text"))
     return joined_by_text(texts, repeats).select("doc_id", "text", "repeats").mapInArrow(
         _cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")

@@ -15,16 +15,23 @@ def corpus_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
     return spark.read.parquet(posixpath.join(tables, f"{name}.parquet"))
 
 
-def kept_table(df: DataFrame, name: str) -> DataFrame:
-    """`df` written once as Parquet in the shared checkpoint folder and read back.
+def kept_table(df: DataFrame, name: str, folder: str | None = None) -> DataFrame:
+    """`df` written once as Parquet in the shared checkpoint folder (there in `folder`, if given) and read back.
 
     Later jobs read the written copy instead of recomputing it, and the loss of
     an executor costs nothing that was written."""
-    path = shared_dir(df.sparkSession, name)
+    path = folder or shared_dir(df.sparkSession, name)
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def empty_kept_table(spark: SparkSession, folder: str) -> None:
+    """Free the space of a kept table that nothing reads any more.
+
+    Spark replaces it with a table without rows, which works in every store."""
+    spark.createDataFrame([], "emptied boolean").write.mode("overwrite").parquet(folder)
+
+
 def joined_by_text(rows: DataFrame, found: DataFrame, how: str = "left") -> DataFrame:
     """`rows` with what was `found` for the same doc_id (null included) and text_key."""
     found = found.withColumnsRenamed({"doc_id": "found_id", "text_key": "found_key"})
