@@ -18,6 +18,7 @@ from mallmetrics.operators.reshape import month_year_table
 from mallmetrics.plans.traffic import AS_OF, TRAFFIC_DAILY_CLEAN_SQL, traffic_daily_clean
 from mallmetrics.session import checkpointed
 from mallmetrics.sources import read_table, write_csv, write_table
+from mallmetrics.sources.releases import publish_set
 from mallmetrics.sources.tables import day_of
 
 FIRST_DATE_KEY = 20151231
@@ -113,10 +114,12 @@ def retailer_sales_scorecard(spark: SparkSession, tables: str, as_of: dt.date =
     return compare_periods(e, periods, "day", groupings, sum_or_zero("sales_1m").cast(MONEY_SUM), envelope=env)
 
 
-def ranking_sales_clean(spark: SparkSession, tables: str) -> DataFrame:
+def ranking_sales_clean(spark: SparkSession, tables: str, years: list[int] | None = None) -> DataFrame:
     """Year-end lease sales for the rankings: positive area, open centers,
-    reporting permanent leases, trimmed names, categories and tier."""
-    year_ends = [year * 10000 + 1231 for year in ranking_years(day_of(tables, AS_OF))]
+    reporting permanent leases, trimmed names, categories and tier.
+
+    Without `years`, those that the rankings of the report date compare."""
+    year_ends = [year * 10000 + 1231 for year in years or ranking_years(day_of(tables, AS_OF))]
     fact = (read_table(spark, tables, "lease_sales")
             .where(F.col("date_key").isin(year_ends) & (F.col("last_lsf") > 0)
                    & (F.col("is_temp") == "N") & (F.col("is_nonreporting") == "N")))
@@ -193,10 +196,10 @@ def top25_chains(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def export_rankings(spark: SparkSession, tables: str, out_dir: str) -> dict[str, str]:
-    """Write the three rankings as three named CSV outputs of one export."""
+    """Write the three rankings as CSV and make them visible together (see `published_set`)."""
     outputs = {"top25_tenants_by_category": top25_tenants_by_category,
                "top100_tenants_by_tier": top100_tenants_by_tier, "top25_chains": top25_chains}
-    return {n: write_csv(fn(spark, tables), f"{out_dir.rstrip('/')}/{n}") for n, fn in outputs.items()}
+    return publish_set({n: fn(spark, tables) for n, fn in outputs.items()}, out_dir, write_csv)
 
 
 def tenant_category_map(spark: SparkSession, tables: str) -> DataFrame:

@@ -13,6 +13,7 @@ from tests.conftest import duck, table_dir
 
 MODULES = ["mallmetrics.plans.traffic", "mallmetrics.plans.receipts", "mallmetrics.plans.contacts",
            "mallmetrics.plans.activity", "mallmetrics.plans.interactions", "mallmetrics.plans.incremental", "mallmetrics.plans.members", "mallmetrics.plans.sales",
+           "mallmetrics.plans.rankings",
            "mallmetrics.plans.web", "mallmetrics.plans.forecasts", "mallmetrics.plans.refresh",
            "mallmetrics.streaming.funnels"]
 
