@@ -15,13 +15,14 @@ def corpus_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
     return spark.read.parquet(posixpath.join(tables, f"{name}.parquet"))
 
 
-def kept_table(df: DataFrame, name: str, folder: str | None = None) -> DataFrame:
+def kept_table(df: DataFrame, name: str, folder: str | None = None, file_rows: int = 0) -> DataFrame:
     """`df` written once as Parquet in the shared checkpoint folder (there in `folder`, if given) and read back.
 
-    Later jobs read the written copy instead of recomputing it, and the loss of
-    an executor costs nothing that was written."""
+    A file gets at most `file_rows` rows, if given.  Later jobs read the written
+    copy instead of recomputing it, and the loss of an executor costs nothing
+    that was written."""
     path = folder or shared_dir(df.sparkSession, name)
-    df.write.option("compression", "zstd").parquet(path)
+    df.write.options(compression="zstd", maxRecordsPerFile=file_rows).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -19,6 +19,8 @@ from mallmetrics.llm.tables import corpus_table, kept_table
 
 NEAREST = 5
 BLOCK_ROWS = 2048
+#: Blocks in a file, so that many tasks can share a table that came in few parts.
+FILE_BLOCKS = 32
 #: A task merges results once it holds so many.
 MERGE_ROWS = 1 << 20
 
@@ -119,14 +121,11 @@ def nearest_vectors(table: DataFrame, queries: DataFrame, count: int = NEAREST)
     candidates.  Null, zero and non-finite vectors take no part, nor do vectors
     of another size than the query's.  A query id that repeats is asked once;
     repeated candidates stand for themselves."""
-    blocks = kept_table(vector_blocks(usable_vectors(table)), "vector_blocks")
+    blocks = kept_table(vector_blocks(usable_vectors(table)), "vector_blocks", file_rows=FILE_BLOCKS)
     asked = kept_table(vector_blocks(usable_vectors(queries).dropDuplicates(["vec_id"])), "query_blocks")
-    # Blocks of the table are dealt out; each query block goes to every part.
-    parts = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    dealt = blocks.withColumn("part", F.pmod(F.xxhash64("ids"), F.lit(parts)))
-    sent = asked.select("size", F.col("ids").alias("query_ids"), F.col("vectors").alias("queries"),
-                        F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long"))).alias("part"))
-    found = (dealt.join(sent, ["part", "size"]).select("size", "query_ids", "queries", "ids", "vectors")
+    # Each task reads a part of either side from the written blocks: no copies of the queries are shuffled or pass through the driver.
+    asked = asked.select("size", F.col("ids").alias("query_ids"), F.col("vectors").alias("queries")).hint("shuffle_replicate_nl")
+    found = (blocks.join(asked, "size").select("size", "query_ids", "queries", "ids", "vectors")
              .mapInArrow(_search(count), "query_id long, vec_id long, score double"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count).select("query_id", "rank", "vec_id", "score")

@@ -71,6 +71,13 @@ def test_nearest_vectors_equal_all_cosines(spark):
     assert vector_search.nearest_vectors(table.limit(0), table).count() == 0
 
 
+def test_queries_of_a_search_are_not_copied_through_the_driver(spark, capsys):
+    table = spark.range(100).selectExpr("id as vec_id", "array(cast(id as float), 1f) as embedding")
+    vector_search.nearest_vectors(table, table.where("vec_id % 50 = 0")).explain()
+    plan = capsys.readouterr().out
+    assert "CartesianProduct" in plan and "Broadcast" not in plan and "Generate" not in plan
+
+
 def test_toxicity_on_held_out_texts(spark):
     # Made-up insults; every fourth text holds one.
     texts = [(i, prose(i, 30) + (" you grumblewort" if i % 4 == 0 else " dear friend") + " " + prose(i + 1, 5), int(i % 4 == 0)) for i in range(400)]
