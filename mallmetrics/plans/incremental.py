@@ -14,7 +14,7 @@ import posixpath
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mallmetrics.functions.columns import ts_in_days, utc_date, utc_ts
@@ -28,20 +28,35 @@ FIRST_DELIVERY = dt.date(2022, 1, 1)
 PUBLISHED = "version long, delivery date, month date, folder string"
 
 
-def counting_rows(spark: SparkSession, tables: str, days: tuple | None = None) -> DataFrame:
+def counting_rows(spark: SparkSession, tables: str, days: tuple | None = None, wanted: Column | None = None, repeats: bool = False) -> DataFrame:
     """All rows that the three KPIs count: kpi, date, amount, customer_id (for distinct customers), delivery (null: first load).
 
-    `days` = (first, last) restricts their dates at the scan."""
+    `days` = (first, last) restricts their dates at the scan; `wanted` is a
+    condition on date and delivery, tested before repeats are sought.  With
+    `repeats` they stay, which spares the search."""
     nobody = F.lit(None).cast("long").alias("customer_id")
+
+    def arrived(rows: DataFrame, at: Column, key: list[str]) -> DataFrame:
+        rows = rows.withColumn("delivery", F.when(at >= utc_ts(FIRST_DELIVERY), F.trunc(utc_date(at), "month")))
+        rows = rows if wanted is None else rows.where(wanted)
+        return rows.dropDuplicates(key) if key and not repeats else rows
+
+    readings = arrived(traffic.counted_readings(spark, tables, days=days), F.col("arrived"), traffic.READING_KEY)
     optins = contacts.wifi_optin_rows(read_table(spark, tables, "contacts").where(ts_in_days("contact_date", *(days or (None, None)))),
-                                      read_table(spark, tables, "contact_types"), members.closed_centers(spark, tables)).dropDuplicates(["contact_id"])
-    rows = (traffic.clean_readings(spark, tables, days=days).select(F.lit("traffic").alias("kpi"), "date", F.col("reading").alias("amount"), nobody, "arrived")
-            .unionByName(optins.select(F.lit("wifi").alias("kpi"), utc_date("contact_date").alias("date"), F.lit(None).cast("long").alias("amount"), "customer_id",
-                                       F.col("created_on").alias("arrived")))
-            .unionByName(members.new_member_lines(spark, tables, days).select(
-                F.lit("new_members").alias("kpi"), "date", F.lit(1).cast("long").alias("amount"), nobody,
-                F.greatest("detail_created_on", "transaction_created_on").alias("arrived"))))
-    return rows.withColumn("delivery", F.when(F.col("arrived") >= utc_ts(FIRST_DELIVERY), F.trunc(utc_date("arrived"), "month"))).drop("arrived")
+                                      read_table(spark, tables, "contact_types"), members.closed_centers(spark, tables))
+    optins = arrived(optins.withColumn("date", utc_date("contact_date")), F.col("created_on"), ["contact_id"])
+    joined = arrived(members.new_member_lines(spark, tables, days), F.greatest("detail_created_on", "transaction_created_on"), [])
+    return (readings.select(F.lit("traffic").alias("kpi"), "date", F.col("reading").alias("amount"), nobody, "delivery")
+            .unionByName(optins.select(F.lit("wifi").alias("kpi"), "date", F.lit(None).cast("long").alias("amount"), "customer_id", "delivery"))
+            .unionByName(joined.select(F.lit("new_members").alias("kpi"), "date", F.lit(1).cast("long").alias("amount"), nobody, "delivery")))
+
+
+def delivered_months(spark: SparkSession, tables: str) -> dict[dt.date | None, list[dt.date]]:
+    """The months that each delivery (None: the first load) brings rows for, in order."""
+    months: dict[dt.date | None, list[dt.date]] = {}
+    for r in counting_rows(spark, tables, repeats=True).select("delivery", F.trunc("date", "month").alias("month")).distinct().collect():
+        months.setdefault(r.delivery, []).append(r.month)
+    return {delivery: sorted(found) for delivery, found in months.items()}
 
 
 def daily_kpis(rows: DataFrame) -> DataFrame:
@@ -60,22 +75,23 @@ def published(spark: SparkSession, store: str) -> DataFrame:
     return spark.createDataFrame([], PUBLISHED)
 
 
-def apply_delivery(spark: SparkSession, tables: str, store: str, delivery: dt.date | None) -> list[dt.date]:
+def apply_delivery(spark: SparkSession, tables: str, store: str, delivery: dt.date | None,
+                   delivered: dict[dt.date | None, list[dt.date]] | None = None) -> list[dt.date]:
     """Bring the KPIs in `store` up to `delivery` (first day of its month; None: the first load) and return the months rebuilt.
 
-    A delivery that was applied before changes nothing."""
+    A delivery that was applied before changes nothing.  `delivered` is the
+    result of `delivered_months`, if it is known already."""
     lists = published(spark, store).collect()  # a row for each month and delivery
     if any(r.delivery == delivery and r.version is not None for r in lists):
         return []
-    own = F.col("delivery").eqNullSafe(F.lit(delivery).cast("date"))
-    months = sorted(r.month for r in counting_rows(spark, tables).where(own).select(F.trunc("date", "month").alias("month")).distinct().collect())
+    months = (delivered_months(spark, tables) if delivered is None else delivered).get(delivery, [])
     version = max((r.version for r in lists), default=0)
     state = {r.month: r.folder for r in lists if r.version == version and r.month}
     if months:
         folder = f"months-{uuid.uuid4().hex[:12]}"
         last = (months[-1].replace(day=28) + dt.timedelta(days=4)).replace(day=1) - dt.timedelta(days=1)
         known = F.col("delivery").isNull() if delivery is None else F.col("delivery").isNull() | (F.col("delivery") <= F.lit(delivery))
-        rows = counting_rows(spark, tables, (months[0], last)).where(known).withColumn("month", F.trunc("date", "month")).where(F.col("month").isin(months))
+        rows = counting_rows(spark, tables, (months[0], last), known & F.trunc("date", "month").isin(months))
         write_table(daily_kpis(rows).withColumn("month", F.trunc("date", "month")), posixpath.join(store, folder), ["month"])
         state |= dict.fromkeys(months, folder)
     entries = [(version + 1, delivery, month, folder) for month, folder in sorted(state.items())] or [(version + 1, delivery, None, None)]
@@ -103,9 +119,9 @@ def incremental_kpi_refresh(spark: SparkSession, tables: str, store: str | None
 
     Without `store` the KPIs go to a new folder under the shared checkpoint folder."""
     store = store or shared_dir(spark, "daily-kpis")
-    deliveries = counting_rows(spark, tables).where("delivery is not null").select("delivery").distinct().collect()
-    for delivery in [None, *sorted(r.delivery for r in deliveries)]:
-        apply_delivery(spark, tables, store, delivery)
+    delivered = delivered_months(spark, tables)
+    for delivery in [None, *sorted(d for d in delivered if d)]:
+        apply_delivery(spark, tables, store, delivery, delivered)
     return current_kpis(spark, store)
 
 

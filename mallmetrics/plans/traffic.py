@@ -39,9 +39,13 @@ def reporting_centers(spark: SparkSession, tables: str) -> DataFrame:
             .select("center_id", *CENTER_ATTRS, "is_closed"))
 
 
-def clean_readings(spark: SparkSession, tables: str, as_of: dt.date | None = None,
-                   days: tuple | None = None) -> DataFrame:
-    """Every counter reading that counts, once: count_id, center_id, date, reading (vehicles), arrived (when it was confirmed).
+#: Readings that are equal in these are repeats.
+READING_KEY = ["count_id", "center_id", "date"]
+
+
+def counted_readings(spark: SparkSession, tables: str, as_of: dt.date | None = None,
+                     days: tuple | None = None) -> DataFrame:
+    """Every counter reading that counts, with its repeats: count_id, center_id, date, reading (vehicles), arrived (when it was confirmed).
 
     `days` = (first, last) restricts the readings at the scan to those days."""
     as_of = as_of or day_of(tables, AS_OF)
@@ -56,13 +60,18 @@ def clean_readings(spark: SparkSession, tables: str, as_of: dt.date | None = Non
                         F.when(people, F.expr(f"traffic_count div {PEOPLE_PER_VEHICLE}"))
                         .otherwise(F.col("traffic_count")).cast("long").alias("reading"),
                         F.coalesce("modified_on", "count_date").alias("arrived")))
+    return readings.join(reporting_centers(spark, tables).select("center_id"), "center_id", "left_semi")
+
+
+def clean_readings(spark: SparkSession, tables: str, as_of: dt.date | None = None,
+                   days: tuple | None = None) -> DataFrame:
+    """The rows of `counted_readings`, each once."""
     # The full reading table is shuffled once, for the de-duplication, on a key
     # that includes the reading id, so rows spread evenly even when one center
     # or one center-day holds a large share of all readings.  The daily sum is
     # then partially aggregated in the same tasks, so its own shuffle carries
     # at most one row per (task, center, day).
-    return (readings.join(reporting_centers(spark, tables).select("center_id"), "center_id", "left_semi")
-            .dropDuplicates(["count_id", "center_id", "date"]))
+    return counted_readings(spark, tables, as_of, days).dropDuplicates(READING_KEY)
 
 
 def clean_traffic_with_flags(spark: SparkSession, tables: str, as_of: dt.date | None = None,

@@ -180,3 +180,16 @@ def test_a_delivery_rebuilds_only_its_months_and_counts_once(spark, monkeypatch)
     assert state() == {may: (2, february), june: (1, None)}
     assert incremental.apply_delivery(spark, tables, store, february) == [] == incremental.apply_delivery(spark, tables, store, None)
     assert state() == {may: (2, february), june: (1, None)}
+
+
+def test_months_of_all_deliveries_are_found_in_one_pass(spark, monkeypatch):
+    # Made-up opt-ins, each written twice; customer 1 comes again in a late row.
+    contact = dict(contact_type_id=4, promo_id=7001)
+    seen = [(1, 1, at(2021, 5, 1), at(2021, 5, 1)), (2, 1, at(2021, 5, 1), at(2022, 2, 3)), (3, 2, at(2021, 6, 1), at(2022, 3, 4)), (4, 3, at(2021, 6, 1), at(2021, 6, 1))]
+    tables = written(spark, {"contacts": [contact | dict(contact_id=i, customer_id=c, contact_date=d, created_on=e) for i, c, d, e in seen * 2],
+                             "contact_types": [dict(contact_type_id=4)]})
+    passes, counted = [], incremental.counting_rows
+    monkeypatch.setattr(incremental, "counting_rows", lambda *args, **kwargs: passes.append(args) or counted(*args, **kwargs))
+    got = {(r.date, r.value, r.last_delivery) for r in incremental.incremental_kpi_refresh(spark, tables).collect()}
+    assert got == {(dt.date(2021, 5, 1), 1, dt.date(2022, 2, 1)), (dt.date(2021, 6, 1), 2, dt.date(2022, 3, 1))}
+    assert len(passes) == 1 + 3  # one to find the months, one for each delivery
