@@ -5,7 +5,9 @@ their starts, which is also that of their ends.  The windows that contain a row
 then have numbers from a first to a last one, so the row is counted by one entry
 where it begins to count and one where it stops, and running sums over the
 numbers give every window.  A member counts once in a window: of each of his or
-her rows only those windows are counted that no earlier row reached.  No row is
+her rows only those windows are counted that no earlier row reached.  Which ones
+they are follows from the latest day seen before, so rows are sorted once for all
+kinds of windows, and members with the same days are placed together.  No row is
 repeated for the windows it counts in, however many there are.
 """
 
@@ -14,7 +16,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from mallmetrics.session import checkpointed
+
 WINDOW = ["kind", "start_date", "end_date"]
+DAYS = ["window_set", "first_day", "last_day"]
 
 
 def numbered_windows(windows: DataFrame) -> DataFrame:
@@ -36,6 +41,13 @@ def windows_by_day(numbered: DataFrame) -> DataFrame:
             .select("kind", "day", F.sum("begin").over(so_far).alias("begun"), F.sum("end").over(so_far).alias("over")))
 
 
+def members_alike(members: DataFrame, keys: list[str]) -> DataFrame:
+    """How many members have the same days, with the latest first day that each had before: keys, window_set, first_day, last_day, seen, n_members."""
+    before = Window.partitionBy(*keys, "window_set", "member").orderBy("last_day", "first_day").rowsBetween(Window.unboundedPreceding, -1)
+    return (members.where("member is not null and first_day <= last_day").select(*keys, *DAYS, "member").distinct()
+            .withColumn("seen", F.max("first_day").over(before)).groupBy(*keys, *DAYS, "seen").agg(F.count(F.lit(1)).alias("n_members")))
+
+
 def window_totals(rows: DataFrame, members: DataFrame, windows: DataFrame, keys: list[str]) -> DataFrame:
     """Sums, row counts and distinct members by `keys` for every window that has any.
 
@@ -53,17 +65,18 @@ def window_totals(rows: DataFrame, members: DataFrame, windows: DataFrame, keys:
     def placed(df: DataFrame) -> DataFrame:
         return df.join(begun, ["window_set", "first_day"]).join(over, ["kind", "last_day"]).where(F.col("from") <= F.col("to"))
 
-    days = ["window_set", "first_day", "last_day"]
-    sums = placed(rows.groupBy(*keys, *days).agg(F.sum("n").alias("n"), F.sum("total").alias("total"))).withColumn("n_members", F.lit(0))
-    before = Window.partitionBy(*keys, "kind", "member").orderBy("from", "to").rowsBetween(Window.unboundedPreceding, -1)
-    distinct = (placed(members.where("member is not null").select(*keys, *days, "member").distinct())
-                .withColumn("from", F.greatest("from", F.coalesce(F.max("to").over(before), F.lit(0)) + 1)).where(F.col("from") <= F.col("to"))
-                .withColumns({"n": F.lit(0), "total": F.lit(None).cast("decimal(29,4)"), "n_members": F.lit(1)}))
+    sums = placed(rows.groupBy(*keys, *DAYS).agg(F.sum("n").alias("n"), F.sum("total").alias("total"))).withColumn("n_members", F.lit(0))
+    reached = calendar.select("kind", F.col("day").alias("seen"), F.col("begun").alias("reached"))
+    distinct = (placed(members_alike(members, keys)).join(reached, ["kind", "seen"], "left")
+                .withColumn("from", F.greatest("from", F.coalesce("reached", F.lit(0)) + 1)).where(F.col("from") <= F.col("to"))
+                .withColumns({"n": F.lit(0), "total": F.lit(None).cast("decimal(29,4)")}))
     measures = ["n", "total", "n_members"]
     entry = lambda nth, sign: F.struct(nth.cast("long").alias("nth"), *[(F.coalesce(m, F.lit(0)) * sign).cast("decimal(29,4)").alias(m) for m in measures])
-    changes = (sums.select(*keys, "kind", "from", "to", *measures).unionByName(distinct.select(*keys, "kind", "from", "to", *measures))
-               .select(*keys, "kind", F.inline(F.array(entry(F.col("from"), 1), entry(F.col("to") + 1, -1))))
-               .groupBy(*keys, "kind", "nth").agg(*[F.sum(m).alias(m) for m in measures]))
+    # One row at most for each group and window that begins or ends to count; read twice below.
+    changes = checkpointed(
+        sums.select(*keys, "kind", "from", "to", *measures).unionByName(distinct.select(*keys, "kind", "from", "to", *measures))
+        .select(*keys, "kind", F.inline(F.array(entry(F.col("from"), 1), entry(F.col("to") + 1, -1))))
+        .groupBy(*keys, "kind", "nth").agg(*[F.sum(m).alias(m) for m in measures]))
     every = changes.select(*keys, "kind").distinct().join(numbered, "kind").select(*keys, "kind", F.col("nth").cast("long").alias("nth"), "start_date", "end_date")
     running = Window.partitionBy(*keys, "kind").orderBy("nth")
     both = every.unionByName(changes, allowMissingColumns=True).groupBy(*keys, "kind", "nth").agg(

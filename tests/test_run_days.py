@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from mallmetrics.operators.forecast import forecast_each
-from mallmetrics.operators.moving_windows import window_totals
+from mallmetrics.operators.moving_windows import members_alike, window_totals
 from mallmetrics.plans import activity, forecasts, history, incremental, interactions, refresh, sales, series, traffic
 from mallmetrics.schemas import TABLES
 from mallmetrics.sources.sinks import write_table
@@ -104,6 +104,14 @@ def test_window_totals_equal_direct_counts(spark):
     assert {(r.key, r.kind, r.start_date, r.end_date): (int(r.n), int(r.total), int(r.n_members)) for r in got.collect()} == want
 
 
+def test_members_with_the_same_days_are_placed_together(spark):
+    days = [dt.date(2021, 1, d) for d in (1, 5, 9)]
+    rows = [("a", "s", day, day, member) for member in range(50) for day in days[:3 if member < 20 else 2]] * 2
+    members = spark.createDataFrame(rows, "key string, window_set string, first_day date, last_day date, member long")
+    got = {(r.first_day, r.seen, r.n_members) for r in members_alike(members, ["key"]).collect()}
+    assert got == {(days[0], None, 50), (days[1], days[0], 50), (days[2], days[1], 20)}
+
+
 def test_history_agrees_with_the_scorecards_of_a_day(spark):
     tables, same = table_dir("sf0.01"), ["gross_cy", "gross_ly", "gross_ly2", "perc_cy_ly", "perc_cy_ly2"]
     past = {r.lookup: r for r in history.scorecard_history(spark, tables).where(F.col("run_day") == F.lit(traffic.AS_OF)).collect()}
